@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters treated as white space when trimming: ASCII controls TAB..CR, the
 # file/group/record/unit separators, space, NEL, no-break space and the Unicode
@@ -46,3 +50,17 @@ def title_letter_runs(c: str | Column) -> Column:
 def normalize_status(c: str | Column) -> Column:
     """Trimmed, lower-cased status used by the cancel and return rules."""
     return F.lower(strip_unicode(c))
+
+
+@F.pandas_udf(T.StringType())
+def _nfc(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
+def nfc(c: str | Column) -> Column:
+    """Unicode composed form (NFC), so a combining accent equals the precomposed letter.
+
+    Spark has no built-in normalisation; this Arrow-batched helper is the only
+    Python step and touches one column.
+    """
+    return _nfc(_col(c))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans import cleaning, queries, star, views
+from tallystar.plans import cleaning, extract_audit, periods, quality, queries, reports, star, views
 from tallystar.sources.extract import read_extract
 
 
@@ -98,3 +98,199 @@ def yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, profit and margin per channel."""
     return queries.channel_performance(_star(spark, source_dir))
+
+
+def revenue_ytd_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date revenue at each calendar month."""
+    return periods.revenue_ytd_monthly(_star(spark, source_dir))
+
+
+def revenue_yoy_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier."""
+    return periods.revenue_yoy_monthly(_star(spark, source_dir))
+
+
+def revenue_mom_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue against the previous calendar month."""
+    return periods.revenue_mom_monthly(_star(spark, source_dir))
+
+
+def profit_margin_yoy_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly profit and margin against a year earlier."""
+    return periods.profit_margin_yoy_monthly(_star(spark, source_dir))
+
+
+def transactions_yoy_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly transactions against a year earlier."""
+    return periods.transactions_yoy_monthly(_star(spark, source_dir))
+
+
+def revenue_yoy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue against the same day a year earlier."""
+    return periods.revenue_yoy_daily(_star(spark, source_dir))
+
+
+def yoy_by_region_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly revenue per region against a year earlier."""
+    return periods.yoy_by_region_quarter(_star(spark, source_dir))
+
+
+def yoy_kpi_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card labels of the monthly year-over-year changes."""
+    return periods.yoy_kpi_labels(_star(spark, source_dir))
+
+
+def overview_kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly headline cards with year-over-year values and labels."""
+    return periods.overview_kpi_cards(_star(spark, source_dir))
+
+
+def core_measures_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eleven base measures per month and category."""
+    return reports.core_measures_monthly(_star(spark, source_dir))
+
+
+def overview_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline KPIs by month, product, category, region and seller."""
+    return reports.overview_breakdowns(_star(spark, source_dir))
+
+
+def sales_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and profit by region, state, category, channel and month."""
+    return reports.sales_breakdowns(_star(spark, source_dir))
+
+
+def customer_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline KPIs by customer, segment, product and month."""
+    return reports.customer_product_performance(_star(spark, source_dir))
+
+
+def discount_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per discount rate."""
+    return reports.discount_vs_revenue(_star(spark, source_dir))
+
+
+def price_vs_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean unit price against profit per product."""
+    return reports.price_vs_profit(_star(spark, source_dir))
+
+
+def sales_cube_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region > category > year totals with subtotals."""
+    return reports.sales_cube_rollup(_star(spark, source_dir))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five products by revenue in each category."""
+    return reports.top_products_per_category(_star(spark, source_dir))
+
+
+def seller_rank_within_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller revenue, team share and rank in team."""
+    return reports.seller_rank_within_team(_star(spark, source_dir))
+
+
+def return_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned against sold units per product."""
+    return reports.return_rate_by_product(_star(spark, source_dir))
+
+
+def customer_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by first-purchase cohort and months since."""
+    return reports.customer_cohort_revenue(_star(spark, source_dir))
+
+
+def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New against returning customers per month."""
+    return reports.new_vs_returning_monthly(_star(spark, source_dir))
+
+
+def product_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with cumulative revenue and share."""
+    return reports.product_revenue_pareto(_star(spark, source_dir))
+
+
+def weekday_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and transactions per weekday, per calendar day."""
+    return reports.weekday_sales_profile(_star(spark, source_dir))
+
+
+def approx_active_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct customers per month."""
+    return reports.approx_active_customers_monthly(_star(spark, source_dir))
+
+
+def approx_ticket_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of row revenue per category."""
+    return reports.approx_ticket_quantiles_by_category(_star(spark, source_dir))
+
+
+def discount_units_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """OLS of quantity on discount per subcategory."""
+    return reports.discount_units_regression(_star(spark, source_dir))
+
+
+def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First row per sale id in file order, with its copies."""
+    return extract_audit.dedup_keep_first(read_extract(spark, source_dir))
+
+
+def status_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status spelling, its treatment and row counts."""
+    return extract_audit.status_vocabulary(read_extract(spark, source_dir))
+
+
+def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale ids whose copies disagree."""
+    return extract_audit.duplicate_conflicts(read_extract(spark, source_dir))
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rows per delivered file."""
+    return extract_audit.late_arrivals_report(read_extract(spark, source_dir))
+
+
+def extract_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every extract text column."""
+    return extract_audit.extract_profile(read_extract(spark, source_dir))
+
+
+def cancellation_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled share of kept orders per channel."""
+    return extract_audit.cancellation_rate_by_channel(read_extract(spark, source_dir))
+
+
+def check_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows with a null key, per key column."""
+    return quality.check_null_keys(read_extract(spark, source_dir))
+
+
+def check_type_coercions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept rows whose text does not convert, per column."""
+    return quality.check_type_coercions(read_extract(spark, source_dir))
+
+
+def extract_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract rows followed through dedup, cancel filter and fact, per month."""
+    raw = read_extract(spark, source_dir)
+    return extract_audit.extract_reconciliation(raw, star.star_from_extract(raw).fact_sales)
+
+
+def dimension_vote_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entities whose attribute votes disagree, with winner and margin."""
+    return extract_audit.dimension_vote_conflicts(cleaning.clean_sales(read_extract(spark, source_dir)))
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension keys that occur more than once."""
+    return quality.check_unique_keys(_star(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows without a dimension row, per key."""
+    return quality.check_foreign_keys(_star(spark, source_dir))
+
+
+def check_table_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Constraint violations of the six star tables."""
+    return quality.check_table_contract(_star(spark, source_dir).tables())
