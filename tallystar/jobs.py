@@ -7,8 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans import cleaning, extract_audit, periods, quality, queries, reports, star, views
-from tallystar.sources.extract import read_extract
+import os
+
+from tallystar.plans import cleaning, extract_audit, periods, pipeline, quality, queries, reports, star, views
+from tallystar.session import checkpoint_root
+from tallystar.sources import csv_text
+from tallystar.sources.extract import read_extract, read_table
+from tallystar.sources.star_store import StarStore
 
 
 def _star(spark: SparkSession, source_dir: str) -> star.Star:
@@ -294,3 +299,62 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_table_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint violations of the six star tables."""
     return quality.check_table_contract(_star(spark, source_dir).tables())
+
+
+def _store(spark: SparkSession, purpose: str) -> StarStore:
+    """Versioned table store below the shared checkpoint folder."""
+    return StarStore(spark, os.path.join(checkpoint_root(spark), "tallystar", purpose))
+
+
+def read_extract_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of the raw CSV extract files, by header name, with null tokens as null."""
+    return csv_text.parse_extract_text(read_table(spark, source_dir, "extract_text"))
+
+
+def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required columns missing from each CSV file's header."""
+    lines = read_table(spark, source_dir, "extract_text")
+    return csv_text.missing_columns(csv_text.headers(csv_text.records(lines)))
+
+
+def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate, clean, model, check and publish the star; per-stage row counts."""
+    return pipeline.build_star_schema(spark, read_extract(spark, source_dir), _store(spark, "star"))
+
+
+def build_star_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full rebuild from raw CSV text files; per-stage row counts."""
+    lines = read_table(spark, source_dir, "extract_text")
+    return pipeline.build_star_from_csv(spark, lines, _store(spark, "star_from_csv"))
+
+
+def publish_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the six typed star tables; row count per table."""
+    return pipeline.publish_star_tables(spark, read_extract(spark, source_dir), _store(spark, "published_star"))
+
+
+def export_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the six star tables as headed CSV folders; data lines per table."""
+    return pipeline.export_star_csv(spark, _star(spark, source_dir), _store(spark, "star_csv"))
+
+
+def load_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the star to CSV, load it back by position into typed tables, count violations."""
+    csv_store = _store(spark, "star_csv")
+    pipeline.export_star_csv(spark, _star(spark, source_dir), csv_store)
+    return pipeline.load_star_csv(spark, csv_store.root, _store(spark, "loaded_star"))
+
+
+def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star, register the four views over it, and count each view's rows."""
+    store = _store(spark, "published_star")
+    pipeline.publish_star_tables(spark, read_extract(spark, source_dir), store)
+    published = star.Star(**{n: store.read(n) for n in ["fact_sales", "dim_customer", "dim_product", "dim_seller", "dim_region", "dim_date"]})
+    names = views.register_views(published)
+    counts = [(n, spark.sql(f"SELECT COUNT(*) AS n FROM {n}").first().n) for n in names]
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing raw rows with their reason, written beside the fact of passing kept rows."""
+    return pipeline.quarantine_run(spark, read_extract(spark, source_dir), _store(spark, "quarantine"))
