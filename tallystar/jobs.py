@@ -358,3 +358,13 @@ def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing raw rows with their reason, written beside the fact of passing kept rows."""
     return pipeline.quarantine_run(spark, read_extract(spark, source_dir), _store(spark, "quarantine"))
+
+
+def incremental_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the extract file by file in delivery order; the resulting fact."""
+    from tallystar.session import fresh_folder
+    from tallystar.streaming.incremental import IncrementalStar
+
+    inc = IncrementalStar(spark, fresh_folder(spark, "incremental-star"))
+    inc.refresh_all(read_table(spark, source_dir, "sale_extract"), max_files=32)
+    return inc.fact()
