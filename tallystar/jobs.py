@@ -368,3 +368,17 @@ def incremental_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     inc = IncrementalStar(spark, fresh_folder(spark, "incremental-star"))
     inc.refresh_all(read_table(spark, source_dir, "sale_extract"), max_files=32)
     return inc.fact()
+
+
+def validate_slice_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report requests with unknown names, bad grains, absent filter values or repeats."""
+    from tallystar.plans import requests
+
+    return requests.validate_slice_requests(read_table(spark, source_dir, "slice_requests"), _star(spark, source_dir))
+
+
+def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base measures of every report request by its groups, filters and period grain."""
+    from tallystar.plans import requests
+
+    return requests.slice_measures(read_table(spark, source_dir, "slice_requests"), _star(spark, source_dir))
