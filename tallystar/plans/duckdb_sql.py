@@ -225,3 +225,76 @@ CHANNEL_PERFORMANCE_SQL = _with(f"""
 select channel, cast(sum(net_revenue) as decimal(24,2)) as revenue, cast(sum(gross_profit) as decimal(24,2)) as gross_profit,
   cast({_pct('sum(gross_profit)', 'sum(net_revenue)')} as decimal(12,2)) as margin_pct
 from fact_sales group by all""")
+
+_RAW_STATUS = f"lower({_trim('order_status')})"
+
+DEDUP_KEEP_FIRST_SQL = """
+select sale_id, arg_min(extract_file, (ingested_at, extract_file, line_no)) as extract_file,
+  arg_min(line_no, (ingested_at, extract_file, line_no)) as line_no, count(*) as copies
+from sale_extract where sale_id is not null group by sale_id"""
+
+CHECK_NULL_KEYS_SQL = """
+select * from (values
+  ('sale_id', (select count(*) from sale_extract where sale_id is null)),
+  ('customer_id', (select count(*) from sale_extract where customer_id is null)),
+  ('product_id', (select count(*) from sale_extract where product_id is null)),
+  ('seller_id', (select count(*) from sale_extract where seller_id is null))) t(key_column, null_rows)"""
+
+STATUS_VOCABULARY_SQL = "with " + KEPT_ROWS_CTE + f""",
+r as (select order_status, count(*) as raw_rows from sale_extract group by order_status),
+k as (select order_status, count(*) as kept_rows from kept group by order_status)
+select r.order_status,
+  case when r.order_status is null then 'dropped' when {_RAW_STATUS.replace('order_status', 'r.order_status')} = 'cancelado' then 'cancelled'
+       when {_RAW_STATUS.replace('order_status', 'r.order_status')} = 'devolvido' then 'returned' else 'sale' end as treatment,
+  r.raw_rows, coalesce(k.kept_rows, 0) as kept_rows
+from r left join k on r.order_status is not distinct from k.order_status"""
+
+CANCELLATION_RATE_BY_CHANNEL_SQL = "with " + KEPT_ROWS_CTE + f"""
+select {_trim('channel')} as channel, count(*) as orders,
+  count(*) filter (where {_RAW_STATUS} = 'cancelado') as cancelled,
+  count(*) filter (where order_status is null) as no_status,
+  (count(*) filter (where {_RAW_STATUS} = 'cancelado'))::double / count(*) as cancel_rate
+from kept group by 1"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+select extract_file, count(*) as rows, count(*) filter (where d is null) as unparsed_rows,
+  count(*) filter (where datediff('day', d, cast(ingested_at as date)) > 7) as late_rows,
+  cast(max(datediff('day', d, cast(ingested_at as date))) as integer) as max_delay_days
+from (select *, case when regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                then try_strptime(sale_date, '%Y-%m-%d')::date end as d from sale_extract)
+group by extract_file"""
+
+DISCOUNT_VS_REVENUE_SQL = _with("""
+select discount_pct, cast(sum(net_revenue) as decimal(24,2)) as revenue, count(distinct sale_id) as transactions
+from fact_sales group by discount_pct""")
+
+PRICE_VS_PROFIT_SQL = _with("""
+select p.product_id, p.product_name, p.category, avg(cast(f.unit_price as double)) as avg_unit_price,
+  cast(sum(f.gross_profit) as decimal(24,2)) as gross_profit, cast(sum(f.net_quantity) as bigint) as units
+from fact_sales f join dim_product p using (product_id) group by all""")
+
+RETURN_RATE_BY_PRODUCT_SQL = _with(f"""
+select p.product_id, p.product_name, p.category,
+  count(*) filter (where {_RAW_STATUS.replace('order_status', 'f.order_status')} is distinct from 'devolvido') as sale_rows,
+  count(*) filter (where {_RAW_STATUS.replace('order_status', 'f.order_status')} = 'devolvido') as return_rows,
+  cast(coalesce(sum(quantity) filter (where {_RAW_STATUS.replace('order_status', 'f.order_status')} is distinct from 'devolvido'), 0) as bigint) as sold_units,
+  cast(coalesce(sum(quantity) filter (where {_RAW_STATUS.replace('order_status', 'f.order_status')} = 'devolvido'), 0) as bigint) as returned_units,
+  case when coalesce(sum(quantity) filter (where {_RAW_STATUS.replace('order_status', 'f.order_status')} is distinct from 'devolvido'), 0) = 0 then null
+    else (coalesce(sum(quantity) filter (where {_RAW_STATUS.replace('order_status', 'f.order_status')} = 'devolvido'), 0))::double
+       / sum(quantity) filter (where {_RAW_STATUS.replace('order_status', 'f.order_status')} is distinct from 'devolvido') end as return_rate
+from fact_sales f join dim_product p using (product_id) group by all""")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = _with("""
+select category, cast(rank as integer) as rank, product_id, product_name, revenue, gross_profit from (
+  select *, row_number() over (partition by category order by revenue desc nulls last, product_id) as rank from (
+    select p.category, p.product_id, p.product_name, cast(sum(net_revenue) as decimal(24,2)) as revenue,
+      cast(sum(gross_profit) as decimal(24,2)) as gross_profit
+    from fact_sales f join dim_product p using (product_id) group by all)) where rank <= 5""")
+
+WEEKDAY_SALES_PROFILE_SQL = _with("""
+select d.weekday_number, d.weekday_name, d.is_weekend, d.days,
+  cast(coalesce(s.revenue, 0) as decimal(24,2)) as revenue, coalesce(s.transactions, 0) as transactions,
+  cast(coalesce(s.revenue, 0) as double) / d.days as revenue_per_day
+from (select weekday_number, weekday_name, is_weekend, count(*) as days from dim_date group by all) d
+left join (select weekday_number, sum(net_revenue) as revenue, count(distinct sale_id) as transactions
+           from fact_sales join dim_date using (date_id) group by all) s using (weekday_number)""")

@@ -13,6 +13,9 @@ CORE = [
     "clean_sales", "fact_sales", "dim_customer", "dim_product", "dim_seller", "dim_region", "dim_date",
     "executive_kpis", "vw_sales_monthly", "vw_sales_by_region", "vw_sales_by_category",
     "vw_customer_metrics", "top_products", "seller_ranking", "yearly_growth", "channel_performance",
+    "dedup_keep_first", "check_null_keys", "status_vocabulary", "cancellation_rate_by_channel",
+    "late_arrivals_report", "discount_vs_revenue", "price_vs_profit", "return_rate_by_product",
+    "top_products_per_category", "weekday_sales_profile",
 ]
 
 
