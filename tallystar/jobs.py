@@ -382,3 +382,293 @@ def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     from tallystar.plans import requests
 
     return requests.slice_measures(read_table(spark, source_dir, "slice_requests"), _star(spark, source_dir))
+
+
+# ---- single steps of the cleaning ---------------------------------------------
+
+def parse_sale_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale date text and parsed date of each kept row."""
+    from tallystar.plans import steps
+    return steps.parse_sale_date(read_extract(spark, source_dir))
+
+
+def coerce_integers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids and quantity of each kept row as integers."""
+    from tallystar.plans import steps
+    return steps.coerce_integers(read_extract(spark, source_dir))
+
+
+def coerce_numerics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price, cost and discount of each kept row as decimals."""
+    from tallystar.plans import steps
+    return steps.coerce_numerics(read_extract(spark, source_dir))
+
+
+def trim_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twelve trimmed text columns of each kept row."""
+    from tallystar.plans import steps
+    return steps.trim_text(read_extract(spark, source_dir))
+
+
+def normalize_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upper-cased state of each kept row."""
+    from tallystar.plans import steps
+    return steps.normalize_state(read_extract(spark, source_dir))
+
+
+def normalize_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Title-cased region of each kept row."""
+    from tallystar.plans import steps
+    return steps.normalize_region(read_extract(spark, source_dir))
+
+
+def fill_missing_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment of each kept row with missing values as Unknown."""
+    from tallystar.plans import steps
+    return steps.fill_missing_segment(read_extract(spark, source_dir))
+
+
+def drop_cancelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept rows that survive the cancel filter."""
+    from tallystar.plans import steps
+    return steps.drop_cancelled(read_extract(spark, source_dir))
+
+
+def movement_sign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign of each clean sale: -1 for returns."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "movement_sign")
+
+
+def net_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed units of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "net_quantity")
+
+
+def gross_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed revenue before discount of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "gross_revenue")
+
+
+def discount_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed discount of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "discount_amount")
+
+
+def net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue after discount of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "net_revenue")
+
+
+def total_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed cost of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "total_cost")
+
+
+def gross_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue less cost of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "gross_profit")
+
+
+def row_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit over net revenue of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "row_margin")
+
+
+def date_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """yyyyMMdd key of each clean sale."""
+    from tallystar.plans import steps
+    return steps.derived_column(read_extract(spark, source_dir), "date_id")
+
+
+def modal_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Winning value and its votes per dimension, entity and attribute."""
+    return extract_audit.modal_values(cleaning.clean_sales(read_extract(spark, source_dir)))
+
+
+def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day from the first to the last clean sale date."""
+    from tallystar.operators.calendar import date_spine as spine
+    return spine(cleaning.clean_sales(read_extract(spark, source_dir)), "sale_date")
+
+
+def revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "revenue")
+
+
+def gross_revenue_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gross revenue total measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "gross_revenue_total")
+
+
+def gross_profit_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gross profit total measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "gross_profit_total")
+
+
+def cost_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cost total measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "cost_total")
+
+
+def units_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The units sold measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "units_sold")
+
+
+def transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transactions measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "transactions")
+
+
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The active customers measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "active_customers")
+
+
+def avg_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The avg ticket measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "avg_ticket")
+
+
+def margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The margin measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "margin")
+
+
+def avg_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The avg discount measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "avg_discount")
+
+
+def revenue_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue per customer measure per calendar month with sales."""
+    from tallystar.plans import measures
+    return measures.measure_by_month(_star(spark, source_dir), "revenue_per_customer")
+
+
+def revenue_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue ytd per calendar month where it has a value."""
+    df = periods.revenue_ytd_monthly(_star(spark, source_dir))
+    return df.select("year_month", "revenue_ytd").where(df["revenue_ytd"].isNotNull())
+
+
+def revenue_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue prior year per calendar month where it has a value."""
+    df = periods.revenue_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "revenue_prior_year").where(df["revenue_prior_year"].isNotNull())
+
+
+def revenue_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue yoy per calendar month where it has a value."""
+    df = periods.revenue_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "revenue_yoy").where(df["revenue_yoy"].isNotNull())
+
+
+def revenue_prior_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue prior month per calendar month where it has a value."""
+    df = periods.revenue_mom_monthly(_star(spark, source_dir))
+    return df.select("year_month", "revenue_prior_month").where(df["revenue_prior_month"].isNotNull())
+
+
+def revenue_mom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue mom per calendar month where it has a value."""
+    df = periods.revenue_mom_monthly(_star(spark, source_dir))
+    return df.select("year_month", "revenue_mom").where(df["revenue_mom"].isNotNull())
+
+
+def profit_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit prior year per calendar month where it has a value."""
+    df = periods.profit_margin_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "profit_prior_year").where(df["profit_prior_year"].isNotNull())
+
+
+def profit_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit yoy per calendar month where it has a value."""
+    df = periods.profit_margin_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "profit_yoy").where(df["profit_yoy"].isNotNull())
+
+
+def margin_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin prior year per calendar month where it has a value."""
+    df = periods.profit_margin_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "margin_prior_year").where(df["margin_prior_year"].isNotNull())
+
+
+def margin_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin yoy per calendar month where it has a value."""
+    df = periods.profit_margin_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "margin_yoy").where(df["margin_yoy"].isNotNull())
+
+
+def transactions_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions prior year per calendar month where it has a value."""
+    df = periods.transactions_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "transactions_prior_year").where(df["transactions_prior_year"].isNotNull())
+
+
+def transactions_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions yoy per calendar month where it has a value."""
+    df = periods.transactions_yoy_monthly(_star(spark, source_dir))
+    return df.select("year_month", "transactions_yoy").where(df["transactions_yoy"].isNotNull())
+
+
+def revenue_yoy_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue yoy label per calendar month where it has a value."""
+    df = periods.yoy_kpi_labels(_star(spark, source_dir))
+    return df.select("year_month", "revenue_yoy_label").where(df["revenue_yoy_label"].isNotNull())
+
+
+def profit_yoy_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit yoy label per calendar month where it has a value."""
+    df = periods.yoy_kpi_labels(_star(spark, source_dir))
+    return df.select("year_month", "profit_yoy_label").where(df["profit_yoy_label"].isNotNull())
+
+
+def margin_yoy_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin yoy label per calendar month where it has a value."""
+    df = periods.yoy_kpi_labels(_star(spark, source_dir))
+    return df.select("year_month", "margin_yoy_label").where(df["margin_yoy_label"].isNotNull())
+
+
+def transactions_yoy_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions yoy label per calendar month where it has a value."""
+    df = periods.yoy_kpi_labels(_star(spark, source_dir))
+    return df.select("year_month", "transactions_yoy_label").where(df["transactions_yoy_label"].isNotNull())
+
+
+def read_raw_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Records of every CSV extract file in a folder, by header name, null tokens as null."""
+    from tallystar.sources.extract import read_csv_folder
+    return read_csv_folder(spark, csv_folder)
+
+
+def load_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the star to CSV and load it back into typed tables; row count per loaded table."""
+    csv_store = _store(spark, "star_csv")
+    pipeline.export_star_csv(spark, _star(spark, source_dir), csv_store)
+    loaded = pipeline.read_star_csv(spark, csv_store.root)
+    store = _store(spark, "loaded_star")
+    run = store.new_run()
+    store.write(run, loaded)
+    store.publish(run, list(loaded))
+    counts = [(n, store.read(n, run=run).count()) for n in loaded]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -176,3 +176,27 @@ def dimension_vote_conflicts(clean: DataFrame) -> DataFrame:
         "dimension", F.col("entity_id").cast("bigint"), "attribute", "candidates", "winner",
         "winner_votes", "runner_up_votes", (F.col("winner_votes") == F.col("runner_up_votes")).alias("tied"),
     )
+
+
+def modal_values(clean: DataFrame) -> DataFrame:
+    """(dimension, entity_id, attribute, value, votes): each attribute's winning value.
+
+    The most frequent non-empty value wins, ties to the smallest code point;
+    an entity without candidates gets Unknown with 0 votes.
+    """
+    parts = []
+    for dim, (key, attrs) in VOTED_ATTRIBUTES.items():
+        stacked = clean.where(F.col(key).isNotNull()).select(
+            F.lit(dim).alias("dimension"), F.col(key).alias("entity_id"),
+            F.explode(F.array(*[F.struct(F.lit(dst).alias("attribute"), blank_to_null(F.col(src)).alias("value"))
+                                for dst, src in attrs.items()])).alias("_a"))
+        parts.append(stacked.select("dimension", "entity_id", "_a.attribute", "_a.value"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    counted = rows.groupBy("dimension", "entity_id", "attribute", "value").agg(F.count("value").alias("votes"))
+    best = counted.groupBy("dimension", "entity_id", "attribute").agg(
+        F.min(F.struct((-F.col("votes")).alias("neg"), F.col("value"))).alias("_b"))
+    return best.select("dimension", F.col("entity_id").cast("bigint"), "attribute",
+                       F.coalesce(F.col("_b.value"), F.lit("Unknown")).alias("value"),
+                       (-F.col("_b.neg")).cast("bigint").alias("votes"))

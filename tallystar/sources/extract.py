@@ -66,3 +66,19 @@ def read_extract_csv_files(spark: SparkSession, path: str, multi_line: bool = Tr
         F.monotonically_increasing_id().alias("line_no"),
     )
     return null_tokens(df.select(*REQUIRED_COLUMNS, *FILE_ORDER), REQUIRED_COLUMNS)
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV extract files of a folder parsed by each file's own header.
+
+    Files are read whole (``wholetext``), split into numbered lines and parsed
+    like extract text, so files with different column orders or missing
+    columns are read correctly; one file is one task.
+    """
+    from tallystar.sources.csv_text import parse_extract_text
+
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return parse_extract_text(lines)
