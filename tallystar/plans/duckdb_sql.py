@@ -462,36 +462,35 @@ where cur.r is not null or pri.r is not null""")
 
 # ---- breakdowns, rankings and cohorts ------------------------------------------------
 
-_WIDE = """
-w as (select f.*, d.year_month, d.year, p.product_name, p.category, r.region, r.state, s.seller_name, c.segment
-      from fact_sales f join dim_date d using (date_id) join dim_product p using (product_id)
-      join dim_region r using (region_id) join dim_seller s using (seller_id) join dim_customer c using (customer_id))"""
-
-
-def _wide(body: str) -> str:
-    return "with " + STAR_CTE + "," + _WIDE + "\n" + body
-
-
-def _breakdown_sql(members: dict[str, str], kpis: bool) -> str:
-    parts = " union all ".join(f"select '{k}' as dimension, cast({v} as varchar) as member, net_revenue, gross_profit, sale_id from w"
-                               for k, v in members.items())
+def _breakdown_sql(members: dict[str, tuple[str | None, str]], kpis: bool) -> str:
+    """Each dimension's rows join only the dimension table its member comes from."""
+    keys = {"dim_date": "date_id", "dim_product": "product_id", "dim_region": "region_id",
+            "dim_seller": "seller_id", "dim_customer": "customer_id"}
+    parts = " union all ".join(
+        f"select '{k}' as dimension, cast({'t.' + c if t else 'f.' + c} as varchar) as member, net_revenue, gross_profit, sale_id "
+        f"from fact_sales f" + (f" join {t} t using ({keys[t]})" if t else "")
+        for k, (t, c) in members.items())
     extra = f", {_ratio('sum(gross_profit)', 'sum(net_revenue)')} as margin, count(distinct sale_id) as transactions" if kpis else ""
-    return _wide(f"""select dimension, member, cast(sum(net_revenue) as decimal(24,2)) as revenue,
+    return _with(f"""select dimension, member, cast(sum(net_revenue) as decimal(24,2)) as revenue,
   cast(sum(gross_profit) as decimal(24,2)) as gross_profit{extra} from ({parts}) group by all""")
 
 
-OVERVIEW_BREAKDOWNS_SQL = _breakdown_sql({"month": "year_month", "product": "product_name", "category": "category",
-                                          "region": "region", "seller": "seller_name"}, True)
-SALES_BREAKDOWNS_SQL = _breakdown_sql({"region": "region", "state": "state", "category": "category",
-                                       "channel": "channel", "month": "year_month"}, False)
-CUSTOMER_PRODUCT_PERFORMANCE_SQL = _breakdown_sql({"customer": "customer_id", "segment": "segment",
-                                                   "product": "product_id", "month": "year_month"}, True)
+OVERVIEW_BREAKDOWNS_SQL = _breakdown_sql({
+    "month": ("dim_date", "year_month"), "product": ("dim_product", "product_name"), "category": ("dim_product", "category"),
+    "region": ("dim_region", "region"), "seller": ("dim_seller", "seller_name")}, True)
+SALES_BREAKDOWNS_SQL = _breakdown_sql({
+    "region": ("dim_region", "region"), "state": ("dim_region", "state"), "category": ("dim_product", "category"),
+    "channel": (None, "channel"), "month": ("dim_date", "year_month")}, False)
+CUSTOMER_PRODUCT_PERFORMANCE_SQL = _breakdown_sql({
+    "customer": ("dim_customer", "customer_id"), "segment": ("dim_customer", "segment"),
+    "product": ("dim_product", "product_id"), "month": ("dim_date", "year_month")}, True)
 
-SALES_CUBE_ROLLUP_SQL = _wide("""
+SALES_CUBE_ROLLUP_SQL = _with("""
 select cast(grouping(region) + grouping(category) + grouping(year) as integer) as level, region, category,
   cast(year as smallint) as year, cast(sum(net_revenue) as decimal(24,2)) as revenue,
   cast(sum(gross_profit) as decimal(24,2)) as gross_profit, count(distinct sale_id) as transactions
-from w group by rollup (region, category, year)""")
+from fact_sales f join dim_region using (region_id) join dim_product using (product_id) join dim_date using (date_id)
+group by rollup (region, category, year)""")
 
 SELLER_RANK_WITHIN_TEAM_SQL = _with(f"""
 select seller_id, seller_name, seller_team, revenue,
@@ -586,9 +585,9 @@ _COLS22 = ", ".join(["sale_id", "sale_date", "customer_id", "customer_name", "cu
 DUPLICATE_CONFLICTS_SQL = f"""
 select sale_id, copies, versions, first_status, last_status, kept_cancelled from (
   select sale_id, count(*) as copies, count(distinct ({_COLS22})) as versions,
-    arg_min(order_status, (ingested_at, extract_file, line_no)) as first_status,
-    arg_max(order_status, (ingested_at, extract_file, line_no)) as last_status,
-    coalesce(lower({_trim('arg_min(order_status, (ingested_at, extract_file, line_no))')}) = 'cancelado'
+    arg_min_null(order_status, (ingested_at, extract_file, line_no)) as first_status,
+    arg_max_null(order_status, (ingested_at, extract_file, line_no)) as last_status,
+    coalesce(lower({_trim('arg_min_null(order_status, (ingested_at, extract_file, line_no))')}) = 'cancelado'
       and bool_or({_RAW_STATUS} <> 'cancelado'), false) as kept_cancelled
   from sale_extract where sale_id is not null group by sale_id) where versions >= 2"""
 

@@ -55,13 +55,27 @@ def core_measures_monthly(star: Star) -> DataFrame:
     )
 
 
-def _breakdown(df: DataFrame, members: dict[str, F.Column], with_kpis: bool) -> DataFrame:
-    stacked = df.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("dimension"), col.cast("string").alias("member")) for name, col in members.items()
-        ])).alias("_m"),
-        "net_revenue", "gross_profit", "sale_id",
-    ).select("_m.dimension", "_m.member", "net_revenue", "gross_profit", "sale_id")
+def _breakdown(star: Star, members: dict[str, tuple[str | None, str]], with_kpis: bool) -> DataFrame:
+    """Totals per (dimension, member); a dimension's rows are those that join its table.
+
+    Every needed dimension is left-joined once with a presence flag, each fact
+    row is unpivoted into one (dimension, member) row per dimension it joins,
+    and one aggregate serves all dimensions.
+    """
+    fact = star.fact_sales
+    for table in sorted({t for t, _ in members.values() if t}):
+        dim = getattr(star, table)
+        key = dim.columns[0]
+        cols = sorted({c for t, c in members.values() if t == table and c != key})
+        fact = fact.join(dim.select(key, *[F.col(c).alias(f"{table}.{c}") for c in cols],
+                                    F.lit(True).alias(f"_has_{table}")), key, "left")
+    entries = []
+    for name, (table, col) in members.items():
+        value = F.col(col) if table is None or col == getattr(star, table).columns[0] else F.col(f"`{table}.{col}`")
+        present = F.lit(True) if table is None else F.col(f"_has_{table}").isNotNull()
+        entries.append(F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("member"), present.alias("present")))
+    stacked = fact.select(F.explode(F.array(*entries)).alias("_m"), "net_revenue", "gross_profit", "sale_id").where(
+        "_m.present").select("_m.dimension", "_m.member", "net_revenue", "gross_profit", "sale_id")
     aggs = [
         F.sum("net_revenue").cast("decimal(24,2)").alias("revenue"),
         F.sum("gross_profit").cast("decimal(24,2)").alias("gross_profit"),
@@ -77,28 +91,26 @@ def _breakdown(df: DataFrame, members: dict[str, F.Column], with_kpis: bool) ->
 
 def overview_breakdowns(star: Star) -> DataFrame:
     """Revenue, profit, margin and transactions by month, product, category, region and seller."""
-    df = wide_fact(star, ["dim_date", "dim_product", "dim_region", "dim_seller"])
-    return _breakdown(df, {
-        "month": F.col("year_month"), "product": F.col("product_name"), "category": F.col("category"),
-        "region": F.col("region"), "seller": F.col("seller_name"),
+    return _breakdown(star, {
+        "month": ("dim_date", "year_month"), "product": ("dim_product", "product_name"),
+        "category": ("dim_product", "category"), "region": ("dim_region", "region"),
+        "seller": ("dim_seller", "seller_name"),
     }, with_kpis=True)
 
 
 def sales_breakdowns(star: Star) -> DataFrame:
     """Revenue and profit by region, state, category, channel and month."""
-    df = wide_fact(star, ["dim_date", "dim_product", "dim_region"])
-    return _breakdown(df, {
-        "region": F.col("region"), "state": F.col("state"), "category": F.col("category"),
-        "channel": F.col("channel"), "month": F.col("year_month"),
+    return _breakdown(star, {
+        "region": ("dim_region", "region"), "state": ("dim_region", "state"), "category": ("dim_product", "category"),
+        "channel": (None, "channel"), "month": ("dim_date", "year_month"),
     }, with_kpis=False)
 
 
 def customer_product_performance(star: Star) -> DataFrame:
     """Revenue, profit, margin and transactions by customer, segment, product and month."""
-    df = wide_fact(star, ["dim_date", "dim_customer"])
-    return _breakdown(df, {
-        "customer": F.col("customer_id"), "segment": F.col("segment"),
-        "product": F.col("product_id"), "month": F.col("year_month"),
+    return _breakdown(star, {
+        "customer": ("dim_customer", "customer_id"), "segment": ("dim_customer", "segment"),
+        "product": ("dim_product", "product_id"), "month": ("dim_date", "year_month"),
     }, with_kpis=True)
 
 
