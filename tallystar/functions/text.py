@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Characters treated as white space when trimming: ASCII controls TAB..CR, the
-# file/group/record/unit separators, space, NEL, no-break space and the Unicode
-# space separators, line and paragraph separators.
-WHITE_SPACE_CLASS = (
-    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
+# file/group/record/unit separators, space, NEL, no-break space, Ogham space
+# mark, the Unicode spaces U+2000..U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_OUTER_SPACE = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,8 +25,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_unicode(c: str | Column) -> Column:
-    """Remove Unicode white space at both ends; nulls stay null."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove Unicode white space at both ends; nulls stay null.
+
+    ``btrim`` with an explicit character set runs natively, unlike a regular
+    expression replace.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

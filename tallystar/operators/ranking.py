@@ -21,7 +21,9 @@ def running_total(df: DataFrame, order: Sequence[Column], value: str, position_c
     optionally adds the sum over all rows.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from sampling; a reliable checkpoint fixes each row's
+    # partition id so both passes below see the same assignment.
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_pid").orderBy(*order)
     running = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = ranged.withColumns({
@@ -50,3 +52,23 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """Rows ranked 1..k within each group by ``order`` (row_number, so ranks are unique)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def chunked_running_sum(df: DataFrame, group: str, position: str, value: Column, out: str,
+                        chunk_rows: int = 1 << 16) -> DataFrame:
+    """Inclusive running sum of ``value`` within each group, ordered by the integer ``position``.
+
+    Positions are cut into fixed-size chunks, so no window sees more than
+    ``chunk_rows`` positions even when one group holds most of the data. Each
+    chunk sums its own rows; a second, much smaller running sum over the chunk
+    totals (one row per chunk) gives each chunk its offset. Everything is
+    deterministic: no sampling and no dependence on partition ids.
+    """
+    chunk = F.floor(F.col(position) / chunk_rows)
+    local = Window.partitionBy(group, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_chunk", chunk).withColumn("_v", value).withColumn("_local", F.sum("_v").over(local))
+    totals = df.groupBy(group, "_chunk").agg(F.sum("_v").alias("_t"))
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "_chunk", F.sum("_t").over(before).alias("_off"))
+    joined = df.join(offsets, [group, "_chunk"], "left")
+    return joined.withColumn(out, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).drop("_chunk", "_v", "_local", "_off")

@@ -152,13 +152,23 @@ def quarantine_run(spark: SparkSession, raw: DataFrame, store: StarStore) -> Dat
 
 
 def build_star_from_csv(spark: SparkSession, lines: DataFrame, store: StarStore) -> DataFrame:
-    """From raw CSV lines: parse, reject files lacking required columns, then run the full rebuild."""
-    recs = csv_text.records(lines)
-    heads = csv_text.headers(recs)
-    rejected = csv_text.missing_columns(heads).select("file_name").distinct()
-    parsed = csv_text.parse_extract_text(lines).join(rejected, "file_name", "left_anti")
-    file_counts = lines.agg(F.count_distinct("file_name").alias("files")).first().files
-    rejected_count = rejected.count()
-    stages = build_star_schema(spark, parsed, store, order=["file_name", "record_no"])
-    head = spark.createDataFrame([("files", file_counts), ("rejected_files", rejected_count)], STAGE_SCHEMA)
-    return head.unionByName(stages)
+    """From raw CSV lines: parse, reject files lacking required columns, then run the full rebuild.
+
+    Records are parsed once and kept (memory, spilling to disk) because the
+    header check, the validation and the build all read them.
+    """
+    recs = csv_text.records(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        heads = csv_text.headers(recs)
+        rejected = csv_text.missing_columns(heads).select("file_name").distinct()
+        parsed = csv_text.parse_extract_text(lines, recs).join(rejected, "file_name", "left_anti")
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        file_counts = lines.agg(F.count_distinct("file_name").alias("files")).first().files
+        rejected_count = rejected.count()
+        stages = build_star_schema(spark, parsed, store, order=["file_name", "record_no"])
+        head = spark.createDataFrame([("files", file_counts), ("rejected_files", rejected_count)], STAGE_SCHEMA)
+        out = head.unionByName(stages).collect()
+        parsed.unpersist()
+    finally:
+        recs.unpersist()
+    return spark.createDataFrame(out, STAGE_SCHEMA)

@@ -8,10 +8,11 @@ fields with a regular expression, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import strip_unicode
+from tallystar.operators.ranking import chunked_running_sum
 from tallystar.schema import REQUIRED_COLUMNS
 from tallystar.sources.extract import NULL_TOKENS
 
@@ -29,25 +30,27 @@ def split_fields(record: F.Column) -> F.Column:
     ).otherwise(f))
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """(file_name, first_line, record_text) per CSV record, empty lines outside quotes skipped.
+def records(lines: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
+    """(file_name, record, first_line, record_text) per CSV record; empty lines outside quotes skipped.
 
-    A trailing carriage return is dropped; lines of one record are joined with
-    a line feed.
+    ``record`` numbers the records of a file from 1 (the header). A trailing
+    carriage return is dropped; lines of one record are joined with a line
+    feed. The quote balance and the record numbers are running sums over each
+    file, computed chunk by chunk so a very large file is spread over many
+    tasks.
     """
     text = F.regexp_replace("line", "\r$", "")
     df = lines.select("file_name", "line_no", text.alias("line"))
     quotes = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))) % 2
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    df = df.withColumn("_q", quotes).withColumn(
-        "_open", F.coalesce(F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, -1)) % 2 == 1, F.lit(False)))
+    df = chunked_running_sum(df.withColumn("_q", quotes), "file_name", "line_no", F.col("_q"), "_quotes", chunk_rows)
+    df = df.withColumn("_open", (F.col("_quotes") - F.col("_q")) % 2 == 1)
     df = df.where(F.col("_open") | (F.col("line") != ""))
-    df = df.withColumn("_rec", F.sum(F.when(~F.col("_open"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    grouped = df.groupBy("file_name", "_rec").agg(
+    df = chunked_running_sum(df, "file_name", "line_no", F.when(~F.col("_open"), 1).otherwise(0), "record", chunk_rows)
+    grouped = df.groupBy("file_name", "record").agg(
         F.min("line_no").alias("first_line"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
     )
-    return grouped.select("file_name", "first_line",
+    return grouped.select("file_name", "record", "first_line",
                           F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("record_text"))
 
 
@@ -65,17 +68,16 @@ def missing_columns(heads: DataFrame) -> DataFrame:
     return heads.select("file_name", F.explode(F.filter(required, lambda c: ~F.array_contains("columns", c))).alias("missing_column"))
 
 
-def parse_extract_text(lines: DataFrame) -> DataFrame:
+def parse_extract_text(lines: DataFrame, recs: DataFrame | None = None, chunk_rows: int = 1 << 16) -> DataFrame:
     """Data records by header name: file_name, record_no and the 22 required text columns.
 
     Null tokens become null; columns a file lacks are null; extra columns are
-    dropped.
+    dropped. ``recs`` may pass records already built from ``lines``.
     """
-    recs = records(lines)
+    recs = records(lines, chunk_rows) if recs is None else recs
     heads = headers(recs)
     data = recs.where(F.col("first_line") > 1).join(heads, "file_name")
-    w = Window.partitionBy("file_name").orderBy("first_line")
-    data = data.select("file_name", F.row_number().over(w).cast("bigint").alias("record_no"),
+    data = data.select("file_name", (F.col("record") - 1).cast("bigint").alias("record_no"),
                        split_fields(F.col("record_text")).alias("_f"), "columns")
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
 
