@@ -38,15 +38,21 @@ def _lits(values: list[str]) -> Column:
 
 
 def attribute_values(star: Star) -> DataFrame:
-    """(attribute, value) for every distinct value of every known attribute, as text."""
-    parts = []
+    """(attribute, value) for every distinct value of every known attribute, as text.
+
+    Each table is unpivoted once into (attribute, value) rows and deduplicated
+    by one aggregate, so the fact is read once for its two attributes.
+    """
+    by_table: dict[str, list[str]] = {}
     for attr in KNOWN_ATTRIBUTES:
         table, col = attr.split(".")
-        df = getattr(star, table)
-        parts.append(df.select(F.lit(attr).alias("attribute"), F.col(col).cast("string").alias("value")).distinct())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        by_table.setdefault(table, []).append(col)
+    out = None
+    for table, cols in by_table.items():
+        df = getattr(star, table).select(F.explode(F.array(*[
+            F.struct(F.lit(f"{table}.{c}").alias("attribute"), F.col(c).cast("string").alias("value")) for c in cols
+        ])).alias("_a")).select("_a.attribute", "_a.value").distinct()
+        out = df if out is None else out.unionByName(df)
     return out
 
 
