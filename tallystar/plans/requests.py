@@ -81,7 +81,10 @@ def validate_slice_requests(requests: DataFrame, star: Star) -> DataFrame:
 
 
 def wide_star(star: Star) -> DataFrame:
-    """The fact with every known attribute as text in one map column, plus period keys."""
+    """The fact with every known attribute as text in one map column, plus period keys.
+
+    ``row_id`` is the sale id, unique in the fact and stable across recomputation.
+    """
     fact = star.fact_sales
     for t in DIMENSIONS:
         table = getattr(star, t)
@@ -98,7 +101,9 @@ def wide_star(star: Star) -> DataFrame:
         F.lit("year"), F.col("`dim_date.year`").cast("string"),
     )
     return fact.select(
-        F.monotonically_increasing_id().alias("row_id"), F.create_map(*pairs).alias("attrs"), periods.alias("periods"),
+        F.col("sale_id").alias("row_id"), F.create_map(*pairs).alias("attrs"), periods.alias("periods"),
+        (F.col("`dim_date.year`") * 12 + F.col("`dim_date.month_number`") - 1).cast("int").alias("month_unit"),
+        F.datediff(F.col("`dim_date.date`"), F.lit("1970-01-01").cast("date")).alias("day_unit"),
         "sale_id", "customer_id", "net_revenue", "gross_revenue", "gross_profit", "total_cost", "net_quantity", "discount_pct",
     )
 
@@ -139,55 +144,240 @@ def _period(grain: Column) -> Column:
     return F.when(grain.isNotNull(), F.col("periods")[grain])
 
 
-def slice_measures(requests: DataFrame, star: Star) -> DataFrame:
-    """Base measures per request, group and period, in long form.
+def _base_cells(valid: DataFrame, wide: DataFrame) -> DataFrame:
+    """(request_id, group, period, base aggregates) for every valid request."""
+    conds = _conds(valid, "filters")
+    matched = _match(wide.select("row_id", F.explode("attrs").alias("attribute", "value")), conds, "row_id")
+    rows = matched.join(valid.select("request_id", "group_by", "period_grain"), "request_id").join(wide, "row_id")
+    filtered = rows.groupBy("request_id", _group_key(F.col("group_by")).alias("group"),
+                            _period(F.col("period_grain")).alias("period")).agg(*_measure_aggs())
+    plain = valid.where(F.size("filters") == 0).withColumn("_shape", F.to_json(F.struct("group_by", "period_grain")))
+    shapes = plain.select("_shape", "group_by", "period_grain").distinct().collect()
+    if not shapes:
+        return filtered
+    expanded = wide.select("*", F.explode(F.array(*[
+        F.struct(F.lit(sh["_shape"]).alias("_shape"),
+                 _group_key(_lits(list(sh["group_by"]))).alias("group"),
+                 _period(F.lit(sh["period_grain"])).alias("period"))
+        for sh in shapes
+    ])).alias("_s")).select("*", "_s.*").drop("_s")
+    cells = expanded.groupBy("_shape", "group", "period").agg(*_measure_aggs())
+    answered = cells.join(plain.select("_shape", "request_id"), "_shape").drop("_shape")
+    return filtered.unionByName(answered)
+
+
+def slice_measures(requests_df: DataFrame, star: Star) -> DataFrame:
+    """Every known measure of every request, per group and period, in long form.
 
     Columns: request_id, group (``attribute=value`` texts in the request's
     group-by order), period (null without a grain), measure, value (double).
-    Requests naming unknown attributes or grains are skipped and only known
-    base measures are evaluated. The distinct (group-by, grain) shapes of
+    Requests naming unknown attributes or grains are skipped, and unknown
+    measure names are ignored. Filtered requests match fact rows through an
+    equi-join on (attribute, value); the distinct (group-by, grain) shapes of
     unfiltered requests are few (bounded by the attribute vocabulary) and are
     read as metadata to expand each fact row once per shape, as grouping sets
-    do.
+    do. Time measures follow ``time_measures``.
     """
     known_a = _lits(KNOWN_ATTRIBUTES)
-    valid = requests.where(
+    valid = requests_df.where(
         F.forall(F.concat(F.col("group_by"), F.transform("filters", lambda f: f["attribute"])),
                  lambda a: F.array_contains(known_a, a))
         & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS))
-    ).select("request_id", "group_by", "filters", "period_grain",
-             F.filter("measures", lambda m: F.array_contains(_lits(BASE_MEASURES), m)).alias("measures"))
+    )
     wide = wide_star(star)
+    cells = _base_cells(valid.select("request_id", "group_by", "filters", "period_grain"), wide).persist()
+    base = cells.join(valid.select("request_id", F.filter("measures", lambda m: F.array_contains(
+        _lits(BASE_MEASURES), m)).alias("measures")), "request_id")
+    current = cells.select("request_id", "group", "period", F.col("revenue"),
+                           F.col("gross_profit_total").alias("profit"), "transactions")
+    return _measure_values(base).unionByName(time_measures(requests_df, star, current))
+
+
+# ---- time measures per request ---------------------------------------------------------
+
+_DATE_PREFIX = "dim_date."
+MONTHLY_TIME = {"revenue_ytd"}
+
+
+def _is_date(a: Column) -> Column:
+    return a.startswith(_DATE_PREFIX)
 
-    # Filtered requests: rows match through an equi-join on (attribute, value).
-    conds = valid.where(F.size("filters") > 0).select(
-        "request_id", F.size("filters").alias("n_filters"), F.posexplode("filters").alias("filter_no", "f"),
+
+def _calendar(star: Star) -> DataFrame:
+    """Calendar days with their date attributes as text, period keys and units.
+
+    ``unit`` is the month index for month, quarter, year or no grain and the
+    day number for day grain; the shifted units are those a year and a month
+    earlier (a day shifted by months clamps to the month end).
+    """
+    d = star.dim_date
+    pairs = []
+    for c in d.columns:
+        pairs += [F.lit(f"{_DATE_PREFIX}{c}"), F.col(c).cast("string")]
+    epoch = F.lit("1970-01-01").cast("date")
+    month = (F.col("year") * 12 + F.col("month_number") - 1).cast("int")
+    return d.select(
+        "date_id", F.create_map(*pairs).alias("dattrs"),
+        F.create_map(
+            F.lit("day"), F.col("date").cast("string"), F.lit("month"), F.col("year_month"),
+            F.lit("quarter"), F.concat(F.col("year").cast("string"), F.lit("-"), F.col("quarter")),
+            F.lit("year"), F.col("year").cast("string"),
+        ).alias("periods"),
+        month.alias("month_unit"), (month - 12).alias("month_unit_y"), (month - 1).alias("month_unit_m"),
+        F.datediff("date", epoch).alias("day_unit"),
+        F.datediff(F.add_months("date", -12), epoch).alias("day_unit_y"),
+        F.datediff(F.add_months("date", -1), epoch).alias("day_unit_m"),
+        (F.col("year") * 12).cast("int").alias("year_first_month"),
+    )
+
+
+def _match(long: DataFrame, conds: DataFrame, row_key: str) -> DataFrame:
+    """(request_id, row_key) of rows passing every condition of their request."""
+    long = long.join(conds.select("attribute").distinct(), "attribute", "left_semi")
+    return long.join(conds, ["attribute", "value"]).groupBy("request_id", row_key, "n_filters").agg(
+        F.count_distinct("filter_no").alias("_hits")).where(F.col("_hits") == F.col("n_filters")).select("request_id", row_key)
+
+
+def _conds(reqs: DataFrame, filters_col: str) -> DataFrame:
+    return reqs.where(F.size(filters_col) > 0).select(
+        "request_id", F.size(filters_col).alias("n_filters"), F.posexplode(filters_col).alias("filter_no", "f"),
     ).select("request_id", "n_filters", "filter_no", F.col("f.attribute").alias("attribute"),
              F.explode(F.array_distinct(F.col("f.values"))).alias("value"))
-    long = wide.select("row_id", F.explode("attrs").alias("attribute", "value"))
-    long = long.join(conds.select("attribute").distinct(), "attribute", "left_semi")
-    matched = long.join(conds, ["attribute", "value"]).groupBy("request_id", "row_id", "n_filters").agg(
-        F.count_distinct("filter_no").alias("_hits")).where(F.col("_hits") == F.col("n_filters")).select("request_id", "row_id")
-    rows = matched.join(valid.select("request_id", "group_by", "period_grain"), "request_id").join(wide, "row_id")
-    filtered = rows.groupBy("request_id", _group_key(F.col("group_by")).alias("group"),
-                            _period(F.col("period_grain")).alias("period")).agg(*_measure_aggs())
-    filtered = filtered.join(valid.select("request_id", "measures"), "request_id")
 
-    # Unfiltered requests: one aggregate per distinct shape.
-    plain = valid.where(F.size("filters") == 0).withColumn("_shape", F.to_json(F.struct("group_by", "period_grain")))
-    shapes = plain.select("_shape", "group_by", "period_grain").distinct().collect()
-    parts = [_measure_values(filtered)]
+
+def _unit(suffix: str = "") -> Column:
+    return F.when(F.col("period_grain") == "day", F.col(f"day_unit{suffix}")).otherwise(F.col(f"month_unit{suffix}"))
+
+
+def _shape_rows(df: DataFrame, shapes: list, key_col: str, by_col: str, values_from: str) -> DataFrame:
+    """Each row of ``df`` once per shape: (shape key, grain, values of the shape's attributes)."""
+    return df.select("*", F.explode(F.array(*[
+        F.struct(F.lit(sh[key_col]).alias("_key"), F.lit(sh["period_grain"]).cast("string").alias("period_grain"),
+                 F.transform(_lits(list(sh[by_col])) if sh[by_col] else F.array().cast("array<string>"),
+                             lambda a: F.coalesce(F.col(values_from)[a], F.lit(""))).alias("_vals"))
+        for sh in shapes
+    ])).alias("_s")).select("*", "_s._key", "_s.period_grain", "_s._vals").drop("_s")
+
+
+def time_measures(requests_df: DataFrame, star: Star, current: DataFrame) -> DataFrame:
+    """Year-over-year, month-over-month and year-to-date measures per request, group and period.
+
+    A cell's current dates are the calendar days in its period that pass the
+    request's date filters and carry its date group-by values. Each such day
+    maps to the whole month a year (or a month) earlier, or at day grain to
+    the same day a year (or a month) earlier; the shifted and year-to-date
+    input passes the request's other filters only, so date filters choose
+    periods without restricting what they compare with. Year-to-date runs
+    from 1 January to the last selected month (month, quarter, year or no
+    grain). ``current`` holds the cells' current revenue, profit and
+    transactions (request_id, group, period, revenue, profit, transactions).
+    Returns long rows (request_id, group, period, measure, value) with
+    non-null values only.
+    """
+    known_a = _lits(KNOWN_ATTRIBUTES)
+    reqs = requests_df.where(
+        F.forall(F.concat(F.col("group_by"), F.transform("filters", lambda f: f["attribute"])),
+                 lambda a: F.array_contains(known_a, a))
+        & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS))
+    ).select(
+        "request_id", "group_by", "period_grain",
+        F.filter("measures", lambda m: F.array_contains(_lits(TIME_MEASURES), m)).alias("measures"),
+        F.filter("filters", lambda f: _is_date(f["attribute"])).alias("date_filters"),
+        F.filter("filters", lambda f: ~_is_date(f["attribute"])).alias("other_filters"),
+        F.filter("group_by", lambda a: _is_date(a)).alias("date_by"),
+        F.filter("group_by", lambda a: ~_is_date(a)).alias("other_by"),
+    ).where(F.size("measures") > 0)
+    reqs = reqs.withColumns({
+        "sel_key": F.when(F.size("date_filters") > 0, F.concat(F.lit("r"), F.col("request_id").cast("string")))
+        .otherwise(F.to_json(F.struct("period_grain", "date_by"))),
+        "nb_key": F.when(F.size("other_filters") > 0, F.concat(F.lit("r"), F.col("request_id").cast("string")))
+        .otherwise(F.to_json(F.struct("period_grain", "other_by"))),
+    })
+
+    # Calendar selection: (sel_key, date group values, period, units).
+    cal = _calendar(star)
+    sel_cols = [
+        "sel_key", "gd", F.when(F.col("period_grain").isNotNull(), F.col("periods")[F.col("period_grain")]).alias("period"),
+        _unit().alias("unit"), _unit("_y").alias("unit_y"), _unit("_m").alias("unit_m"),
+        F.col("month_unit"), F.col("period_grain"),
+    ]
+    cal_long = cal.select("date_id", F.explode("dattrs").alias("attribute", "value"))
+    picked = _match(cal_long, _conds(reqs, "date_filters"), "date_id")
+    sel_f = picked.join(reqs.select("request_id", "sel_key", "date_by", "period_grain"), "request_id").join(cal, "date_id")
+    sel_f = sel_f.withColumn("gd", F.transform("date_by", lambda a: F.coalesce(F.col("dattrs")[a], F.lit(""))))
+    parts = [sel_f.select(*sel_cols)]
+    shapes = reqs.where(F.size("date_filters") == 0).select("sel_key", "period_grain", "date_by").distinct().collect()
     if shapes:
-        expanded = wide.select("*", F.explode(F.array(*[
-            F.struct(F.lit(sh["_shape"]).alias("_shape"),
-                     _group_key(_lits(list(sh["group_by"]))).alias("group"),
-                     _period(F.lit(sh["period_grain"])).alias("period"))
-            for sh in shapes
-        ])).alias("_s")).select("*", "_s.*").drop("_s")
-        cells = expanded.groupBy("_shape", "group", "period").agg(*_measure_aggs())
-        answered = cells.join(plain.select("_shape", "request_id", "measures"), "_shape")
-        parts.append(_measure_values(answered))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        sel_u = _shape_rows(cal, shapes, "sel_key", "date_by", "dattrs").withColumnsRenamed({"_key": "sel_key", "_vals": "gd"})
+        parts.append(sel_u.select(*sel_cols))
+    sel = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    sel = sel.distinct()
+
+    # Shifted input: fact rows passing the other filters, per (nb_key, other group values, unit).
+    wide = wide_star(star)
+    wide_long = wide.select("row_id", F.explode("attrs").alias("attribute", "value"))
+    rows = _match(wide_long, _conds(reqs, "other_filters"), "row_id").join(
+        reqs.select("request_id", "nb_key", "other_by", "period_grain"), "request_id").join(wide, "row_id")
+    rows = rows.withColumn("go", F.transform("other_by", lambda a: F.coalesce(F.col("attrs")[a], F.lit(""))))
+    nb_cols = ["nb_key", "go", _unit().alias("unit"), "net_revenue", "gross_profit", "sale_id"]
+    nb_parts = [rows.select(*nb_cols)]
+    shapes2 = reqs.where(F.size("other_filters") == 0).select("nb_key", "period_grain", "other_by").distinct().collect()
+    if shapes2:
+        nb_u = _shape_rows(wide, shapes2, "nb_key", "other_by", "attrs").withColumnsRenamed({"_key": "nb_key", "_vals": "go"})
+        nb_parts.append(nb_u.select(*nb_cols))
+    nb_rows = nb_parts[0] if len(nb_parts) == 1 else nb_parts[0].unionByName(nb_parts[1])
+    nb = nb_rows.groupBy("nb_key", "go", "unit").agg(
+        F.sum("net_revenue").alias("rev"), F.sum("gross_profit").alias("profit"), F.count("sale_id").alias("trans"))
+
+    keys = reqs.select("request_id", "sel_key", "nb_key", "group_by", "date_by", "other_by", "measures")
+    cells_sel = keys.join(sel, "sel_key")
+    per_req_nb = keys.select("request_id", "nb_key").join(nb, "nb_key").drop("nb_key")
+    cell = ["request_id", "gd", "go", "period"]
+
+    def shifted(unit_col: str, prefix: str) -> DataFrame:
+        s2 = cells_sel.select("request_id", "gd", "period", F.col(unit_col).alias("unit"))
+        return s2.join(per_req_nb, ["request_id", "unit"]).groupBy(*cell).agg(
+            F.sum("rev").alias(f"{prefix}_rev"), F.sum("profit").alias(f"{prefix}_profit"), F.sum("trans").alias(f"{prefix}_trans"))
+
+    py, pm = shifted("unit_y", "y"), shifted("unit_m", "m")
+    last = cells_sel.where(F.col("period_grain").isNull() | (F.col("period_grain") != "day")).groupBy(
+        "request_id", "gd", "period").agg(F.max("unit").alias("last_unit"))
+    last = last.withColumn("year_idx", F.floor(F.col("last_unit") / 12))
+    ytd = last.join(per_req_nb.withColumn("year_idx", F.floor(F.col("unit") / 12)), ["request_id", "year_idx"]).where(
+        F.col("unit") <= F.col("last_unit")).groupBy(*cell).agg(F.sum("rev").alias("ytd_rev"))
+    shifted_cells = py.join(pm, cell, "full").join(ytd, cell, "full")
+
+    def group_key(df: DataFrame) -> DataFrame:
+        full = F.transform("group_by", lambda a: F.concat(a, F.lit("="), F.when(
+            _is_date(a), F.element_at("gd", F.array_position("date_by", a).cast("int"))
+        ).otherwise(F.element_at("go", F.array_position("other_by", a).cast("int")))))
+        return df.join(keys.select("request_id", "group_by", "date_by", "other_by", "measures"), "request_id").withColumn("group", full)
+
+    keyed = group_key(shifted_cells).withColumn("_p", F.coalesce("period", F.lit("")))
+    cur = current.withColumn("_p", F.coalesce("period", F.lit(""))).join(keys.select("request_id", "measures"), "request_id")
+    both = keyed.drop("measures").join(cur.drop("period"), ["request_id", "group", "_p"], "full")
+    both = both.join(keys.select("request_id", F.col("measures").alias("_m")), "request_id").withColumn(
+        "period", F.when(F.col("_p") != "", F.col("_p")))
+    values = {
+        "revenue_ytd": F.col("ytd_rev"),
+        "revenue_prior_year": F.col("y_rev"), "revenue_yoy": _change("revenue", "y_rev"),
+        "revenue_prior_month": F.col("m_rev"), "revenue_mom": _change("revenue", "m_rev"),
+        "profit_prior_year": F.col("y_profit"), "profit_yoy": _change("profit", "y_profit"),
+        "margin_prior_year": safe_ratio("y_profit", "y_rev"),
+        "margin_yoy": _blank_diff(safe_ratio("profit", "revenue"), safe_ratio("y_profit", "y_rev")),
+        "transactions_prior_year": F.col("y_trans"), "transactions_yoy": _change("transactions", "y_trans"),
+    }
+    entries = F.map_from_arrays(_lits(list(values)), F.array(*[v.cast("double") for v in values.values()]))
+    out = both.select("request_id", "group", "period", F.explode("_m").alias("measure"), entries.alias("_v"))
+    out = out.select("request_id", "group", "period", "measure", F.col("_v")[F.col("measure")].alias("value"))
+    return out.where(F.col("value").isNotNull())
+
+
+def _change(current: str, prior: str) -> Column:
+    from tallystar.functions.money import relative_change
+    return relative_change(current, prior)
+
+
+def _blank_diff(a: Column, b: Column) -> Column:
+    from tallystar.functions.money import blank_aware_difference
+    return blank_aware_difference(a, b)

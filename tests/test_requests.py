@@ -64,3 +64,62 @@ def test_validation_flags_unknown_names_and_repeats(setup):
         a, b = ids[r.request_id], ids[int(r.detail)]
         assert (list(a.measures), list(a.group_by), a.period_grain) == (list(b.measures), list(b.group_by), b.period_grain)
         assert (b.requested_at, b.request_id) < (a.requested_at, a.request_id)
+
+
+def test_time_measures_match_direct_evaluation(setup):
+    star, reqs = setup
+    got = requests.slice_measures(reqs, star).toPandas()
+    cal = requests._calendar(star).toPandas()
+    wide = requests.wide_star(star).toPandas()
+    cal_attrs = [dict(m) for m in cal["dattrs"]]
+    cal_periods = [dict(m) for m in cal["periods"]]
+    row_attrs = [dict(m) for m in wide["attrs"]]
+    known = set(requests.KNOWN_ATTRIBUTES)
+    checked = 0
+    for req in reqs.collect():
+        names = list(req.group_by) + [f.attribute for f in req.filters]
+        if any(n not in known for n in names) or (req.period_grain and req.period_grain not in requests.GRAINS):
+            continue
+        wanted = [m for m in ("revenue_prior_year", "revenue_prior_month", "revenue_ytd") if m in req.measures]
+        if not wanted or (req.period_grain == "day" and wanted == ["revenue_ytd"]):
+            continue
+        date_f = [f for f in req.filters if f.attribute.startswith("dim_date.")]
+        other_f = [f for f in req.filters if not f.attribute.startswith("dim_date.")]
+        date_by = [a for a in req.group_by if a.startswith("dim_date.")]
+        other_by = [a for a in req.group_by if not a.startswith("dim_date.")]
+        day = req.period_grain == "day"
+        cells = {}
+        for i in range(len(cal)):
+            if all(cal_attrs[i].get(f.attribute) in set(f.values) for f in date_f):
+                key = (tuple(cal_attrs[i][a] or "" for a in date_by), cal_periods[i][req.period_grain] if req.period_grain else None)
+                units = cells.setdefault(key, {"y": set(), "m": set(), "u": set()})
+                units["u"].add(cal["day_unit" if day else "month_unit"][i])
+                units["y"].add(cal["day_unit_y" if day else "month_unit_y"][i])
+                units["m"].add(cal["day_unit_m" if day else "month_unit_m"][i])
+        nb = {}
+        for j in range(len(wide)):
+            if all(row_attrs[j].get(f.attribute) in set(f.values) for f in other_f):
+                go = tuple(row_attrs[j].get(a) or "" for a in other_by)
+                u = wide["day_unit" if day else "month_unit"][j]
+                nb[(go, u)] = nb.get((go, u), 0.0) + float(wide["net_revenue"][j])
+        gos = {go for go, _ in nb}
+        mine = got[got["request_id"] == req.request_id]
+        for measure in wanted:
+            have = {(tuple(g), p): v for g, p, m, v in zip(mine["group"], mine["period"], mine["measure"], mine["value"]) if m == measure}
+            want = {}
+            for (gd, period), units in cells.items():
+                for go in gos:
+                    if measure == "revenue_ytd":
+                        last = max(units["u"])
+                        vals = [v for (g, u), v in nb.items() if g == go and u // 12 == last // 12 and u <= last]
+                    else:
+                        vals = [nb[(go, u)] for u in units["y" if measure == "revenue_prior_year" else "m"] if (go, u) in nb]
+                    if vals:
+                        parts = iter(gd), iter(go)
+                        key = tuple(f"{a}={next(parts[0]) if a.startswith('dim_date.') else next(parts[1])}" for a in req.group_by)
+                        want[(key, period)] = sum(vals)
+            assert have.keys() == want.keys(), (req.request_id, measure)
+            for k, v in want.items():
+                assert have[k] == pytest.approx(v)
+            checked += 1
+    assert checked > 0
