@@ -42,32 +42,6 @@ def null_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.when(~F.array_contains(tokens, F.col(c)), F.col(c)) for c in columns})
 
 
-def read_extract_csv_files(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Headed CSV extract files read by column name, every value as text.
-
-    Fields use doubled quotes; null tokens become null; missing required
-    columns are null. File order is kept in ``extract_file`` and ``line_no``
-    (a row number within each file taken at the scan), and ``ingested_at`` is
-    the file's modification time. ``multi_line`` allows quoted line breaks at
-    the cost of reading each file in one task.
-    """
-    raw = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-        .option("inferSchema", False).option("nullValue", None).option("emptyValue", "")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    present = [c for c in REQUIRED_COLUMNS if c in raw.columns]
-    df = raw.select(
-        *[F.col(c) for c in present],
-        *[F.lit(None).cast("string").alias(c) for c in REQUIRED_COLUMNS if c not in present],
-        F.col("_metadata.file_name").alias("extract_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at"),
-        F.monotonically_increasing_id().alias("line_no"),
-    )
-    return null_tokens(df.select(*REQUIRED_COLUMNS, *FILE_ORDER), REQUIRED_COLUMNS)
-
-
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """CSV extract files of a folder parsed by each file's own header.
 
