@@ -10,7 +10,7 @@ Unfiltered requests share one aggregate per distinct (group-by, grain) shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import safe_ratio
@@ -268,8 +268,8 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame) -> Dat
     the same day a year (or a month) earlier; the shifted and year-to-date
     input passes the request's other filters only, so date filters choose
     periods without restricting what they compare with. Year-to-date runs
-    from 1 January to the last selected month (month, quarter, year or no
-    grain). ``current`` holds the cells' current revenue, profit and
+    from 1 January to the cell's last selected month (or day at day grain).
+    ``current`` holds the cells' current revenue, profit and
     transactions (request_id, group, period, revenue, profit, transactions).
     Returns long rows (request_id, group, period, measure, value) with
     non-null values only.
@@ -329,8 +329,8 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame) -> Dat
     nb = nb_rows.groupBy("nb_key", "go", "unit").agg(
         F.sum("net_revenue").alias("rev"), F.sum("gross_profit").alias("profit"), F.count("sale_id").alias("trans"))
 
-    keys = reqs.select("request_id", "sel_key", "nb_key", "group_by", "date_by", "other_by", "measures")
-    cells_sel = keys.join(sel, "sel_key")
+    keys = reqs.select("request_id", "sel_key", "nb_key", "group_by", "date_by", "other_by", "measures", "period_grain")
+    cells_sel = keys.drop("period_grain").join(sel, "sel_key")
     per_req_nb = keys.select("request_id", "nb_key").join(nb, "nb_key").drop("nb_key")
     cell = ["request_id", "gd", "go", "period"]
 
@@ -340,11 +340,27 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame) -> Dat
             F.sum("rev").alias(f"{prefix}_rev"), F.sum("profit").alias(f"{prefix}_profit"), F.sum("trans").alias(f"{prefix}_trans"))
 
     py, pm = shifted("unit_y", "y"), shifted("unit_m", "m")
-    last = cells_sel.where(F.col("period_grain").isNull() | (F.col("period_grain") != "day")).groupBy(
-        "request_id", "gd", "period").agg(F.max("unit").alias("last_unit"))
-    last = last.withColumn("year_idx", F.floor(F.col("last_unit") / 12))
-    ytd = last.join(per_req_nb.withColumn("year_idx", F.floor(F.col("unit") / 12)), ["request_id", "year_idx"]).where(
-        F.col("unit") <= F.col("last_unit")).groupBy(*cell).agg(F.sum("rev").alias("ytd_rev"))
+    # Year to date: the running sum over each (request, group, year) read as of
+    # the cell's last selected unit; query rows are ordered among the sums.
+    day_epoch = F.lit("1970-01-01").cast("date")
+
+    def year_of(unit: Column, grain: Column) -> Column:
+        return F.when(grain == "day", F.year(F.date_add(day_epoch, unit))).otherwise(F.floor(unit / 12)).cast("int")
+
+    last = cells_sel.groupBy("request_id", "gd", "period", "period_grain").agg(F.max("unit").alias("unit"))
+    last = last.withColumn("year", year_of(F.col("unit"), F.col("period_grain")))
+    nb_grain = per_req_nb.join(keys.select("request_id", "period_grain"), "request_id")
+    nb_grain = nb_grain.withColumn("year", year_of(F.col("unit"), F.col("period_grain")))
+    running = Window.partitionBy("request_id", "go", "year").orderBy("unit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = nb_grain.select("request_id", "go", "year", "unit", F.sum("rev").over(running).alias("cum"),
+                           F.lit(None).cast("array<string>").alias("gd"), F.lit(None).cast("string").alias("period"),
+                           F.lit(0).alias("_q"))
+    asks = last.join(nb_grain.select("request_id", "year", "go").distinct(), ["request_id", "year"]).select(
+        "request_id", "go", "year", "unit", F.lit(None).cast(sums.schema["cum"].dataType).alias("cum"),
+        "gd", "period", F.lit(1).alias("_q"))
+    asof = Window.partitionBy("request_id", "go", "year").orderBy("unit", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ytd = sums.unionByName(asks).withColumn("ytd_rev", F.last("cum", ignorenulls=True).over(asof)).where(
+        (F.col("_q") == 1) & F.col("ytd_rev").isNotNull()).select(*cell, "ytd_rev")
     shifted_cells = py.join(pm, cell, "full").join(ytd, cell, "full")
 
     def group_key(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -81,13 +83,17 @@ def test_time_measures_match_direct_evaluation(setup):
         if any(n not in known for n in names) or (req.period_grain and req.period_grain not in requests.GRAINS):
             continue
         wanted = [m for m in ("revenue_prior_year", "revenue_prior_month", "revenue_ytd") if m in req.measures]
-        if not wanted or (req.period_grain == "day" and wanted == ["revenue_ytd"]):
+        if not wanted:
             continue
         date_f = [f for f in req.filters if f.attribute.startswith("dim_date.")]
         other_f = [f for f in req.filters if not f.attribute.startswith("dim_date.")]
         date_by = [a for a in req.group_by if a.startswith("dim_date.")]
         other_by = [a for a in req.group_by if not a.startswith("dim_date.")]
         day = req.period_grain == "day"
+
+        def year_of(u, day=day):
+            return (dt.date(1970, 1, 1) + dt.timedelta(days=int(u))).year if day else int(u) // 12
+
         cells = {}
         for i in range(len(cal)):
             if all(cal_attrs[i].get(f.attribute) in set(f.values) for f in date_f):
@@ -111,7 +117,7 @@ def test_time_measures_match_direct_evaluation(setup):
                 for go in gos:
                     if measure == "revenue_ytd":
                         last = max(units["u"])
-                        vals = [v for (g, u), v in nb.items() if g == go and u // 12 == last // 12 and u <= last]
+                        vals = [v for (g, u), v in nb.items() if g == go and year_of(u) == year_of(last) and u <= last]
                     else:
                         vals = [nb[(go, u)] for u in units["y" if measure == "revenue_prior_year" else "m"] if (go, u) in nb]
                     if vals:
