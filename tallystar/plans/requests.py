@@ -185,7 +185,9 @@ def slice_measures(requests_df: DataFrame, star: Star) -> DataFrame:
         & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS))
     )
     wide = wide_star(star)
-    cells = _base_cells(valid.select("request_id", "group_by", "filters", "period_grain"), wide).persist()
+    # Base cells feed both the base measures and the current side of the time
+    # measures; a reliable checkpoint in the shared folder computes them once.
+    cells = _base_cells(valid.select("request_id", "group_by", "filters", "period_grain"), wide).checkpoint()
     base = cells.join(valid.select("request_id", F.filter("measures", lambda m: F.array_contains(
         _lits(BASE_MEASURES), m)).alias("measures")), "request_id")
     current = cells.select("request_id", "group", "period", F.col("revenue"),

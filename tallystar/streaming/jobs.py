@@ -76,7 +76,8 @@ def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, fil
     pairs_dir = os.path.join(state_dir, "month_customers")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fact = batch.withColumn("year_month", F.concat(
+        # Rows without a sale date have no calendar month, as in the monthly view.
+        fact = batch.where(F.col("date_id").isNotNull()).withColumn("year_month", F.concat(
             F.substring(F.col("date_id").cast("string"), 1, 4), F.lit("-"), F.substring(F.col("date_id").cast("string"), 5, 2)))
         fact = fact.persist()
         try:
