@@ -399,3 +399,24 @@ def _change(current: str, prior: str) -> Column:
 def _blank_diff(a: Column, b: Column) -> Column:
     from tallystar.functions.money import blank_aware_difference
     return blank_aware_difference(a, b)
+
+
+REQUEST_DDL = ("request_id bigint, requested_at timestamp_ntz, measures array<string>, group_by array<string>, "
+               "filters array<struct<attribute:string, values:array<string>>>, period_grain string")
+
+
+def slice_star(star: Star, measures: list[str], group_by: list[str] | None = None,
+               filters: dict[str, list[str]] | None = None, period_grain: str | None = None) -> DataFrame:
+    """Evaluate measures by attributes under filters for one ad-hoc question.
+
+    ``group_by`` and filter keys are ``table.column`` names of the star, for
+    example ``slice_star(star, ["revenue", "revenue_yoy"], ["dim_region.region"],
+    {"dim_date.year": ["2024"]}, "month")``. Returns (group, period, measure, value).
+    """
+    import datetime as dt
+
+    spark = star.fact_sales.sparkSession
+    filter_rows = [{"attribute": a, "values": list(v)} for a, v in (filters or {}).items()]
+    request = spark.createDataFrame(
+        [(0, dt.datetime(1970, 1, 1), list(measures), list(group_by or []), filter_rows, period_grain)], REQUEST_DDL)
+    return slice_measures(request, star).drop("request_id")

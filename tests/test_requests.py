@@ -129,3 +129,16 @@ def test_time_measures_match_direct_evaluation(setup):
                 assert have[k] == pytest.approx(v)
             checked += 1
     assert checked > 0
+
+
+def test_slice_star_answers_one_question(setup):
+    star, _ = setup
+    got = {(tuple(r.group), r.period, r.measure): r.value for r in requests.slice_star(
+        star, ["revenue", "transactions"], ["dim_region.region"], {"dim_date.year": ["2024"]}, "year").collect()}
+    rows = star.fact_sales.join(star.dim_region, "region_id").join(star.dim_date, "date_id").where("year = 2024")
+    want = {r.region: (float(r.rev), r.n) for r in rows.groupBy("region").agg(F.sum("net_revenue").alias("rev"),
+                                                                            F.count("sale_id").alias("n")).collect()}
+    assert {g[0].split("=", 1)[1] for g, _, _ in got} == set(want)
+    for region, (rev, n) in want.items():
+        key = (f"dim_region.region={region}",)
+        assert got[(key, "2024", "revenue")] == pytest.approx(rev) and got[(key, "2024", "transactions")] == n
