@@ -184,7 +184,9 @@ def slice_measures(requests_df: DataFrame, star: Star) -> DataFrame:
                  lambda a: F.array_contains(known_a, a))
         & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS))
     )
-    wide = wide_star(star)
+    # The wide fact is read by four branches (matching and shapes, for base and
+    # time measures); a reliable checkpoint builds it once.
+    wide = wide_star(star).checkpoint()
     # Base cells feed both the base measures and the current side of the time
     # measures; a reliable checkpoint in the shared folder computes them once.
     cells = _base_cells(valid.select("request_id", "group_by", "filters", "period_grain"), wide).checkpoint()
@@ -192,7 +194,7 @@ def slice_measures(requests_df: DataFrame, star: Star) -> DataFrame:
         _lits(BASE_MEASURES), m)).alias("measures")), "request_id")
     current = cells.select("request_id", "group", "period", F.col("revenue"),
                            F.col("gross_profit_total").alias("profit"), "transactions")
-    return _measure_values(base).unionByName(time_measures(requests_df, star, current))
+    return _measure_values(base).unionByName(time_measures(requests_df, star, current, wide))
 
 
 # ---- time measures per request ---------------------------------------------------------
@@ -261,7 +263,7 @@ def _shape_rows(df: DataFrame, shapes: list, key_col: str, by_col: str, values_f
     ])).alias("_s")).select("*", "_s._key", "_s.period_grain", "_s._vals").drop("_s")
 
 
-def time_measures(requests_df: DataFrame, star: Star, current: DataFrame) -> DataFrame:
+def time_measures(requests_df: DataFrame, star: Star, current: DataFrame, wide: DataFrame | None = None) -> DataFrame:
     """Year-over-year, month-over-month and year-to-date measures per request, group and period.
 
     A cell's current dates are the calendar days in its period that pass the
@@ -272,8 +274,8 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame) -> Dat
     periods without restricting what they compare with. Year-to-date runs
     from 1 January to the cell's last selected month (or day at day grain).
     ``current`` holds the cells' current revenue, profit and
-    transactions (request_id, group, period, revenue, profit, transactions).
-    Returns long rows (request_id, group, period, measure, value) with
+    transactions (request_id, group, period, revenue, profit, transactions);
+    ``wide`` may pass the ``wide_star`` table already built. Returns long rows (request_id, group, period, measure, value) with
     non-null values only.
     """
     known_a = _lits(KNOWN_ATTRIBUTES)
@@ -316,7 +318,7 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame) -> Dat
     sel = sel.distinct()
 
     # Shifted input: fact rows passing the other filters, per (nb_key, other group values, unit).
-    wide = wide_star(star)
+    wide = wide_star(star) if wide is None else wide
     wide_long = wide.select("row_id", F.explode("attrs").alias("attribute", "value"))
     rows = _match(wide_long, _conds(reqs, "other_filters"), "row_id").join(
         reqs.select("request_id", "nb_key", "other_by", "period_grain"), "request_id").join(wide, "row_id")
