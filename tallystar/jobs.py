@@ -5,15 +5,19 @@ and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
-from tallystar.plans import cleaning, extract_audit, periods, pipeline, quality, queries, reports, star, views
-from tallystar.session import checkpoint_root
+from pyspark.sql import DataFrame, SparkSession
+
+from tallystar.operators.calendar import date_spine as calendar_days
+from tallystar.plans import (
+    cleaning, extract_audit, measures, periods, pipeline, quality, queries, reports, requests, star, steps, views,
+)
+from tallystar.session import checkpoint_root, fresh_folder
 from tallystar.sources import csv_text
-from tallystar.sources.extract import read_extract, read_table
+from tallystar.sources.extract import read_csv_folder, read_extract, read_table
 from tallystar.sources.star_store import StarStore
+from tallystar.streaming.incremental import IncrementalStar
 
 
 def _star(spark: SparkSession, source_dir: str) -> star.Star:
@@ -362,8 +366,6 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the extract file by file in delivery order; the resulting fact."""
-    from tallystar.session import fresh_folder
-    from tallystar.streaming.incremental import IncrementalStar
 
     inc = IncrementalStar(spark, fresh_folder(spark, "incremental-star"))
     inc.refresh_all(read_table(spark, source_dir, "sale_extract"), max_files=32)
@@ -372,14 +374,12 @@ def incremental_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_slice_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report requests with unknown names, bad grains, absent filter values or repeats."""
-    from tallystar.plans import requests
 
     return requests.validate_slice_requests(read_table(spark, source_dir, "slice_requests"), _star(spark, source_dir))
 
 
 def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base measures of every report request by its groups, filters and period grain."""
-    from tallystar.plans import requests
 
     return requests.slice_measures(read_table(spark, source_dir, "slice_requests"), _star(spark, source_dir))
 
@@ -388,103 +388,86 @@ def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_sale_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale date text and parsed date of each kept row."""
-    from tallystar.plans import steps
     return steps.parse_sale_date(read_extract(spark, source_dir))
 
 
 def coerce_integers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids and quantity of each kept row as integers."""
-    from tallystar.plans import steps
     return steps.coerce_integers(read_extract(spark, source_dir))
 
 
 def coerce_numerics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price, cost and discount of each kept row as decimals."""
-    from tallystar.plans import steps
     return steps.coerce_numerics(read_extract(spark, source_dir))
 
 
 def trim_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twelve trimmed text columns of each kept row."""
-    from tallystar.plans import steps
     return steps.trim_text(read_extract(spark, source_dir))
 
 
 def normalize_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upper-cased state of each kept row."""
-    from tallystar.plans import steps
     return steps.normalize_state(read_extract(spark, source_dir))
 
 
 def normalize_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Title-cased region of each kept row."""
-    from tallystar.plans import steps
     return steps.normalize_region(read_extract(spark, source_dir))
 
 
 def fill_missing_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segment of each kept row with missing values as Unknown."""
-    from tallystar.plans import steps
     return steps.fill_missing_segment(read_extract(spark, source_dir))
 
 
 def drop_cancelled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept rows that survive the cancel filter."""
-    from tallystar.plans import steps
     return steps.drop_cancelled(read_extract(spark, source_dir))
 
 
 def movement_sign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sign of each clean sale: -1 for returns."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "movement_sign")
 
 
 def net_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Signed units of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "net_quantity")
 
 
 def gross_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Signed revenue before discount of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "gross_revenue")
 
 
 def discount_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Signed discount of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "discount_amount")
 
 
 def net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue after discount of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "net_revenue")
 
 
 def total_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Signed cost of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "total_cost")
 
 
 def gross_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net revenue less cost of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "gross_profit")
 
 
 def row_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit over net revenue of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "row_margin")
 
 
 def date_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """yyyyMMdd key of each clean sale."""
-    from tallystar.plans import steps
     return steps.derived_column(read_extract(spark, source_dir), "date_id")
 
 
@@ -495,73 +478,61 @@ def modal_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every day from the first to the last clean sale date."""
-    from tallystar.operators.calendar import date_spine as spine
-    return spine(cleaning.clean_sales(read_extract(spark, source_dir)), "sale_date")
+    return calendar_days(cleaning.clean_sales(read_extract(spark, source_dir)), "sale_date")
 
 
 def revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "revenue")
 
 
 def gross_revenue_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gross revenue total measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "gross_revenue_total")
 
 
 def gross_profit_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gross profit total measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "gross_profit_total")
 
 
 def cost_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cost total measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "cost_total")
 
 
 def units_sold(spark: SparkSession, source_dir: str) -> DataFrame:
     """The units sold measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "units_sold")
 
 
 def transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transactions measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "transactions")
 
 
 def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The active customers measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "active_customers")
 
 
 def avg_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
     """The avg ticket measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "avg_ticket")
 
 
 def margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """The margin measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "margin")
 
 
 def avg_discount(spark: SparkSession, source_dir: str) -> DataFrame:
     """The avg discount measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "avg_discount")
 
 
 def revenue_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue per customer measure per calendar month with sales."""
-    from tallystar.plans import measures
     return measures.measure_by_month(_star(spark, source_dir), "revenue_per_customer")
 
 
@@ -657,7 +628,6 @@ def transactions_yoy_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
     """Records of every CSV extract file in a folder, by header name, null tokens as null."""
-    from tallystar.sources.extract import read_csv_folder
     return read_csv_folder(spark, csv_folder)
 
 
