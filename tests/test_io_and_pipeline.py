@@ -70,3 +70,22 @@ def test_rebuild_fails_before_writing_and_keeps_previous_tables(spark, odd):
     assert store.current_run() == before
     again = {r.stage: r.row_count for r in pipeline.build_star_schema(spark, extract(spark), store).collect()}
     assert again == counts and store.current_run() != before
+
+
+def test_exported_csv_text_format(spark):
+    star = star_from_extract(extract(spark))
+    store = _store(spark, "csv-format")
+    pipeline.export_star_csv(spark, star, store)
+    run = store.current_run()
+
+    def text(table):
+        files = spark.read.text(store.path(run, table), wholetext=True).collect()
+        return "".join(r.value for r in files)
+
+    customers = text("dim_customer")
+    assert customers.splitlines()[0] == "customer_id,customer_name,segment,city,state"
+    assert '2,"Lima, ""Bia""",Corporate,Unknown,SP' in customers
+    dates = text("dim_date")
+    assert "20240229,2024-02-29,2024,Q1,2,February,2024-02,29,4,Thursday,false" in dates
+    fact = text("fact_sales")
+    assert "X6,20240303,2,11,8,2,Online,Pendente,10.05,1,1,0.1000,10.05,1.01,9.05,4.00,4.00,5.05,0.56" in fact
