@@ -54,19 +54,22 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def chunked_running_sum(df: DataFrame, group: str, position: str, value: Column, out: str,
-                        chunk_rows: int = 1 << 16) -> DataFrame:
-    """Inclusive running sum of ``value`` within each group, ordered by the integer ``position``.
+def chunked_running_sum(df: DataFrame, group: str, position: str | Sequence[str], value: Column, out: str,
+                        chunk_rows: int = 1 << 16, chunk: str | None = None) -> DataFrame:
+    """Inclusive running sum of ``value`` within each group, ordered by ``position``.
 
-    Positions are cut into fixed-size chunks, so no window sees more than
-    ``chunk_rows`` positions even when one group holds most of the data. Each
-    chunk sums its own rows; a second, much smaller running sum over the chunk
-    totals (one row per chunk) gives each chunk its offset. Everything is
-    deterministic: no sampling and no dependence on partition ids.
+    Rows are cut into chunks, so no window sees more than one chunk even when
+    one group holds most of the data: by default fixed-size ranges of an
+    integer ``position``, or the given ``chunk`` column when chunks are
+    ordered and every chunk's rows come after the previous chunk's (such as
+    the file blocks of a text scan). Each chunk sums its own rows; a second,
+    much smaller running sum over the chunk totals (one row per chunk) gives
+    each chunk its offset. Nothing depends on sampling or partition ids.
     """
-    chunk = F.floor(F.col(position) / chunk_rows)
-    local = Window.partitionBy(group, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_chunk", chunk).withColumn("_v", value).withColumn("_local", F.sum("_v").over(local))
+    order = [position] if isinstance(position, str) else list(position)
+    chunk_expr = F.col(chunk) if chunk else F.floor(F.col(order[0]) / chunk_rows)
+    local = Window.partitionBy(group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_chunk", chunk_expr).withColumn("_v", value).withColumn("_local", F.sum("_v").over(local))
     totals = df.groupBy(group, "_chunk").agg(F.sum("_v").alias("_t"))
     before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(group, "_chunk", F.sum("_t").over(before).alias("_off"))

@@ -8,6 +8,8 @@ fields with a regular expression, all inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +32,28 @@ def split_fields(record: F.Column) -> F.Column:
     ).otherwise(f))
 
 
-def records(lines: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
+def records(lines: DataFrame, chunk_rows: int = 1 << 16, order: Sequence[str] = ("line_no",),
+            chunk: str | None = None) -> DataFrame:
     """(file_name, record, first_line, record_text) per CSV record; empty lines outside quotes skipped.
 
-    ``record`` numbers the records of a file from 1 (the header). A trailing
+    ``record`` numbers the records of a file from 1 (the header). Lines are
+    taken in ``order`` within each file (default ``line_no``). A trailing
     carriage return is dropped; lines of one record are joined with a line
     feed. The quote balance and the record numbers are running sums over each
-    file, computed chunk by chunk so a very large file is spread over many
-    tasks.
+    file, computed chunk by chunk (fixed line ranges, or the ``chunk``
+    column) so a very large file is spread over many tasks.
     """
+    order = list(order)
     text = F.regexp_replace("line", "\r$", "")
-    df = lines.select("file_name", "line_no", text.alias("line"))
+    df = lines.select("file_name", *order, *([chunk] if chunk else []), text.alias("line"))
     quotes = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))) % 2
-    df = chunked_running_sum(df.withColumn("_q", quotes), "file_name", "line_no", F.col("_q"), "_quotes", chunk_rows)
+    df = chunked_running_sum(df.withColumn("_q", quotes), "file_name", order, F.col("_q"), "_quotes", chunk_rows, chunk)
     df = df.withColumn("_open", (F.col("_quotes") - F.col("_q")) % 2 == 1)
     df = df.where(F.col("_open") | (F.col("line") != ""))
-    df = chunked_running_sum(df, "file_name", "line_no", F.when(~F.col("_open"), 1).otherwise(0), "record", chunk_rows)
+    df = chunked_running_sum(df, "file_name", order, F.when(~F.col("_open"), 1).otherwise(0), "record", chunk_rows, chunk)
     grouped = df.groupBy("file_name", "record").agg(
-        F.min("line_no").alias("first_line"),
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
+        F.min(F.struct(*order)).alias("first_line"),
+        F.sort_array(F.collect_list(F.struct(*order, "line"))).alias("_lines"),
     )
     return grouped.select("file_name", "record", "first_line",
                           F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("record_text"))
@@ -56,7 +61,7 @@ def records(lines: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
 
 def headers(recs: DataFrame) -> DataFrame:
     """(file_name, columns): header names of line 1, byte-order mark and outer space removed."""
-    head = recs.where(F.col("first_line") == 1)
+    head = recs.where(F.col("record") == 1)
     names = F.transform(split_fields(F.col("record_text")),
                         lambda n: strip_unicode(F.regexp_replace(n, "^\\x{FEFF}", "")))
     return head.select("file_name", names.alias("columns"))
@@ -76,7 +81,7 @@ def parse_extract_text(lines: DataFrame, recs: DataFrame | None = None, chunk_ro
     """
     recs = records(lines, chunk_rows) if recs is None else recs
     heads = headers(recs)
-    data = recs.where(F.col("first_line") > 1).join(heads, "file_name")
+    data = recs.where(F.col("record") > 1).join(heads, "file_name")
     data = data.select("file_name", (F.col("record") - 1).cast("bigint").alias("record_no"),
                        split_fields(F.col("record_text")).alias("_f"), "columns")
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])

@@ -45,14 +45,19 @@ def null_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """CSV extract files of a folder parsed by each file's own header.
 
-    Files are read whole (``wholetext``), split into numbered lines and parsed
-    like extract text, so files with different column orders or missing
-    columns are read correctly; one file is one task.
+    Lines come from a splittable text scan: file order is the file block
+    followed by the row order within the task reading it, and each block is
+    one chunk of the running sums that assemble records, so a large file is
+    read and parsed by many tasks. Files with different column orders or
+    missing columns are read correctly.
     """
-    from tallystar.sources.csv_text import parse_extract_text
-
-    files = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-    return parse_extract_text(lines)
+    from tallystar.sources.csv_text import parse_extract_text, records
+
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    recs = records(lines, order=["block", "row"], chunk="block")
+    return parse_extract_text(lines, recs)
