@@ -57,3 +57,13 @@ def blank_aware_difference(a: str | Column, b: str | Column) -> Column:
     """a - b where one null operand counts as 0 and two nulls give null."""
     x, y = _col(a), _col(b)
     return F.when(x.isNotNull() | y.isNotNull(), F.coalesce(x, F.lit(0.0)) - F.coalesce(y, F.lit(0.0)))
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a decimal column as a double, from its exact sum.
+
+    The decimal sum is exact and converted to double once before dividing
+    by the count, so the result does not depend on the order rows are added.
+    """
+    col = _col(c)
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))

@@ -269,7 +269,7 @@ select discount_pct, cast(sum(net_revenue) as decimal(24,2)) as revenue, count(d
 from fact_sales group by discount_pct""")
 
 PRICE_VS_PROFIT_SQL = _with("""
-select p.product_id, p.product_name, p.category, avg(cast(f.unit_price as double)) as avg_unit_price,
+select p.product_id, p.product_name, p.category, sum(f.unit_price)::double / count(f.unit_price) as avg_unit_price,
   cast(sum(f.gross_profit) as decimal(24,2)) as gross_profit, cast(sum(f.net_quantity) as bigint) as units
 from fact_sales f join dim_product p using (product_id) group by all""")
 
@@ -362,7 +362,7 @@ select dimension, entity_id, attribute, coalesce(v, 'Unknown') as value, votes f
 # ---- measures by month -------------------------------------------------------------
 
 _MONTHLY_SELECT = """select d.year_month, sum(net_revenue) as r, sum(gross_revenue) as g, sum(gross_profit) as p,
-  sum(total_cost) as c, sum(net_quantity) as u, count(*) as t, count(distinct customer_id) as k, avg(discount_pct::double) as dsc
+  sum(total_cost) as c, sum(net_quantity) as u, count(*) as t, count(distinct customer_id) as k, sum(discount_pct)::double / count(discount_pct) as dsc
 from fact_sales f join dim_date d using (date_id) group by all"""
 
 
@@ -393,7 +393,7 @@ select year_month, category, cast(r as decimal(24,2)) as revenue, cast(g as deci
   {_ratio('p', 'r')} as margin, dsc as avg_discount, {_ratio('r', 'k')} as revenue_per_customer
 from (select d.year_month, pr.category, sum(net_revenue) as r, sum(gross_revenue) as g, sum(gross_profit) as p,
         sum(total_cost) as c, sum(net_quantity) as u, count(distinct sale_id) as t, count(distinct customer_id) as k,
-        avg(discount_pct::double) as dsc
+        sum(discount_pct)::double / count(discount_pct) as dsc
       from fact_sales f join dim_date d using (date_id) join dim_product pr using (product_id) group by all)""")
 
 # ---- period comparisons --------------------------------------------------------------

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import safe_ratio
+from tallystar.functions.money import exact_mean, safe_ratio
 
 # Base aggregates, by internal name.
 BASE_AGGREGATES = {
@@ -24,7 +24,7 @@ BASE_AGGREGATES = {
     "_units": lambda: F.sum("net_quantity"),
     "_transactions": lambda: F.count("sale_id"),
     "_customers": lambda: F.count_distinct("customer_id"),
-    "_discount": lambda: F.avg(F.col("discount_pct").cast("double")),
+    "_discount": lambda: exact_mean("discount_pct"),
 }
 
 # Measure name -> (base aggregates it needs, final expression over them).

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import safe_ratio
+from tallystar.functions.money import exact_mean, safe_ratio
 from tallystar.functions.text import normalize_status
 from tallystar.operators.ranking import running_total, top_k_per_group
 from tallystar.plans.star import Star
@@ -43,7 +43,7 @@ def core_measures_monthly(star: Star) -> DataFrame:
         F.sum("net_quantity").cast("bigint").alias("units_sold"),
         transactions().alias("transactions"),
         F.count_distinct("customer_id").alias("active_customers"),
-        F.avg(F.col("discount_pct").cast("double")).alias("avg_discount"),
+        exact_mean("discount_pct").alias("avg_discount"),
     )
     return agg.select(
         "year_month", "category", "revenue", "gross_revenue_total", "gross_profit_total", "cost_total",
@@ -123,7 +123,7 @@ def discount_vs_revenue(star: Star) -> DataFrame:
 def price_vs_profit(star: Star) -> DataFrame:
     """Mean unit price (each row weighs the same), profit and units per product."""
     per_product = star.fact_sales.groupBy("product_id").agg(
-        F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price"),
+        exact_mean("unit_price").alias("avg_unit_price"),
         F.sum("gross_profit").cast("decimal(24,2)").alias("gross_profit"),
         F.sum("net_quantity").cast("bigint").alias("units"),
     )

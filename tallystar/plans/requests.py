@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import safe_ratio
+from tallystar.functions.money import exact_mean, safe_ratio
 from tallystar.plans.star import Star
 from tallystar.schema import STAR_SCHEMAS
 
@@ -117,7 +117,7 @@ def _measure_aggs() -> list[Column]:
         F.sum("net_quantity").alias("units_sold"),
         F.count("sale_id").alias("transactions"),
         F.count_distinct("customer_id").alias("active_customers"),
-        F.avg(F.col("discount_pct").cast("double")).alias("avg_discount"),
+        exact_mean("discount_pct").alias("avg_discount"),
     ]
 
 
