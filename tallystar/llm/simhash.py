@@ -135,11 +135,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, text: st
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int, max_bits: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The document with the smallest key of every group of near duplicates, and one of each repeated row."""
-    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
-    named = docs.withColumn("_row", row)
-    first = near_duplicates(named, shingle_words, max_bits, text, "_row").where("_row = component_id").select("_row").distinct()
-    kept = named.join(first, "_row", "left_semi")
-    return kept.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row"))).where("_copy = 1").drop("_row", "_copy")
+    columns = [F.col(key).alias("key"), F.xxhash64(text).alias("hash")]
+    named = docs.select(F.struct(*columns).alias("id"), F.col(text).alias("text"), F.struct("*").alias("row"))
+    first = near_duplicates(named, shingle_words, max_bits, "text", "id").where("id = component_id").select("id").distinct()
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id")).alias("copy")
+    return named.select("id", "row").join(first, "id", "left_semi").select("row", copy).where("copy = 1").select("row.*")
 
 
 def link_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
