@@ -72,7 +72,10 @@ def test_groups_equal_brute_force(spark):
     assert sorted((str(r[0]), int(k)) for r, k in zip(rows, keys)) == sorted((str(r.doc_id), r.component_id) for r in got)
     kept = simhash.keep_one_of_each(docs, 3, 2)
     assert kept.columns == docs.columns
-    assert kept.count() == len(set(keys))
+    member = np.arange(len(rows))
+    while ((new := np.array([member[n].min() for n in near])) != member).any():
+        member = new
+    assert kept.count() == len(set(member))
 
 
 def test_simhash_counts_every_shingle():
