@@ -75,3 +75,18 @@ def chunked_running_sum(df: DataFrame, group: str, position: str | Sequence[str]
     offsets = totals.select(group, "_chunk", F.sum("_t").over(before).alias("_off"))
     joined = df.join(offsets, [group, "_chunk"], "left")
     return joined.withColumn(out, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).drop("_chunk", "_v", "_local", "_off")
+
+
+def chunked_last_value(df: DataFrame, group: str, position: Sequence[str], value: Column, out: str,
+                       chunk_rows: int = 1 << 16, chunk: str | None = None) -> DataFrame:
+    """The latest non-null ``value`` up to and with each row of its group, worked out in chunks as ``chunked_running_sum`` does."""
+    order = list(position)
+    chunk_expr = F.col(chunk) if chunk else F.floor(F.col(order[0]) / chunk_rows)
+    local = Window.partitionBy(group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_chunk", chunk_expr).withColumn("_v", value).withColumn("_local", F.last("_v", ignorenulls=True).over(local))
+    ends = df.where(F.col("_v").isNotNull()).groupBy(group, "_chunk").agg(F.max_by("_v", F.struct(*order)).alias("_t"))
+    chunks = df.select(group, "_chunk").distinct().join(ends, [group, "_chunk"], "left")
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(group, "_chunk", F.last("_t", ignorenulls=True).over(before).alias("_off"))
+    joined = df.join(offsets, [group, "_chunk"], "left")
+    return joined.withColumn(out, F.coalesce("_local", "_off")).drop("_chunk", "_v", "_local", "_off")

@@ -1,9 +1,12 @@
 """Parsing CSV extract files held as text lines (file_name, line_no, line).
 
-A record ends where the quotes opened so far are balanced, so a quoted field
-may span lines. The quote balance before each line is a running sum of quote
-counts within its file; records are then gathered line by line and split into
-fields with a regular expression, all inside the JVM.
+A quote opens a quoted field only at the start of a field, and a quoted field
+may span lines. Whether a line ends inside one depends on where it starts, so
+both cases are worked out for each line on its own: it ends inside or outside
+in either case, or keeps or turns the state. Running over a file, the latest
+line of the first kind and the number of turns since then give the state.
+Records are then gathered line by line and split into fields with a regular
+expression, all inside the JVM.
 """
 
 from __future__ import annotations
@@ -14,22 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.text import strip_unicode
-from tallystar.operators.ranking import chunked_running_sum
+from tallystar.operators.ranking import chunked_last_value, chunked_running_sum
 from tallystar.schema import REQUIRED_COLUMNS
 from tallystar.sources.extract import NULL_TOKENS
 
-# One CSV field after the start of the record or a comma: a double-quoted
-# field with doubled inner quotes, or any run of non-comma characters.
-_FIELD = '(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+_QUOTED = '"(?:[^"]++|"")*+'
+# A comma and the field after it: text in quotes, where two stand for one, with
+# anything that follows the closing quote; or any run without commas.
+_FIELD = f',({_QUOTED}(?:"[^,]*+)?|[^,]*+)'
+# Complete fields, then a quoted one without its closing quote.
+_ENDS_INSIDE = f'^(?:(?:{_QUOTED}"[^,]*+|(?!")[^,]*+),)*+{_QUOTED}\\z'
 
 
 def split_fields(record: F.Column) -> F.Column:
     """Fields of one CSV record, outer quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(f))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+
+    def unquoted(f: F.Column) -> F.Column:
+        inner = F.regexp_extract(f, f"(?s)^({_QUOTED})", 1)
+        rest = F.substr(f, F.length(inner) + 2)
+        return F.concat(F.replace(F.substr(inner, F.lit(2)), F.lit('""'), F.lit('"')), rest)
+
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), unquoted(f)).otherwise(f))
 
 
 def records(lines: DataFrame, chunk_rows: int = 1 << 16, order: Sequence[str] = ("line_no",),
@@ -46,11 +55,18 @@ def records(lines: DataFrame, chunk_rows: int = 1 << 16, order: Sequence[str] =
     order = list(order)
     text = F.regexp_replace("line", "\r$", "")
     df = lines.select("file_name", *order, *([chunk] if chunk else []), text.alias("line"))
-    quotes = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))) % 2
-    df = chunked_running_sum(df.withColumn("_q", quotes), "file_name", order, F.col("_q"), "_quotes", chunk_rows, chunk)
-    df = df.withColumn("_open", (F.col("_quotes") - F.col("_q")) % 2 == 1)
-    df = df.where(F.col("_open") | (F.col("line") != ""))
-    df = chunked_running_sum(df, "file_name", order, F.when(~F.col("_open"), 1).otherwise(0), "record", chunk_rows, chunk)
+    after_outside = F.col("line").rlike(_ENDS_INSIDE).cast("int")
+    after_inside = F.concat(F.lit('"'), F.col("line")).rlike(_ENDS_INSIDE).cast("int")
+    df = df.withColumns({"_after_out": after_outside, "_after_in": after_inside})
+    turns = F.when((F.col("_after_out") == 1) & (F.col("_after_in") == 0), 1).otherwise(0)
+    df = chunked_running_sum(df, "file_name", order, turns, "_turns", chunk_rows, chunk)
+    settled = F.when(F.col("_after_out") == F.col("_after_in"), (F.col("_after_out") + F.col("_turns")) % 2)
+    df = chunked_last_value(df, "file_name", order, settled, "_settled", chunk_rows, chunk)
+    ends_inside = (F.coalesce("_settled", F.lit(0)) + F.col("_turns")) % 2 == 1
+    df = df.withColumn("_ends", F.when(ends_inside, 0).otherwise(1)).drop("_after_out", "_after_in", "_turns", "_settled")
+    df = df.where((F.col("line") != "") | (F.col("_ends") == 0))  # an empty line that ends outside quotes began there
+    df = chunked_running_sum(df, "file_name", order, F.col("_ends"), "_ended", chunk_rows, chunk)
+    df = df.withColumn("record", F.col("_ended") - F.col("_ends") + 1)
     grouped = df.groupBy("file_name", "record").agg(
         F.min(F.struct(*order)).alias("first_line"),
         F.sort_array(F.collect_list(F.struct(*order, "line"))).alias("_lines"),

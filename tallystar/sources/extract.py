@@ -49,12 +49,14 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     followed by the row order within the task reading it, and each block is
     one chunk of the running sums that assemble records, so a large file is
     read and parsed by many tasks. Files with different column orders or
-    missing columns are read correctly.
+    missing columns are read correctly. A file may also be a folder
+    ``file_name=<name>`` below ``folder``, as Spark's partitioned writes leave it.
     """
     from tallystar.sources.csv_text import parse_extract_text, records
 
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    text = spark.read.text(folder)
+    lines = text.select(
+        F.col("file_name").cast("string") if "file_name" in text.columns else F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
