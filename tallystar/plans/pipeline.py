@@ -27,8 +27,10 @@ TABLE_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 # CSV layout of exported star tables: headed, double-quoted with doubled quotes,
 # nulls as empty fields and empty text as a quoted empty field.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-               "dateFormat": "yyyy-MM-dd"}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "dateFormat": "yyyy-MM-dd",
+               "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What a quoted empty field reads as, to tell it from a null.
+EMPTY_TEXT = "\ue000"
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": EMPTY_TEXT, "dateFormat": "yyyy-MM-dd",
                     "multiLine": "true", "enforceSchema": "true"}
 
 
@@ -47,9 +49,9 @@ def validate_extract(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> None:
 
 def validate_model(star: Star) -> None:
     """Raise on a repeated dimension key or a fact key without a dimension row."""
-    dup = quality.check_unique_keys(star).limit(10).collect()
-    if dup:
-        raise quality.ValidationError(f"repeated dimension keys: {[r.asDict() for r in dup]}")
+    repeated = quality.check_unique_keys(star)
+    if dup := repeated.limit(10).collect():
+        raise quality.ValidationError(f"{repeated.count()} repeated dimension keys, such as {[r.asDict() for r in dup]}")
     orphans = quality.check_foreign_keys(star).where(F.col("orphan_rows") > 0).collect()
     if orphans:
         raise quality.ValidationError(f"fact keys without dimension rows: {[r.asDict() for r in orphans]}")
@@ -115,7 +117,7 @@ def read_star_csv(spark: SparkSession, csv_root: str) -> dict[str, DataFrame]:
         text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
         text = csv_store.read(name, text_schema)
         out[name] = text.select(*[
-            (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast(
+            (F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast(
                 "decimal(38,10)" if isinstance(f.dataType, T.DecimalType) else f.dataType
             ).cast(f.dataType)).alias(f.name)
             for f in schema.fields

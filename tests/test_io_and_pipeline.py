@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.plans import pipeline
 from tallystar.plans.quality import ValidationError
@@ -50,6 +52,9 @@ def test_csv_records_quotes_nulls_and_headers(spark):
 
 def test_export_then_load_is_lossless(spark):
     star = star_from_extract(extract(spark))
+    # Made-up texts that a CSV reader could take for nulls or trim.
+    odd_text = F.when(F.col("sale_id") == "X3", " X 3 ").when(F.col("sale_id") == "X4", "").when(F.col("sale_id") == "X5", "  ").otherwise(F.col("channel"))
+    star = dataclasses.replace(star, fact_sales=star.fact_sales.withColumn("channel", odd_text))
     store = _store(spark, "csv")
     written = {r.table_name: r.rows_written for r in pipeline.export_star_csv(spark, star, store).collect()}
     loaded = pipeline.read_star_csv(spark, store.root)
