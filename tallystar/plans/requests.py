@@ -2,9 +2,10 @@
 
 A request names measures, group-by attributes (``table.column``), filters
 (attribute in values) and a period grain. All requests are answered by one
-plan: each fact row is matched to the requests whose filters it passes by an
-equi-join on (attribute, value), rows are keyed by the request's group-by
-values and period, and one aggregate computes every base measure.
+plan: sales are summed up to the attributes and periods that requests name, each
+such row is matched to the requests whose filters it passes by an equi-join on
+(attribute, value), rows are keyed by the request's group-by values and period,
+and one aggregate computes every base measure. Repeated requests are evaluated once.
 Unfiltered requests share one aggregate per distinct (group-by, grain) shape.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import exact_mean, safe_ratio
+from tallystar.functions.money import safe_ratio
 from tallystar.plans.star import Star
 from tallystar.schema import STAR_SCHEMAS
 
@@ -84,12 +85,13 @@ def wide_star(star: Star) -> DataFrame:
     """The fact with every known attribute as text in one map column, plus period keys.
 
     ``row_id`` is the sale id, unique in the fact and stable across recomputation.
+    A sale without a row in some dimension has null attributes there.
     """
     fact = star.fact_sales
     for t in DIMENSIONS:
         table = getattr(star, t)
         key = table.columns[0]
-        fact = fact.join(table.select(key, *[F.col(c).alias(f"{t}.{c}") for c in table.columns]), key)
+        fact = fact.join(table.select(key, *[F.col(c).alias(f"{t}.{c}") for c in table.columns]), key, "left")
     pairs = []
     for attr in KNOWN_ATTRIBUTES:
         col = F.col(f"`{attr}`") if not attr.startswith("fact_sales.") else F.col(attr.split(".")[1])
@@ -108,6 +110,33 @@ def wide_star(star: Star) -> DataFrame:
     )
 
 
+SUMS = ["net_revenue", "gross_revenue", "gross_profit", "total_cost", "net_quantity"]
+
+
+def request_cells(wide: DataFrame, valid: DataFrame) -> DataFrame:
+    """The wide star summed up to what the requests can tell apart.
+
+    One row per combination of the attributes that they name, the customer, and
+    the month (or the day, if any request is by day), with the sales' sums and
+    counts. Requests then work on these rows instead of on sales.
+    """
+    named = F.explode(F.concat("group_by", F.transform("filters", lambda f: f["attribute"])))
+    used = sorted(r[0] for r in valid.select(named).distinct().collect())  # among KNOWN_ATTRIBUTES
+    daily = valid.where(F.col("period_grain") == "day").limit(1).count() > 0
+    grains = GRAINS if daily else GRAINS[1:]
+    keys = {f"_a{i}": F.col("attrs")[a] for i, a in enumerate(used)} | {f"_p{i}": F.col("periods")[g] for i, g in enumerate(grains)}
+    cells = wide.groupBy("customer_id", "month_unit", (F.col("day_unit") if daily else F.lit(None).cast("int")).alias("day_unit"),
+                         *[v.alias(k) for k, v in keys.items()]).agg(
+        *[F.sum(c).alias(c) for c in SUMS], F.count("sale_id").alias("sales"),
+        F.sum("discount_pct").alias("discount_sum"), F.count("discount_pct").alias("discounts"))
+
+    def back(names: list[str], prefix: str) -> Column:
+        pairs = [x for i, n in enumerate(names) for x in (F.lit(n), F.col(f"{prefix}{i}"))]
+        return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+
+    return cells.withColumns({"row_id": F.monotonically_increasing_id(), "attrs": back(used, "_a"), "periods": back(grains, "_p")}).drop(*keys)
+
+
 def _measure_aggs() -> list[Column]:
     return [
         F.sum("net_revenue").alias("revenue"),
@@ -115,9 +144,9 @@ def _measure_aggs() -> list[Column]:
         F.sum("gross_profit").alias("gross_profit_total"),
         F.sum("total_cost").alias("cost_total"),
         F.sum("net_quantity").alias("units_sold"),
-        F.count("sale_id").alias("transactions"),
+        F.sum("sales").alias("transactions"),
         F.count_distinct("customer_id").alias("active_customers"),
-        exact_mean("discount_pct").alias("avg_discount"),
+        F.try_divide(F.sum("discount_sum").cast("double"), F.sum("discounts").cast("double")).alias("avg_discount"),
     ]
 
 
@@ -184,9 +213,17 @@ def slice_measures(requests_df: DataFrame, star: Star) -> DataFrame:
                  lambda a: F.array_contains(known_a, a))
         & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS))
     )
-    # The wide fact is read by four branches (matching and shapes, for base and
-    # time measures); a reliable checkpoint builds it once.
-    wide = wide_star(star).checkpoint()
+    # Requests that ask the same are evaluated once, for the first of them.
+    content = ["measures", "group_by", "filters", "period_grain"]
+    alike = valid.select("request_id", F.to_json(F.struct(*content), {"ignoreNullFields": "false"}).alias("_asks"), *content)
+    firsts = alike.groupBy("_asks").agg(F.min("request_id").alias("_first"))
+    asked_by = alike.join(firsts, "_asks").select("_first", "request_id").distinct()
+    valid = alike.join(firsts, (alike["_asks"] == firsts["_asks"]) & (F.col("request_id") == F.col("_first"))).select("request_id", *content)
+    valid = valid.dropDuplicates(["request_id"]).checkpoint()
+    # The cells of the star are read by four branches (matching and shapes, for
+    # base and time measures); a reliable checkpoint builds them once and fixes
+    # their row ids.
+    wide = request_cells(wide_star(star), valid).checkpoint()
     # Base cells feed both the base measures and the current side of the time
     # measures; a reliable checkpoint in the shared folder computes them once.
     cells = _base_cells(valid.select("request_id", "group_by", "filters", "period_grain"), wide).checkpoint()
@@ -194,7 +231,8 @@ def slice_measures(requests_df: DataFrame, star: Star) -> DataFrame:
         _lits(BASE_MEASURES), m)).alias("measures")), "request_id")
     current = cells.select("request_id", "group", "period", F.col("revenue"),
                            F.col("gross_profit_total").alias("profit"), "transactions")
-    return _measure_values(base).unionByName(time_measures(requests_df, star, current, wide))
+    answers = _measure_values(base).unionByName(time_measures(valid, star, current, wide)).withColumnRenamed("request_id", "_first")
+    return answers.join(asked_by, "_first").select("request_id", "group", "period", "measure", "value")
 
 
 # ---- time measures per request ---------------------------------------------------------
@@ -263,7 +301,7 @@ def _shape_rows(df: DataFrame, shapes: list, key_col: str, by_col: str, values_f
     ])).alias("_s")).select("*", "_s._key", "_s.period_grain", "_s._vals").drop("_s")
 
 
-def time_measures(requests_df: DataFrame, star: Star, current: DataFrame, wide: DataFrame | None = None) -> DataFrame:
+def time_measures(requests_df: DataFrame, star: Star, current: DataFrame, wide: DataFrame) -> DataFrame:
     """Year-over-year, month-over-month and year-to-date measures per request, group and period.
 
     A cell's current dates are the calendar days in its period that pass the
@@ -275,7 +313,7 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame, wide:
     from 1 January to the cell's last selected month (or day at day grain).
     ``current`` holds the cells' current revenue, profit and
     transactions (request_id, group, period, revenue, profit, transactions);
-    ``wide`` may pass the ``wide_star`` table already built. Returns long rows (request_id, group, period, measure, value) with
+    ``wide`` holds the sales summed up by ``request_cells``. Returns long rows (request_id, group, period, measure, value) with
     non-null values only.
     """
     known_a = _lits(KNOWN_ATTRIBUTES)
@@ -318,12 +356,11 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame, wide:
     sel = sel.distinct()
 
     # Shifted input: fact rows passing the other filters, per (nb_key, other group values, unit).
-    wide = wide_star(star) if wide is None else wide
     wide_long = wide.select("row_id", F.explode("attrs").alias("attribute", "value"))
     rows = _match(wide_long, _conds(reqs, "other_filters"), "row_id").join(
         reqs.select("request_id", "nb_key", "other_by", "period_grain"), "request_id").join(wide, "row_id")
     rows = rows.withColumn("go", F.transform("other_by", lambda a: F.coalesce(F.col("attrs")[a], F.lit(""))))
-    nb_cols = ["nb_key", "go", _unit().alias("unit"), "net_revenue", "gross_profit", "sale_id"]
+    nb_cols = ["nb_key", "go", _unit().alias("unit"), "net_revenue", "gross_profit", "sales"]
     nb_parts = [rows.select(*nb_cols)]
     shapes2 = reqs.where(F.size("other_filters") == 0).select("nb_key", "period_grain", "other_by").distinct().collect()
     if shapes2:
@@ -331,7 +368,7 @@ def time_measures(requests_df: DataFrame, star: Star, current: DataFrame, wide:
         nb_parts.append(nb_u.select(*nb_cols))
     nb_rows = nb_parts[0] if len(nb_parts) == 1 else nb_parts[0].unionByName(nb_parts[1])
     nb = nb_rows.groupBy("nb_key", "go", "unit").agg(
-        F.sum("net_revenue").alias("rev"), F.sum("gross_profit").alias("profit"), F.count("sale_id").alias("trans"))
+        F.sum("net_revenue").alias("rev"), F.sum("gross_profit").alias("profit"), F.sum("sales").alias("trans"))
 
     keys = reqs.select("request_id", "sel_key", "nb_key", "group_by", "date_by", "other_by", "measures", "period_grain")
     cells_sel = keys.drop("period_grain").join(sel, "sel_key")

@@ -142,3 +142,12 @@ def test_slice_star_answers_one_question(setup):
     for region, (rev, n) in want.items():
         key = (f"dim_region.region={region}",)
         assert got[(key, "2024", "revenue")] == pytest.approx(rev) and got[(key, "2024", "transactions")] == n
+
+
+def test_totals_count_every_sale(spark, odd):
+    """Some sales of this table have no customer, product or region."""
+    star = star_from_extract(read_extract(spark, odd))
+    got = {r.measure: r.value for r in requests.slice_star(star, ["revenue", "transactions", "active_customers", "avg_discount"]).collect()}
+    want = star.fact_sales.agg(F.sum("net_revenue").alias("revenue"), F.count("sale_id").alias("transactions"),
+                               F.count_distinct("customer_id").alias("active_customers"), F.avg("discount_pct").alias("avg_discount")).first()
+    assert {k: pytest.approx(float(v), rel=1e-6) for k, v in want.asDict().items()} == got
