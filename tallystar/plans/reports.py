@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import exact_mean, safe_ratio
 from tallystar.functions.text import normalize_status
+from tallystar.operators.calendar import with_calendar
 from tallystar.operators.ranking import running_total, top_k_per_group
 from tallystar.plans.star import Star
 from tallystar.plans.views import transactions
@@ -33,7 +34,7 @@ def wide_fact(star: Star, dims: list[str]) -> DataFrame:
 
 def core_measures_monthly(star: Star) -> DataFrame:
     """The eleven base measures per year_month and product category, unrounded."""
-    df = star.fact_sales.join(star.dim_date.select("date_id", "year_month"), "date_id").join(
+    df = with_calendar(star.fact_sales, "year_month").join(
         star.dim_product.select("product_id", "category"), "product_id")
     agg = df.groupBy("year_month", "category").agg(
         F.sum("net_revenue").cast("decimal(24,2)").alias("revenue"),
@@ -186,40 +187,42 @@ def return_rate_by_product(star: Star) -> DataFrame:
     )
 
 
-def _with_month(star: Star) -> DataFrame:
-    months = star.dim_date.select("date_id", "date", "year_month")
-    return star.fact_sales.join(months, "date_id").withColumn(
-        "month_idx", (F.year("date") * 12 + F.month("date") - 1).cast("int"))
+def _customer_months(star: Star) -> DataFrame:
+    """Each customer's revenue and transactions per month, and the number of the customer's first month.
+
+    Months come from the date key. Sales are summed up before customers are
+    gathered, so a customer with a large share of all sales is a few rows.
+    """
+    year, month = F.floor(F.col("date_id") / 10000), F.floor(F.col("date_id") / 100) % 100
+    sums = star.fact_sales.where(F.col("customer_id").isNotNull() & F.col("date_id").isNotNull()).groupBy(
+        "customer_id", (year * 12 + month - 1).cast("int").alias("month_idx")).agg(
+        F.sum("net_revenue").alias("revenue"), transactions().alias("transactions"))
+    return sums.withColumn("first_idx", F.min("month_idx").over(Window.partitionBy("customer_id")))
 
 
-def _first_months(rows: DataFrame) -> DataFrame:
-    """Each customer's first month index (one row per customer, aggregated map-side)."""
-    return rows.groupBy("customer_id").agg(F.min("month_idx").alias("first_idx"))
+def _month_label(idx: str) -> F.Column:
+    """A month number as yyyy-MM."""
+    return F.format_string("%04d-%02d", (F.col(idx) / 12).cast("int"), F.col(idx) % 12 + 1)
 
 
 def customer_cohort_revenue(star: Star) -> DataFrame:
     """Revenue, customers and transactions by first-purchase month and months since it."""
-    rows = _with_month(star)
-    first = _first_months(rows)
-    joined = rows.join(first, "customer_id")
-    cohort_label = F.format_string("%04d-%02d", (F.col("first_idx") / 12).cast("int"), (F.col("first_idx") % 12 + 1))
-    return joined.groupBy(cohort_label.alias("cohort"), (F.col("month_idx") - F.col("first_idx")).cast("int").alias("months_since")).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("net_revenue").cast("decimal(24,2)").alias("revenue"),
-        transactions().alias("transactions"),
+    return _customer_months(star).groupBy(
+        _month_label("first_idx").alias("cohort"), (F.col("month_idx") - F.col("first_idx")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("revenue").cast("decimal(24,2)").alias("revenue"),
+        F.sum("transactions").alias("transactions"),
     )
 
 
 def new_vs_returning_monthly(star: Star) -> DataFrame:
     """Per month: new and returning customers and the revenue of each group."""
-    rows = _with_month(star)
-    joined = rows.join(_first_months(rows), "customer_id")
     is_new = F.col("month_idx") == F.col("first_idx")
-    return joined.groupBy("year_month").agg(
-        F.count_distinct(F.when(is_new, F.col("customer_id"))).alias("new_customers"),
-        F.count_distinct(F.when(~is_new, F.col("customer_id"))).alias("returning_customers"),
-        F.sum(F.when(is_new, F.col("net_revenue"))).cast("decimal(24,2)").alias("new_revenue"),
-        F.sum(F.when(~is_new, F.col("net_revenue"))).cast("decimal(24,2)").alias("returning_revenue"),
+    return _customer_months(star).groupBy(_month_label("month_idx").alias("year_month")).agg(
+        F.count_if(is_new).alias("new_customers"),
+        F.count_if(~is_new).alias("returning_customers"),
+        F.sum(F.when(is_new, F.col("revenue"))).cast("decimal(24,2)").alias("new_revenue"),
+        F.sum(F.when(~is_new, F.col("revenue"))).cast("decimal(24,2)").alias("returning_revenue"),
     )
 
 
@@ -238,7 +241,7 @@ def product_revenue_pareto(star: Star) -> DataFrame:
 def weekday_sales_profile(star: Star) -> DataFrame:
     """Revenue and transactions per weekday, normalised by the number of such calendar days."""
     days = star.dim_date.groupBy("weekday_number", "weekday_name", "is_weekend").agg(F.count(F.lit(1)).alias("days"))
-    sales = star.fact_sales.join(star.dim_date.select("date_id", "weekday_number"), "date_id").groupBy("weekday_number").agg(
+    sales = with_calendar(star.fact_sales, "weekday_number").groupBy("weekday_number").agg(
         F.sum("net_revenue").alias("revenue"), transactions().alias("transactions"))
     df = days.join(sales, "weekday_number", "left")
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(24,2)")
@@ -261,7 +264,7 @@ def approx_active_customers_monthly(star: Star, lg_config_k: int = 16) -> DataFr
 
 def monthly_customer_sketches(star: Star, lg_config_k: int = 16) -> DataFrame:
     """One HyperLogLog sketch of customer ids per month; merge them with ``hll_union_agg``."""
-    df = star.fact_sales.join(star.dim_date.select("date_id", "year", "quarter", "year_month"), "date_id")
+    df = with_calendar(star.fact_sales, "year", "quarter", "year_month")
     return df.groupBy("year", "quarter", "year_month").agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
 
 
