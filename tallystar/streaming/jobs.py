@@ -126,24 +126,41 @@ def monthly_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
 
 
 def stream_file_monitor(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Per arriving file: rows, reloaded rows, new sales, repeats of earlier sales and null ids."""
-    stats_dir = os.path.join(state_dir, "file_stats")
+    """Per arriving file: rows, reloaded rows, new sales, repeats of earlier sales and null ids.
+
+    The lines of each file are remembered, so a file that is loaded again counts
+    as reloaded however many batches lie between.
+    """
+    stats_dir, lines_dir = os.path.join(state_dir, "file_stats"), os.path.join(state_dir, "file_lines")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_line = batch.groupBy("extract_file", "line_no").agg(
-            F.first("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies"),
+        lines = batch.groupBy("extract_file", "line_no").agg(
+            F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies"),
             F.max(F.col("sale_id").isNull().cast("int")).alias("null_id"),
             F.max(F.col("is_first").cast("int")).alias("first"),
-        )
-        stats = per_line.groupBy("extract_file").agg(
-            F.min("ingested_at").alias("ingested_at"),
-            F.sum("copies").alias("rows"),
-            F.sum(F.col("copies") - 1).alias("reload_rows"),
-            F.sum("first").alias("new_sales"),
-            F.sum(F.when(F.col("null_id") == 0, 1).otherwise(0) - F.col("first")).alias("repeat_rows"),
-            F.sum(F.col("copies") * F.col("null_id")).alias("null_ids"),
-        )
-        stats.write.mode("overwrite").parquet(os.path.join(stats_dir, f"batch={batch_id}"))
+        ).withColumn("new", F.lit(1)).persist()
+        try:
+            counted = lines
+            earlier = read_if_present(batch.sparkSession, lines_dir)
+            if earlier is not None:
+                files = [r.extract_file for r in lines.select("extract_file").distinct().collect()]
+                known = F.col("extract_file").isNull() | F.col("extract_file").isin([f for f in files if f is not None])
+                seen = earlier.where(known & (F.col("batch") < batch_id)).select(
+                    F.col("extract_file").alias("_file"), F.col("line_no").alias("_line"), F.lit(0).alias("_new"))
+                same = F.col("extract_file").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
+                counted = lines.join(seen, same, "left").withColumn("new", F.coalesce("_new", "new"))
+            counted.where("new = 1").select("extract_file", "line_no").write.mode("overwrite").parquet(
+                os.path.join(lines_dir, f"batch={batch_id}"))
+            counted.groupBy("extract_file").agg(
+                F.min("ingested_at").alias("ingested_at"),
+                F.sum("copies").alias("rows"),
+                F.sum(F.col("copies") - F.col("new")).alias("reload_rows"),
+                F.sum("first").alias("new_sales"),
+                F.sum(F.col("new") * (1 - F.col("null_id")) - F.col("first")).alias("repeat_rows"),
+                F.sum(F.col("copies") * F.col("null_id")).alias("null_ids"),
+            ).write.mode("overwrite").parquet(os.path.join(stats_dir, f"batch={batch_id}"))
+        finally:
+            lines.unpersist()
 
     flagged = flag_first_copies(extract_stream(spark, folder, files_per_batch))
     query = (flagged.writeStream.foreachBatch(apply)
