@@ -24,6 +24,18 @@ def _star(spark: SparkSession, source_dir: str) -> star.Star:
     return star.star_from_extract(read_extract(spark, source_dir))
 
 
+def _clean_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales written to a new shared folder, for jobs that read them several times."""
+    folder = fresh_folder(spark, "clean-sales")
+    cleaning.clean_sales(read_extract(spark, source_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _star_once(spark: SparkSession, source_dir: str) -> star.Star:
+    """The star over clean sales that are written once, for jobs that read several of its tables."""
+    return star.star_from_clean(_clean_once(spark, source_dir))
+
+
 def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned, typed transactions with exact signed money columns."""
     return cleaning.clean_sales(read_extract(spark, source_dir))
@@ -141,7 +153,7 @@ def revenue_yoy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yoy_by_region_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly revenue per region against a year earlier."""
-    return periods.yoy_by_region_quarter(_star(spark, source_dir))
+    return periods.yoy_by_region_quarter(_star_once(spark, source_dir))
 
 
 def yoy_kpi_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,17 +173,17 @@ def core_measures_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overview_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline KPIs by month, product, category, region and seller."""
-    return reports.overview_breakdowns(_star(spark, source_dir))
+    return reports.overview_breakdowns(_star_once(spark, source_dir))
 
 
 def sales_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and profit by region, state, category, channel and month."""
-    return reports.sales_breakdowns(_star(spark, source_dir))
+    return reports.sales_breakdowns(_star_once(spark, source_dir))
 
 
 def customer_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline KPIs by customer, segment, product and month."""
-    return reports.customer_product_performance(_star(spark, source_dir))
+    return reports.customer_product_performance(_star_once(spark, source_dir))
 
 
 def discount_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +198,7 @@ def price_vs_profit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_cube_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region > category > year totals with subtotals."""
-    return reports.sales_cube_rollup(_star(spark, source_dir))
+    return reports.sales_cube_rollup(_star_once(spark, source_dir))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,22 +299,22 @@ def extract_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dimension_vote_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entities whose attribute votes disagree, with winner and margin."""
-    return extract_audit.dimension_vote_conflicts(cleaning.clean_sales(read_extract(spark, source_dir)))
+    return extract_audit.dimension_vote_conflicts(_clean_once(spark, source_dir))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension keys that occur more than once."""
-    return quality.check_unique_keys(_star(spark, source_dir))
+    return quality.check_unique_keys(_star_once(spark, source_dir))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows without a dimension row, per key."""
-    return quality.check_foreign_keys(_star(spark, source_dir))
+    return quality.check_foreign_keys(_star_once(spark, source_dir))
 
 
 def check_table_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint violations of the six star tables."""
-    return quality.check_table_contract(_star(spark, source_dir).tables())
+    return quality.check_table_contract(_star_once(spark, source_dir).tables())
 
 
 def _store(spark: SparkSession, purpose: str) -> StarStore:
@@ -339,13 +351,13 @@ def publish_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the six star tables as headed CSV folders; data lines per table."""
-    return pipeline.export_star_csv(spark, _star(spark, source_dir), _store(spark, "star_csv"))
+    return pipeline.export_star_csv(spark, _star_once(spark, source_dir), _store(spark, "star_csv"))
 
 
 def load_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the star to CSV, load it back by position into typed tables, count violations."""
     csv_store = _store(spark, "star_csv")
-    pipeline.export_star_csv(spark, _star(spark, source_dir), csv_store)
+    pipeline.export_star_csv(spark, _star_once(spark, source_dir), csv_store)
     return pipeline.load_star_csv(spark, csv_store.root, _store(spark, "loaded_star"))
 
 
@@ -375,13 +387,13 @@ def incremental_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_slice_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report requests with unknown names, bad grains, absent filter values or repeats."""
 
-    return requests.validate_slice_requests(read_table(spark, source_dir, "slice_requests"), _star(spark, source_dir))
+    return requests.validate_slice_requests(read_table(spark, source_dir, "slice_requests"), _star_once(spark, source_dir))
 
 
 def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base measures of every report request by its groups, filters and period grain."""
 
-    return requests.slice_measures(read_table(spark, source_dir, "slice_requests"), _star(spark, source_dir))
+    return requests.slice_measures(read_table(spark, source_dir, "slice_requests"), _star_once(spark, source_dir))
 
 
 # ---- single steps of the cleaning ---------------------------------------------
@@ -473,7 +485,7 @@ def date_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def modal_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Winning value and its votes per dimension, entity and attribute."""
-    return extract_audit.modal_values(cleaning.clean_sales(read_extract(spark, source_dir)))
+    return extract_audit.modal_values(_clean_once(spark, source_dir))
 
 
 def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -634,7 +646,7 @@ def read_raw_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
 def load_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the star to CSV and load it back into typed tables; row count per loaded table."""
     csv_store = _store(spark, "star_csv")
-    pipeline.export_star_csv(spark, _star(spark, source_dir), csv_store)
+    pipeline.export_star_csv(spark, _star_once(spark, source_dir), csv_store)
     loaded = pipeline.read_star_csv(spark, csv_store.root)
     store = _store(spark, "loaded_star")
     run = store.new_run()

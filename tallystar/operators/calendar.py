@@ -28,22 +28,41 @@ def month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
-def calendar_attributes(spine: DataFrame, date_col: str = "date") -> DataFrame:
-    """Key, year, quarter, month and weekday attributes of each day.
+def key_date(key: Column) -> Column:
+    """The date of an integer yyyyMMdd key."""
+    return F.make_date(F.floor(key / 10000).cast("int"), (F.floor(key / 100) % 100).cast("int"), (key % 100).cast("int"))
+
+
+def calendar_columns(d: Column) -> dict[str, Column]:
+    """Key, year, quarter, month and weekday attributes of a date, by name.
 
     Weekdays count from Monday = 1; names are full English names.
     """
-    d = F.col(date_col)
-    return spine.select(
-        date_key(d).alias("date_id"),
-        d.alias("date"),
-        F.year(d).cast("smallint").alias("year"),
-        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter"),
-        F.month(d).cast("smallint").alias("month_number"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
-        F.dayofmonth(d).cast("smallint").alias("day"),
-        (F.weekday(d) + 1).cast("smallint").alias("weekday_number"),
-        F.date_format(d, "EEEE").alias("weekday_name"),
-        (F.weekday(d) >= 5).alias("is_weekend"),
-    )
+    return {
+        "date_id": date_key(d),
+        "date": d,
+        "year": F.year(d).cast("smallint"),
+        "quarter": F.concat(F.lit("Q"), F.quarter(d).cast("string")),
+        "month_number": F.month(d).cast("smallint"),
+        "month_name": F.date_format(d, "MMMM"),
+        "year_month": F.date_format(d, "yyyy-MM"),
+        "day": F.dayofmonth(d).cast("smallint"),
+        "weekday_number": (F.weekday(d) + 1).cast("smallint"),
+        "weekday_name": F.date_format(d, "EEEE"),
+        "is_weekend": F.weekday(d) >= 5,
+    }
+
+
+def calendar_attributes(spine: DataFrame, date_col: str = "date") -> DataFrame:
+    """The calendar attributes of each day."""
+    return spine.select(*[c.alias(name) for name, c in calendar_columns(F.col(date_col)).items()])
+
+
+def with_calendar(sales: DataFrame, *names: str) -> DataFrame:
+    """Sales that have a date, with the named calendar attributes.
+
+    The date key tells them all, so no join with the calendar is needed, whose
+    first and last day would take another pass over the sales.
+    """
+    known = calendar_columns(key_date(F.col("date_id")))
+    return sales.where(F.col("date_id").isNotNull()).withColumns({n: known[n] for n in names})

@@ -40,8 +40,8 @@ def is_cancelled(status: str = "order_status"):
     return s.isNull() | (s == CANCELLED_STATUS)
 
 
-def typed_rows(kept: DataFrame) -> DataFrame:
-    """Parse, trim and derive the money columns of kept rows (cancelled included)."""
+def typed_rows(kept: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Parse, trim and derive the money columns of kept rows (cancelled included); ``also`` names further columns to keep."""
     trimmed = {c: strip_unicode(c) for c in TRIMMED_COLUMNS}
     df = kept.withColumns(trimmed).withColumns({
         "state": F.upper("state"),
@@ -72,7 +72,7 @@ def typed_rows(kept: DataFrame) -> DataFrame:
     margin = F.when(F.col("net_revenue") == 0, F.lit(0)).otherwise(F.round(quotient, 6))
     df = df.withColumn("row_margin", margin.cast("decimal(24,6)"))
     df = df.withColumn("date_id", date_key(F.col("sale_date")))
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *also)
 
 
 def clean_sales(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import exact_mean, safe_ratio
+from tallystar.operators.calendar import with_calendar
 
 # Base aggregates, by internal name.
 BASE_AGGREGATES = {
@@ -58,5 +59,5 @@ def evaluate(df: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFram
 
 def measure_by_month(star, name: str) -> DataFrame:
     """One measure per calendar month with fact rows."""
-    df = star.fact_sales.join(star.dim_date.select("date_id", "year_month"), "date_id")
+    df = with_calendar(star.fact_sales, "year_month")
     return evaluate(df, ["year_month"], [name])

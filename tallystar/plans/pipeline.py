@@ -84,10 +84,12 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, store: StarStore,
 
 def publish_star_tables(spark: SparkSession, raw: DataFrame, store: StarStore) -> DataFrame:
     """Build the six typed tables and publish them as the current version; returns row counts."""
-    star = star_from_clean(clean_sales(raw))
-    run = store.new_run()
-    tables = star.tables()
-    store.write(run, tables)
+    clean = clean_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run, tables = store.new_run(), star_from_clean(clean).tables()
+        store.write(run, tables)
+    finally:
+        clean.unpersist()
     store.publish(run, list(tables))
     return spark.createDataFrame([(n, store.read(n, run=run).count()) for n in tables], TABLE_COUNT_SCHEMA)
 

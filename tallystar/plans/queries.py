@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import percent, ratio_decimal, sum_money
+from tallystar.operators.calendar import with_calendar
 from tallystar.plans.star import Star
 from tallystar.plans.views import transactions, vw_sales_monthly
 
@@ -61,7 +62,7 @@ def yearly_growth(star: Star) -> DataFrame:
     Years are aggregated first; the ordered window then sees one row per year.
     """
     yearly = (
-        star.fact_sales.join(star.dim_date.select("date_id", "year"), "date_id")
+        with_calendar(star.fact_sales, "year")
         .groupBy("year")
         .agg(sum_money("net_revenue").alias("revenue"))
     )

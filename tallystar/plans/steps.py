@@ -15,15 +15,15 @@ from tallystar.plans.cleaning import clean_sales, is_cancelled, kept_rows, typed
 from tallystar.schema import INTEGER_COLUMNS, TRIMMED_COLUMNS
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    kept = kept_rows(raw)
-    return kept.select("sale_id", *[F.col(c).alias(f"{c}_text") for c in kept.columns if c != "sale_id"]).join(
-        typed_rows(kept), "sale_id")
+def _typed(raw: DataFrame, *shown: str) -> DataFrame:
+    """Typed kept rows, with the text that the ``shown`` columns had before as ``<column>_text``."""
+    texts = {f"{c}_text": F.col(c) for c in shown}
+    return typed_rows(kept_rows(raw).withColumns(texts), list(texts))
 
 
 def parse_sale_date(raw: DataFrame) -> DataFrame:
     """Sale date text and the parsed date (null when not a real yyyy-MM-dd date)."""
-    return _typed(raw).select("sale_id", F.col("sale_date_text").alias("sale_date_text"), "sale_date")
+    return _typed(raw, "sale_date").select("sale_id", "sale_date_text", "sale_date")
 
 
 def coerce_integers(raw: DataFrame) -> DataFrame:
@@ -44,17 +44,17 @@ def trim_text(raw: DataFrame) -> DataFrame:
 
 def normalize_state(raw: DataFrame) -> DataFrame:
     """Upper-cased state."""
-    return _typed(raw).select("sale_id", "state_text", "state")
+    return _typed(raw, "state").select("sale_id", "state_text", "state")
 
 
 def normalize_region(raw: DataFrame) -> DataFrame:
     """Region with every run of letters capitalised."""
-    return _typed(raw).select("sale_id", "region_text", "region")
+    return _typed(raw, "region").select("sale_id", "region_text", "region")
 
 
 def fill_missing_segment(raw: DataFrame) -> DataFrame:
     """Segment with null or empty values replaced by Unknown."""
-    return _typed(raw).select("sale_id", "customer_segment_text", "customer_segment")
+    return _typed(raw, "customer_segment").select("sale_id", "customer_segment_text", "customer_segment")
 
 
 def drop_cancelled(raw: DataFrame) -> DataFrame:

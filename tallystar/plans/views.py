@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import percent, sum_money
+from tallystar.operators.calendar import with_calendar
 from tallystar.plans.star import Star
 
 
@@ -21,7 +22,7 @@ def transactions() -> F.Column:
 
 def vw_sales_monthly(star: Star) -> DataFrame:
     """Revenue, profit, margin (0 at zero revenue), units, transactions, customers per month."""
-    joined = star.fact_sales.join(star.dim_date.select("date_id", "year", "month_number", "month_name", "year_month"), "date_id")
+    joined = with_calendar(star.fact_sales, "year", "month_number", "month_name", "year_month")
     agg = joined.groupBy("year", "month_number", "month_name", "year_month").agg(
         sum_money("net_revenue").alias("revenue"),
         sum_money("gross_profit").alias("gross_profit"),
@@ -67,7 +68,7 @@ def vw_sales_by_category(star: Star) -> DataFrame:
 def vw_customer_metrics(star: Star) -> DataFrame:
     """Lifetime revenue, profit, transactions and first/last purchase per customer."""
     per_customer = (
-        star.fact_sales.join(star.dim_date.select("date_id", "date"), "date_id")
+        with_calendar(star.fact_sales, "date")
         .groupBy("customer_id")
         .agg(
             sum_money("net_revenue").alias("lifetime_revenue"),

@@ -15,7 +15,12 @@ CORE = [
     "vw_customer_metrics", "top_products", "seller_ranking", "yearly_growth", "channel_performance",
     "dedup_keep_first", "check_null_keys", "status_vocabulary", "cancellation_rate_by_channel",
     "late_arrivals_report", "discount_vs_revenue", "price_vs_profit", "return_rate_by_product",
-    "top_products_per_category", "weekday_sales_profile",
+    "top_products_per_category", "weekday_sales_profile", "core_measures_monthly", "profit_margin_yoy_monthly",
+    "transactions_yoy_monthly", "yoy_by_region_quarter", "yoy_kpi_labels", "overview_kpi_cards", "overview_breakdowns",
+    "sales_breakdowns", "customer_product_performance", "sales_cube_rollup", "seller_rank_within_team",
+    "customer_cohort_revenue", "new_vs_returning_monthly", "product_revenue_pareto", "duplicate_conflicts", "extract_profile",
+    "extract_reconciliation", "dimension_vote_conflicts", "quarantine_invalid_rows", "check_table_contract",
+    "parse_sale_date", "normalize_region",
 ]
 
 
@@ -26,7 +31,7 @@ def test_matches_duckdb(spark, sf001, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["fact_sales", "dim_customer", "executive_kpis", "vw_sales_monthly"])
+@pytest.mark.parametrize("name", ["fact_sales", "dim_customer", "executive_kpis", "vw_sales_monthly", "customer_cohort_revenue", "quarantine_invalid_rows", "vw_customer_metrics"])
 def test_matches_duckdb_on_odd_rows(spark, odd, name):
     got = rows_of(getattr(jobs, name)(spark, odd))
     want = duck_rows(odd, getattr(duckdb_sql, name.upper() + "_SQL"))
