@@ -8,7 +8,9 @@ compares the whole item with the words around it.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
+from functools import cache
 from math import ceil, log
 
 import numpy as np
@@ -16,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.llm.ngrams import code_points
 from tallystar.sources.extract import read_table
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -24,9 +27,15 @@ BLOCK_BYTES = 16 << 20
 MATCHES = "array<struct<item_id: long, score: double, first_word: int, last_word: int>>"
 
 
+@cache
+def _word_characters() -> np.ndarray:
+    """Every code point that may stand in a word as itself, and all others as a space."""
+    return code_points(re.sub(r"\W", " ", "".join(map(chr, range(sys.maxunicode + 1)))))
+
+
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters, digits and underscores."""
-    return re.findall(r"\w+", (text or "").lower())
+    return _word_characters()[code_points((text or "").lower())].tobytes().decode("utf-32-le", "surrogatepass").split()
 
 
 def word_counts(docs: DataFrame, vocabulary: set[str], text: str = "text") -> tuple[int, dict[str, int]]:
