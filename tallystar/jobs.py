@@ -365,7 +365,7 @@ def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star, register the four views over it, and count each view's rows."""
     store = _store(spark, "published_star")
     pipeline.publish_star_tables(spark, read_extract(spark, source_dir), store)
-    published = star.Star(**{n: store.read(n) for n in ["fact_sales", "dim_customer", "dim_product", "dim_seller", "dim_region", "dim_date"]})
+    published = pipeline.stored_star(store)
     names = views.register_views(published)
     counts = [(n, spark.sql(f"SELECT COUNT(*) AS n FROM {n}").first().n) for n in names]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
@@ -654,3 +654,22 @@ def load_typed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     store.publish(run, list(loaded))
     counts = [(n, store.read(n, run=run).count()) for n in loaded]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def load_star_constrained(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the exported star into an empty store that refuses tables with broken rows; counts per table."""
+    csv_store = StarStore(spark, fresh_folder(spark, "star-csv"))
+    pipeline.export_star_csv(spark, _star_once(spark, source_dir), csv_store)
+    return pipeline.load_constrained(spark, pipeline.read_star_csv(spark, csv_store.root), StarStore(spark, fresh_folder(spark, "stored-star")))
+
+
+def match_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each return with the purchase it most likely reverses."""
+    return reports.match_returns_to_sales(_star_once(spark, source_dir).fact_sales)
+
+
+def stored_star_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six standard reports, answered from star tables that are stored once."""
+    store = StarStore(spark, fresh_folder(spark, "stored-star"))
+    pipeline.publish_star_tables(spark, read_extract(spark, source_dir), store)
+    return queries.standard_reports(pipeline.stored_star(store))

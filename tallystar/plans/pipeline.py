@@ -94,6 +94,12 @@ def publish_star_tables(spark: SparkSession, raw: DataFrame, store: StarStore) -
     return spark.createDataFrame([(n, store.read(n, run=run).count()) for n in tables], TABLE_COUNT_SCHEMA)
 
 
+def stored_star(store: StarStore) -> Star:
+    """The current published tables, for queries that need no extract."""
+    run = store.current_run()
+    return Star(**{name: store.read(name, run=run) for name in STAR_SCHEMAS})
+
+
 def export_star_csv(spark: SparkSession, star: Star, store: StarStore) -> DataFrame:
     """Write the six tables as headed CSV folders (a new published version); returns data lines written."""
     csv_store = StarStore(spark, store.root, "csv", CSV_OPTIONS)
@@ -176,3 +182,19 @@ def build_star_from_csv(spark: SparkSession, lines: DataFrame, store: StarStore)
     finally:
         recs.unpersist()
     return spark.createDataFrame(out, STAGE_SCHEMA)
+
+
+def load_constrained(spark: SparkSession, tables: dict[str, DataFrame], store: StarStore) -> DataFrame:
+    """Replace the store's six tables together if every row keeps the constraints, else leave them as they are.
+
+    Returns table_name, offered_rows, broken_rows and stored_rows, the rows in
+    the stored table afterwards.
+    """
+    counts = [quality.broken_rows(name, tables).first() for name in tables]
+    if not any(r.broken_rows for r in counts):
+        run = store.new_run()
+        store.write(run, tables)
+        store.publish(run, list(tables))
+    current = store.current_run()
+    rows = [(*r, store.read(r.table_name, run=current).count() if current else 0) for r in counts]
+    return spark.createDataFrame(rows, "table_name string, offered_rows bigint, broken_rows bigint, stored_rows bigint")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import percent, ratio_decimal, sum_money
 from tallystar.operators.calendar import with_calendar
+from tallystar.operators.ranking import running_total
 from tallystar.plans.star import Star
 from tallystar.plans.views import transactions, vw_sales_monthly
 
@@ -83,3 +86,30 @@ def channel_performance(star: Star) -> DataFrame:
     return agg.select(
         "channel", "revenue", "gross_profit", percent("gross_profit", "revenue").alias("margin_pct"),
     ).orderBy(F.col("revenue").desc_nulls_last(), "channel")
+
+
+def standard_reports(star: Star) -> DataFrame:
+    """The six reports above in one table: report, position, member, revenue and gross_profit.
+
+    position is a row's place in its report, from 1. Sellers grow with the
+    data, so their places come from a spread-out running total.
+    """
+    best = F.col("revenue").desc_nulls_last()
+    in_order = {
+        "executive_kpis": (executive_kpis(star), F.lit(None), [best]),
+        "monthly_trend": (monthly_trend(star), F.col("year_month"), [F.col("year_month")]),
+        "top_products": (top_products(star), F.col("product_name"), [best, F.col("product_name"), F.col("category")]),
+        "seller_ranking": (seller_ranking(star), F.col("seller_name"), [best, F.col("seller_name"), F.col("seller_team")]),
+        "yearly_growth": (yearly_growth(star).withColumn("gross_profit", F.lit(None)), F.col("year"), [F.col("year")]),
+        "channel_performance": (channel_performance(star), F.col("channel"), [best, F.col("channel")]),
+    }
+    parts = []
+    for name, (rows, member, order) in in_order.items():
+        if name == "seller_ranking":
+            placed = running_total(rows, order, "revenue")
+        else:
+            placed = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        parts.append(placed.select(
+            F.lit(name).alias("report"), F.col("position").cast("int"), member.cast("string").alias("member"),
+            F.col("revenue").cast("decimal(24,2)"), F.col("gross_profit").cast("decimal(24,2)")))
+    return reduce(DataFrame.unionByName, parts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import exact_mean, safe_ratio
 from tallystar.functions.text import normalize_status
-from tallystar.operators.calendar import with_calendar
+from tallystar.operators.calendar import key_date, with_calendar
 from tallystar.operators.ranking import running_total, top_k_per_group
 from tallystar.plans.star import Star
 from tallystar.plans.views import transactions
@@ -298,3 +298,20 @@ def discount_units_regression(star: Star) -> DataFrame:
         F.when(varies, F.col("slope")).alias("slope"),
         F.when(varies, F.col("r2")).alias("r2"),
     )
+
+
+def match_returns_to_sales(fact: DataFrame) -> DataFrame:
+    """Each return with the latest sale of the same product to the same customer up to its day.
+
+    Only the last sale of a day can match, so sales are first cut down to one
+    for each customer, product and day; a customer with very many sales is then
+    no more rows than days. Returns without such a sale keep their row.
+    """
+    key = ["customer_id", "product_id", "date_id"]
+    is_return = F.coalesce(normalize_status("order_status") == RETURNED_STATUS, F.lit(False))
+    days = fact.dropna(subset=key).groupBy(*key).agg(F.max(F.when(~is_return, F.struct("sale_id", "quantity"))).alias("_sale"))
+    sale = F.when(F.col("_sale").isNotNull(), F.struct(F.col("date_id").alias("day"), "_sale.*"))
+    latest = F.last(sale, ignorenulls=True).over(Window.partitionBy("customer_id", "product_id").orderBy("date_id"))
+    return fact.where(is_return).join(days.select(*key, latest.alias("_match")), key, "left").select(
+        "sale_id", "quantity", F.col("_match.sale_id").alias("matched_sale_id"), F.col("_match.quantity").alias("matched_quantity"),
+        F.datediff(key_date(F.col("date_id")), key_date(F.col("_match.day"))).alias("days_between"))

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from tallystar.plans import periods, queries, quality
+from tallystar.plans import periods, quality, queries, reports
 from tallystar.plans.star import star_from_extract
 
 from handmade import ROWS, extract
@@ -117,3 +117,16 @@ def test_repeated_dimension_row_is_reported(star):
     broken = replace(star, dim_product=star.dim_product.unionByName(star.dim_product.where("product_id = 10")))
     rows = [tuple(r) for r in quality.check_unique_keys(broken).collect()]
     assert rows == [("dim_product", "10", 2)]
+
+
+def test_returns_match_the_latest_earlier_sale(spark):
+    def sale(sale_id, day, status, customer="1"):
+        row = list(ROWS[4])
+        row[0], row[1], row[2], row[-1] = sale_id, day, customer, status
+        return row
+    # Made-up sales: two on one day, one after the return, and a return without a sale.
+    rows = [sale("A", "2024-01-01", "Concluído"), sale("B", "2024-01-05", "Concluído"), sale("C", "2024-01-05", "Pendente"),
+            sale("D", "2024-01-09", "Devolvido"), sale("E", "2024-01-10", "Concluído"), sale("F", "2024-01-09", "devolvido ", "2"),
+            sale("G", "2024-01-10", "Devolvido")]
+    got = {r.sale_id: tuple(r)[1:] for r in reports.match_returns_to_sales(star_from_extract(extract(spark, rows)).fact_sales).collect()}
+    assert got == {"D": (3, "C", 3, 4), "F": (3, None, None, None), "G": (3, "E", 3, 0)}

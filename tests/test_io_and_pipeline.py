@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.plans import pipeline
+from tallystar.plans import pipeline, queries
 from tallystar.plans.quality import ValidationError
 from tallystar.plans.star import star_from_extract
 from tallystar.schema import REQUIRED_COLUMNS
@@ -17,7 +17,7 @@ from tallystar.sources import csv_text
 from tallystar.sources.star_store import StarStore
 
 from conftest import rows_of
-from handmade import extract
+from handmade import ROWS, extract
 
 
 def _lines(spark, files):
@@ -94,3 +94,30 @@ def test_exported_csv_text_format(spark):
     assert "20240229,2024-02-29,2024,Q1,2,February,2024-02,29,4,Thursday,false" in dates
     fact = text("fact_sales")
     assert "X6,20240303,2,11,8,2,Online,Pendente,10.05,1,1,0.1000,10.05,1.01,9.05,4.00,4.00,5.05,0.56" in fact
+
+
+def test_constrained_load_keeps_earlier_tables_after_a_refusal(spark, tmp_path):
+    tables = star_from_extract(extract(spark, [r for r in ROWS if None not in r and r[0] != "X2"])).tables()
+    store = StarStore(spark, str(tmp_path))
+    first = {r.table_name: tuple(r)[1:] for r in pipeline.load_constrained(spark, tables, store).collect()}
+    assert all(broken == 0 and offered == stored for offered, broken, stored in first.values())
+    # Made-up faults: a product twice, and a seller that is missing.
+    product, seller = tables["dim_product"], tables["dim_seller"]
+    faulty = tables | {"dim_product": product.unionByName(product.limit(1)), "dim_seller": seller.limit(0)}
+    second = {r.table_name: tuple(r)[1:] for r in pipeline.load_constrained(spark, faulty, store).collect()}
+    sales = first["fact_sales"][0]
+    assert second["dim_product"] == (first["dim_product"][0] + 1, 2, first["dim_product"][0])
+    assert second["fact_sales"] == (sales, sales, sales) and second["dim_seller"] == (0, 0, first["dim_seller"][0])
+
+
+def test_reports_from_stored_tables(spark, tmp_path):
+    store = StarStore(spark, str(tmp_path))
+    pipeline.publish_star_tables(spark, extract(spark), store)
+    stored = pipeline.stored_star(store)
+    got = {}
+    for r in sorted(queries.standard_reports(stored).collect(), key=lambda r: (r.report, r.position)):
+        got.setdefault(r.report, []).append((r.position, r.member, r.revenue))
+    assert got["executive_kpis"] == [(1, None, sum(r[2] for r in got["channel_performance"]))]
+    assert got["seller_ranking"] == [(i, r.seller_name, r.revenue) for i, r in enumerate(queries.seller_ranking(stored).collect(), 1)]
+    assert [r[1] for r in got["yearly_growth"]] == ["2023", "2024"]
+    assert got["top_products"][0][1] == "Desk"
