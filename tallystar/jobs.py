@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.calendar import date_spine as calendar_days
 from tallystar.plans import (
-    cleaning, extract_audit, measures, periods, pipeline, quality, queries, reports, requests, star, steps, views,
+    cleaning, extract_audit, history, measures, periods, pipeline, quality, queries, reports, requests, star, steps, views,
 )
 from tallystar.session import checkpoint_root, fresh_folder
 from tallystar.sources import csv_text
@@ -668,6 +668,21 @@ def match_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.match_returns_to_sales(_star_once(spark, source_dir).fact_sales)
 
 
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's revenue change per category by volume, price, new and lost products."""
+    return history.revenue_change_drivers(_star_once(spark, source_dir))
+
+
+def seller_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each seller's teams with validity dates and the sales of each period."""
+    return history.seller_team_history(clean_sales(spark, source_dir))
+
+
+def latest_version_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales by first versions beside those by each sale's last valid version."""
+    return history.latest_version_restatement(read_extract(spark, source_dir))
+
+
 def stored_star_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six standard reports, answered from star tables that are stored once."""
     store = StarStore(spark, fresh_folder(spark, "stored-star"))

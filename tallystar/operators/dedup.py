@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The first row of each ``key`` value by ``order`` ascending; null keys are dropped.
+def first_per_key(df: DataFrame, key: str, order: Sequence[str], last: bool = False) -> DataFrame:
+    """The first row of each ``key`` value by ``order`` ascending, or the last one; null keys are dropped.
 
     Planned as ``row_number() == 1``, which Spark turns into a group limit on
     both sides of the shuffle, so a key with many copies sends one row per map
     task rather than all of them. Rows tied on the whole order are exact copies
     by contract, so any of them may stand first.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_first() if last else F.col(c).asc_nulls_last() for c in order])
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_first_rank", F.row_number().over(w))
