@@ -118,8 +118,10 @@ def train(docs: DataFrame, good: Column, unlabelled: Column, sample_rows: int =
     """Fit on about ``sample_rows`` trusted good texts and as many unlabelled ones, chosen by a hash of the key."""
     kinds = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.when(good, 1).when(unlabelled, 0).alias("good")).where("good is not null")
     counts = dict(kinds.groupBy("good").count().collect())
-    share = F.when(F.col("good") == 1, sample_rows / max(1, counts.get(1, 0))).otherwise(sample_rows / max(1, counts.get(0, 0)))
-    chosen = kinds.where(F.pmod(F.xxhash64("key", F.lit("quality")), F.lit(1 << 20)) < share * (1 << 20))
+    shares = {kind: sample_rows / max(1, counts.get(kind, 0)) for kind in (0, 1)}
+    place = F.pmod(F.xxhash64("key", F.lit("quality")), F.lit(1 << 20))
+    # The first condition needs the key alone, so texts outside every sample are left out before any join in ``docs``.
+    chosen = kinds.where(place < max(shares.values()) * (1 << 20)).where(place < F.when(F.col("good") == 1, shares[1]).otherwise(shares[0]) * (1 << 20))
 
     def rows(batches):
         for b in batches:
