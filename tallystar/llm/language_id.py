@@ -7,7 +7,7 @@ least against all votes names the language, so a few wrong bits do no harm.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,15 +21,33 @@ UNDETERMINED = "und"
 LONGEST, BITS = 3, 12
 #: How much a bit's loss grows as its vote turns from right to wrong.
 STEEPNESS = 4.0
+#: Share of half-and-half texts that should count as unclear, and the most of other texts that may.
+MIXED_FOUND, OTHERS_LOST = 0.95, 0.01
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """languages: names in order; codewords: languages x bits, -1 or 1; weights: n-gram places x bits."""
+    """languages: names in order; codewords: languages x bits, -1 or 1; weights: n-gram places x bits.
+
+    A text is unclear if its best language leads the next by no more than ``unclear_below`` in score.
+    """
 
     languages: tuple[str, ...]
     codewords: np.ndarray
     weights: np.ndarray
+    unclear_below: float = 0.0
+
+    def scores(self, profiles: np.ndarray) -> np.ndarray:
+        """Every language's share, from 0 to 1, for each row of profiles."""
+        loss = np.log1p(np.exp(-STEEPNESS * (profiles @ self.weights)[:, None, :] * self.codewords[None])).sum(2)
+        likely = np.exp(loss.min(1, keepdims=True) - loss)
+        return likely / likely.sum(1, keepdims=True)
+
+
+def lead(scores: np.ndarray) -> np.ndarray:
+    """By how much the best score of each row exceeds the next."""
+    ranked = np.sort(np.pad(scores, ((0, 0), (1, 0))), 1)
+    return ranked[:, -1] - ranked[:, -2]
 
 
 def codewords(n: int, seed: int = 0) -> np.ndarray:
@@ -47,6 +65,10 @@ def codewords(n: int, seed: int = 0) -> np.ndarray:
     return max(tried, key=lambda c: -(c @ c.T - 2 * width * np.eye(n, dtype=np.float32)).max())
 
 
+def unpacked(profiles: pd.Series) -> np.ndarray:
+    return np.stack([np.frombuffer(p, np.float16).astype(np.float32) for p in profiles])
+
+
 def fit(sample: pd.DataFrame, ridge: float = 1e-2) -> LanguageModel:
     """A model from (lang, profile) rows; each bit's classifier is a least-squares fit in which languages weigh alike."""
     languages = tuple(sorted(sample["lang"].unique()))
@@ -54,13 +76,38 @@ def fit(sample: pd.DataFrame, ridge: float = 1e-2) -> LanguageModel:
         return LanguageModel((), np.zeros((0, 1), np.float32), np.zeros((1 << BITS, 1), np.float32))
     code = codewords(len(languages))
     row = np.searchsorted(languages, sample["lang"])
-    x = np.stack([np.frombuffer(p, np.float16).astype(np.float32) for p in sample["profile"]])
+    x = unpacked(sample["profile"])
     weight = np.sqrt(1 / np.bincount(row)[row])[:, None].astype(np.float32)
     x, y = x * weight, code[row] * weight
     dual = np.linalg.solve(x @ x.T + ridge * np.eye(len(x), dtype=np.float32) / len(languages), y)
     return LanguageModel(languages, code, x.T @ dual)
 
 
+def unclear_lead(sample: pd.DataFrame) -> float:
+    """The lead up to which a text is unclear, from (lang, profile) rows; 0 if they do not have two languages.
+
+    Every fifth row is kept out of a fit and scored by it, as it is and mixed
+    half and half with a row of another language. ``MIXED_FOUND`` of the mixed
+    ones lie below the lead, or fewer if more than ``OTHERS_LOST`` of the rows
+    themselves would too.
+    """
+    sample = sample.sort_values(["lang", "profile"], ignore_index=True)
+    aside = sample.index % 5 == 4
+    model = fit(sample[~aside])
+    kept_out = sample[aside & sample["lang"].isin(model.languages)]
+    if kept_out["lang"].nunique() < 2:
+        return 0.0
+    x, lang = unpacked(kept_out["profile"]), kept_out["lang"].to_numpy()
+    other = np.random.default_rng(0).permutation(len(x))
+    pairs = lang != lang[other]
+    if not pairs.any():
+        return 0.0
+    mixed = np.sqrt((x[pairs] ** 2 + x[other][pairs] ** 2) / 2)  # profiles are roots of shares
+    own = np.sort(lead(model.scores(x)))
+    most = np.nextafter(own[int(OTHERS_LOST * len(own))], np.float32(0))
+    return float(min(np.quantile(lead(model.scores(mixed)), MIXED_FOUND), most))
+
+
 def train(docs: DataFrame, per_language: int = 600, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Fit on a sample of the labelled documents: about ``per_language`` of each language, chosen by a hash of the key.
 
@@ -79,30 +126,30 @@ def train(docs: DataFrame, per_language: int = 600, text: str = "text", lang: st
             yield pd.DataFrame({"lang": b["lang"], "profile": [profile(letters(t), LONGEST, BITS).astype(np.float16).tobytes() for t in b["text"]]})
 
     rows = chosen.limit(2 * per_language * len(counts)).select("lang", "text").mapInPandas(profiles, "lang string, profile binary")
-    return fit(rows.toPandas())
+    sample = rows.toPandas()
+    return replace(fit(sample), unclear_below=unclear_lead(sample))
 
 
-def language_of(model: LanguageModel, text: str | Column = "text", unclear_below: float = 0.0) -> Column:
+def language_of(model: LanguageModel, text: str | Column = "text", unclear_below: float | None = None) -> Column:
     """Struct (lang_pred, score, ambiguous) for each whole text.
 
     score is the chosen language's share after weighing every codeword by its
     loss, from 0 to 1; ambiguous says that the best codeword leads the next by
-    no more than ``unclear_below`` in score. Null texts, and texts without a letter, are ``und``
-    with score 0 and ambiguous.
+    no more than ``unclear_below`` in score, by default the model's own lead, as
+    in texts that mix languages. Null texts, and texts without a letter, are
+    ``und`` with score 0 and ambiguous.
     """
+    least = model.unclear_below if unclear_below is None else unclear_below
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = np.stack([np.zeros(1 << BITS, np.float32) if t is None or (c := letters(t)).max() == SPACE else profile(c, LONGEST, BITS) for t in texts])
-        loss = np.log1p(np.exp(-STEEPNESS * (found @ model.weights)[:, None, :] * model.codewords[None])).sum(2)
-        likely = np.exp(loss.min(1, keepdims=True) - loss)
-        likely /= likely.sum(1, keepdims=True)
-        ranked = np.sort(np.pad(likely, ((0, 0), (1, 0))), 1)
+        scores = model.scores(found)
         none = ~found.any(1)
         return pd.DataFrame({
-            "lang_pred": np.where(none, UNDETERMINED, np.array(model.languages, object)[loss.argmin(1)]),
-            "score": np.where(none, 0.0, ranked[:, -1]).astype(float),
-            "ambiguous": none | (ranked[:, -1] - ranked[:, -2] <= unclear_below),
+            "lang_pred": np.where(none, UNDETERMINED, np.array(model.languages, object)[scores.argmax(1)]),
+            "score": np.where(none, 0.0, scores.max(1)).astype(float),
+            "ambiguous": none | (lead(scores) <= least),
         })
 
     if not model.languages:

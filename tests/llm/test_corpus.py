@@ -46,6 +46,15 @@ def test_languages(docs, none):
     assert {r[0] for r in docs.select(language_id.language_of(language_id.train(none))["lang_pred"]).collect()} == {"und"}
 
 
+def test_texts_in_two_languages_are_unclear(spark, docs):
+    model = language_id.train(docs.where(language_id.fold() != 1))
+    clean = [r.text for r in docs.where(language_id.fold() == 1).where("length(text) > 100").orderBy("lang", "doc_id").collect()]
+    mixed = [a[:100] + " " + b[:100] for a, b in zip(clean[:20], clean[-20:])]
+    table = spark.createDataFrame([(t, t in mixed) for t in clean + mixed], "text string, mixed boolean")
+    got = table.select("mixed", language_id.language_of(model)["ambiguous"].alias("unclear")).collect()
+    assert len(clean) > 40 and all(r.unclear == r.mixed for r in got)
+
+
 def test_codewords_differ():
     for n in (1, 2, 3, 5, 6, 7, 30):
         code = language_id.codewords(n)
