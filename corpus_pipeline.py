@@ -37,11 +37,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; the last one of a source is cut where its target is reached."""
+    """Whole documents as often as the mix takes them; the last one of a source is left out if that ends nearer its target."""
     mixed = mixing.mix(docs.withColumn("_size", mixing.word_count("text")), "_size", mixing.five_two_one)
-    cut = F.col("words") < F.col("_size")
-    text = F.when(cut, mixing.first_words("text", "words")).otherwise(F.col("text"))
-    return mixed.withColumn("text", text).withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    return mixed.where(2 * F.col("words") >= F.col("_size")).select(docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -107,6 +107,16 @@ def test_mix_meets_its_targets(docs, none):
     assert mixing.mix(none.withColumn("size", F.lit(1)), "size", mixing.five_two_one).count() == 0
 
 
+def test_mixed_documents_stay_whole(spark, docs):
+    size = F.sum(mixing.word_count("text"))
+    sizes = dict(docs.groupBy("source").agg(size).collect())
+    targets = mixing.capped_targets(sizes, mixing.five_two_one(sizes), 3)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").cache()
+    assert {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in docs.collect()}
+    longest = docs.agg(F.max(mixing.word_count("text"))).first()[0]
+    assert all(abs(n - targets[s]) <= longest / 2 + 1 for s, n in mixed.groupBy("source").agg(size).collect())
+
+
 def test_blocks_are_dealt_evenly():
     blocks = np.array([1000, 10, 0, 333])
     source = np.repeat(np.arange(4), blocks)
