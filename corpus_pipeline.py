@@ -43,10 +43,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The token files' rows: ids and place of every document, with its other columns."""
+    """The token files' rows: ids and place of every document, with its other columns.
+
+    Files keep the order in which the documents are stored, as the mix has shuffled them.
+    """
     path = fresh_folder(spark, "tokens")
-    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), END_ID)
-    return token_files.read_tokens(spark, path)
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    token_files.write_tokens(placed, path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), END_ID, key="_place")
+    return token_files.read_tokens(spark, path).drop("_place")
 
 
 STAGES = [
