@@ -11,6 +11,7 @@ import re
 import sys
 from collections import Counter, defaultdict
 from functools import cache
+from heapq import heappop, heappush
 from math import ceil, log
 
 import numpy as np
@@ -88,6 +89,40 @@ def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def copies(item: list[str], words: list[str], starts: list[int], least: float) -> list[tuple[int, int, int]]:
+    """(score, first word, last word) of every copy of an item that begins near one of the ascending starts, best first.
+
+    Copies share no words: where two alignments do, the better one counts, and
+    the words that it leaves free are searched again.
+    """
+    slack, enough = 3 + len(item) // 4, least * MATCH * len(item)
+    code = {w: k for k, w in enumerate(dict.fromkeys(item))}
+    wanted, used, waiting, found = np.array([code[w] for w in item]), np.zeros(len(words), bool), [], []
+
+    def search(low: int, high: int) -> None:
+        if (high - low) * MATCH < enough:
+            return
+        window = np.array([code.get(w, -1) for w in words[low:high]])
+        score, end = align(wanted, window)
+        if score and score >= enough:
+            heappush(waiting, (-score, low + end - align(wanted[::-1], window[:end][::-1])[1], low + end - 1, low, high))
+
+    covered = -len(item)
+    for start in starts:
+        if start > covered:
+            covered = start + slack // 2
+            search(max(0, start - slack), min(len(words), start + len(item) + slack))
+    while waiting:
+        score, first, last, low, high = heappop(waiting)
+        if not used[first:last + 1].any():
+            used[first:last + 1] = True
+            found.append((-score, first, last))
+        edges = (np.flatnonzero(np.diff(used[low:high], prepend=True, append=True)) + low).tolist()
+        for free in zip(edges[::2], edges[1::2]):
+            search(*free)
+    return found
+
+
 class ItemFinder:
     """Finds the items of one block of test items in texts."""
 
@@ -99,7 +134,7 @@ class ItemFinder:
                 self.anchors[words[at]].append((n, at, start, end))
 
     def find(self, text: str | None, least: float) -> list[tuple[int, float, int, int]]:
-        """(item_id, score, first word, last word) of the best copy of each item in a text that scores at least ``least``."""
+        """(item_id, score, first word, last word) of each copy of an item in a text that scores at least ``least``."""
         words, anchors, offsets = words_of(text), self.anchors, defaultdict(set)
         for i in [i for i, w in enumerate(words) if w in anchors]:
             for n, at, start, end in anchors[words[i]]:
@@ -108,20 +143,7 @@ class ItemFinder:
         found = []
         for n, starts in offsets.items():
             item_id, item = self.items[n]
-            slack = 3 + len(item) // 4
-            code = {w: k for k, w in enumerate(dict.fromkeys(item))}
-            wanted, best = np.array([code[w] for w in item]), (0, 0, 0)
-            covered = -1
-            for offset in sorted(starts):
-                if offset <= covered:
-                    continue
-                covered, low = offset + slack // 2, max(0, offset - slack)
-                window = np.array([code.get(w, -1) for w in words[low: offset + len(item) + slack]])
-                score, end = align(wanted, window)
-                if score > best[0]:
-                    best = score, low + end - align(wanted[::-1], window[:end][::-1])[1], low + end - 1
-            if best[0] >= least * MATCH * len(item):
-                found.append((item_id, best[0] / MATCH / len(item), best[1], best[2]))
+            found += [(item_id, score / MATCH / len(item), first, last) for score, first, last in copies(item, words, sorted(starts), least)]
         return found
 
 
@@ -130,7 +152,8 @@ def items_in(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, te
 
     score is the alignment score as a share of a perfect copy's; first_word
     and last_word are places among the text's words. Null and empty texts and
-    items match nothing; repeated items are reported once for each.
+    items match nothing; repeated items are reported once for each, and so is
+    every copy of an item that shares no word with a better one.
     """
     rows, size = benchmark.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, ceil(size / BLOCK_BYTES), ceil(rows / 1_000_000))

@@ -94,6 +94,19 @@ def test_edited_test_items_are_found(spark, none):
     assert none.select(decontamination.items_in(none, benchmark)).count() == 0
 
 
+def test_every_copy_of_a_test_item_is_found():
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    for n in (1, 3, 5, 30):
+        item, other = [word() for _ in range(n)], [word() for _ in range(100)]
+        finder = decontamination.ItemFinder([(7, item)], 1000, {})
+        places = lambda words: sorted(m[2:] for m in finder.find(" ".join(words), 0.5))
+        assert places(item + other + item) == [(0, n - 1), (n + 100, 2 * n + 99)]
+        assert places(other + item * 4) == [(100 + i * n, 99 + (i + 1) * n) for i in range(4)]
+    assert places(item[4:] + other + item[:-6]) == [(0, 25), (126, 149)]
+    assert places(item[:16] + item) == [(0, 15), (16, 45)]
+
+
 def test_mix_meets_its_targets(docs, none):
     sized = docs.withColumn("size", mixing.word_count("text"))
     mixed = mixing.mix(sized, "size", mixing.five_two_one, shards=4, block_words=64)
