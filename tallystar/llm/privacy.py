@@ -48,29 +48,33 @@ CHECKS = {
 }
 
 
-def matches(text: str, kind: str) -> Column:
-    """Array of (rank, kind, value, gap, next): the pattern's leftmost matches, each with the texts between it and its neighbours."""
-    gaps = F.split(text, PATTERNS[kind])
-    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("value"), gaps.alias("gap"), F.slice(gaps, F.lit(2), F.length(text) + 1).alias("next"))
+def matches(text: str, pattern: Column, kind: str) -> Column:
+    """Array of (kind, value, gap, next): the pattern's leftmost matches, each with the texts between it and its neighbours."""
+    gaps = F.split(text, pattern)
+    parts = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), gaps.alias("gap"), F.slice(gaps, F.lit(2), F.length(text) + 1).alias("next"))
     return F.transform(F.filter(parts, lambda part: part["value"].isNotNull()), lambda part: F.struct(
-        F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"), part["value"].alias("value"), part["gap"].alias("gap"), part["next"].alias("next")))
+        F.lit(kind).alias("kind"), part["value"].alias("value"), part["gap"].alias("gap"), part["next"].alias("next")))
 
 
-def entities_in(texts: DataFrame) -> DataFrame:
-    """(id, opening, closing, start, rank, end, kind, value, before, after) for every match that passes its kind's check.
+def located(found: DataFrame) -> DataFrame:
+    """The matches of the array column ``parts`` as rows with their start and end, and the texts before and after them."""
+    kept = [c for c in found.columns if c not in ("id", "parts")]
+    near = [F.right(F.concat(F.lit(" "), "part.gap"), F.lit(NEAR_CHARS)).alias("before"), F.left(F.concat("part.next", F.lit(" ")), F.lit(NEAR_CHARS)).alias("after")]
+    each = found.dropDuplicates(["id"]).select("id", *kept, F.posexplode("parts").alias("place", "part"))
+    rows = each.select(F.struct("id", "part.kind").alias("of"), "place", *kept, "part.value", *near, (F.length("part.gap") + F.length("part.value")).alias("length"))
+    placed = chunked_running_sum(stored(rows, "matches"), "of", "place", F.col("length"), "end")
+    end = F.col("end").cast("int")
+    return placed.select("of.id", *kept, (end - F.length("value")).alias("start"), end.alias("end"), "of.kind", "value", "before", "after")
 
-    opening and closing stand for the text's first and last characters, before and after are the texts around the match.
-    """
+
+def entities_in(texts: DataFrame) -> DataFrame:
+    """Every match that passes its kind's check, with hashes of its text's first and last characters."""
     ends = [F.xxhash64(F.left("text", F.lit(40))).alias("opening"), F.xxhash64(F.right("text", F.lit(40))).alias("closing")]
-    found = texts.select("id", *ends, F.concat(*(matches("text", kind) for kind in PATTERNS)).alias("parts"))
-    each = found.select("id", "opening", "closing", F.posexplode("parts").alias("place", "part"))
-    near = [F.right(F.concat(F.lit(" "), "part.gap"), F.lit(NEAR_CHARS)).alias("before"), F.left(F.concat("part.next", F.lit(" ")), F.lit(NEAR_CHARS)).alias("after")]
-    rows = each.select(F.struct("id", "part.rank").alias("of"), "place", "opening", "closing", "part.kind", "part.value", *near, (F.length("part.gap") + F.length("part.value")).alias("length"))
-    placed = chunked_running_sum(rows, "of", "place", F.col("length"), "end").withColumn("end", F.col("end").cast("int"))
+    parts = F.concat(*(matches("text", F.lit(pattern), kind) for kind, pattern in PATTERNS.items()))
     passed = F.lit(False)
     for kind, check in CHECKS.items():
         passed = F.when(F.col("kind") == kind, check(F.col("value"))).otherwise(passed)
-    return placed.where(passed).select("of.id", "opening", "closing", (F.col("end") - F.length("value")).alias("start"), "of.rank", "end", "kind", "value", "before", "after")
+    return located(texts.where(has_entities("text")).select("id", *ends, parts.alias("parts"))).where(passed)
 
 
 def has_entities(text: str) -> Column:
@@ -96,41 +100,49 @@ def falls_in(terms: DataFrame):
     return lambda word: F.substring(F.lit(marks), place(word) + 1, F.lit(1)) == F.lit(b"\1")
 
 
+def independent(entities: DataFrame) -> DataFrame:
+    """(kind, value, id, source) for each entity's documents: copies of one text, near copies included, share a source.
+
+    A document stands alone if none of the entity's others has the same first or last characters; all the rest count as one source.
+    """
+    one = ["kind", "value"]
+    found = entities.select(*one, "id", "opening", "closing").distinct()
+    shared = [found.groupBy(*one, end).agg(F.count(F.lit(1)).alias(f"same_{end}")) for end in ("opening", "closing")]
+    counted = found.join(shared[0], [*one, "opening"]).join(shared[1], [*one, "closing"])
+    alone = (F.col("same_opening") == 1) & (F.col("same_closing") == 1)
+    return counted.select(*one, "id", F.when(alone, F.col("opening")).otherwise(F.lit(0)).alias("source"))
+
+
 def revealing_terms(entities: DataFrame, texts: DataFrame, generalise_above: float, remove_above: float, least_sources: int) -> DataFrame:
-    """(term, action) for words that disclose an entity: how it is written, "generalise" or "remove".
+    """(term, action) for words that disclose an entity, near which they stand in ``least_sources`` independent texts or more.
 
-    ``entities`` has (id, kind, value, before, after, opening, closing) for
-    each mention, ``texts`` every text of the corpus. Documents with the same
-    first or last words are taken for copies of one source, and a word must be
-    near the entity in ``least_sources`` of them.
+    ``entities`` has a row for each mention, ``texts`` every text of the corpus.
     """
-    near = entities.select("kind", "value", "opening", "closing", F.explode(F.concat(words("before"), words("after"))).alias("term")).where(F.length("term") >= 3)
-    counted = near.groupBy("kind", "value", "term", "opening", "closing").agg(F.count(F.lit(1)).alias("n"))
-    sources = F.least(F.count_distinct("opening"), F.count_distinct("closing"))
-    met = stored(counted.groupBy("kind", "value", "term").agg(F.sum("n").alias("near"), sources.alias("sources")).where(F.col("sources") >= least_sources), "near-terms")
+    one = ["kind", "value"]
+    near = entities.join(independent(entities), [*one, "id"]).select(*one, "source", F.explode(F.concat(words("before"), words("after"))).alias("term")).where(F.length("term") >= 3)
+    counted = near.groupBy(*one, "term", "source").agg(F.count(F.lit(1)).alias("n"))
+    met = stored(counted.groupBy(*one, "term").agg(F.sum("n").alias("near"), F.count(F.lit(1)).alias("sources")).where(F.col("sources") >= least_sources), "near-terms")
     if met.isEmpty():
         return met.select("term", F.lit("").alias("action"))
-    candidate = falls_in(met)
-    found = texts.select(F.explode(F.filter(words("text"), candidate)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    mentions = entities.groupBy("kind", "value").agg(F.count_distinct("id").alias("documents"))
+    found = texts.select(F.explode(F.filter(words("text"), falls_in(met))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    mentions = entities.groupBy(*one).agg(F.count_distinct("id").alias("documents"))
     known = -F.log(F.col("documents") / F.lit(texts.count()))
     disclosed = F.when(known > 0, (F.log(F.least(F.col("near") / F.col("n"), F.lit(1.0))) + known) / known).otherwise(0.0)
-    scored = met.join(found, "term").join(mentions, ["kind", "value"]).groupBy("term").agg(F.max(disclosed).alias("disclosed"))
+    scored = met.join(found, "term").join(mentions, one).groupBy("term").agg(F.max(disclosed).alias("disclosed"))
     return scored.where(F.col("disclosed") >= generalise_above).select("term", F.when(F.col("disclosed") >= remove_above, "remove").otherwise("generalise").alias("action"))
 
 
 def term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(id, start, rank, end, kind, action) for every revealing word in the texts."""
+    """(id, start, end, kind, action) for every revealing word in the texts."""
     terms = stored(terms, "revealing-terms")
-    likely = texts.where(F.exists(words("text"), falls_in(terms)) if not terms.isEmpty() else F.lit(False)).dropDuplicates(["id"])
-    runs = likely.select("id", F.posexplode(F.regexp_extract_all("text", F.lit(r"\p{L}++|\P{L}++"), F.lit(0))).alias("place", "run"))
-    runs = runs.select("id", "place", F.length("run").alias("length"), F.lower("run").alias("term"))
-    placed = chunked_running_sum(runs, "id", "place", F.col("length"), "end").join(terms, "term")
-    end = F.col("end").cast("int")
-    return placed.select("id", (end - F.col("length")).alias("start"), F.lit(len(PATTERNS)).alias("rank"), end.alias("end"), F.lit(TERM).alias("kind"), "action")
+    likely = texts.select("id", F.explode(F.array_distinct(F.filter(words("text"), falls_in(terms)))).alias("term")) if not terms.isEmpty() else texts.select("id", F.lit("").alias("term")).where(F.lit(False))
+    own = likely.join(terms, "term").groupBy("id").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), "terms", F.lit(r")(?!\p{L})"))
+    found = located(texts.join(own, "id").select("id", matches("text", pattern, TERM).alias("parts")))
+    return found.withColumn("term", F.lower("value")).join(terms, "term").select("id", "start", "end", "kind", "action")
 
 
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise_above: float = 0.8, remove_above: float = 0.9, least_sources: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise_above: float = 0.85, remove_above: float = 0.95, least_sources: int = 3) -> DataFrame:
     """``docs`` with ``personal_data``: array of (start, rank, end, kind, action), ordered by start, then kind.
 
     Places count code points, the end is exclusive. Personal data found by its
@@ -139,11 +151,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     personal data. A column named ``personal_data`` is replaced.
     """
     texts = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("id"), F.col(text).alias("text"))
-    likely = stored(texts.where(has_entities("text")).dropDuplicates(["id"]), "texts-with-entities")
-    entities = stored(entities_in(likely), "entities")
+    entities = stored(entities_in(texts), "entities")
     terms = term_spans(texts, revealing_terms(entities, texts, generalise_above, remove_above, least_sources))
     every = entities.withColumn("action", F.lit("replace")).select(terms.columns).unionByName(terms)
-    span = F.struct("start", "rank", "end", "kind", "action")
+    rank = F.array_position(F.array(*map(F.lit, [*PATTERNS, TERM])), F.col("kind")).cast("int") - 1
+    span = F.struct("start", rank.alias("rank"), "end", "kind", "action")
 
     def listed(kept: Column) -> Column:
         return F.array_sort(F.collect_list(F.when(kept, span)))
