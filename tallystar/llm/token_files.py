@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +21,72 @@ from pyspark.sql import types as T
 from tallystar.session import fresh_folder
 from tallystar.sources.extract import read_table
 
-#: Most words whose ids a task remembers, which bounds its memory.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a task remembers before it forgets those it has not met since the last time; this bounds its memory.
+REMEMBERED_WORDS = 300_000
 ROWS_AT_ONCE = 1000
 
 
 class WordEncoder:
-    """Encodes texts with a vocabulary that drops white space, remembering the ids of words it has met.
+    """Encodes texts word by word where the vocabulary allows it, remembering the ids of words it has met.
 
-    Such a tokenizer never joins characters across a space, so the ids of a
-    text are those of its space-separated parts in a row.
+    A tokenizer that drops white space never joins characters across a space, so
+    the ids of a text are those of its space-separated parts in a row. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.ids = Tokenizer.from_str(tokenizer_json), {}
+        self.tokenizer, self.ids, self.earlier = Tokenizer.from_str(tokenizer_json), {}, {}
+        self.by_word = self._ids("It's  a\n b, (c)") == self._ids("It's") + self._ids("a") + self._ids("b,") + self._ids("(c)")
+        self.parts_marks = self._ids("Word,") == self._ids("Word") + self._ids(",") and self._ids("Word.") == self._ids("Word") + self._ids(".")
+        self.plain = all([t.id for t in self.tokenizer.model.tokenize(w.lower())] == self._ids(w) for w in ("Word", "tokenizers", "Qzxjkvbw"))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> None:
+        if self.plain:  # plain letters need no normalising or splitting
+            tokens_of, own = self.tokenizer.model.tokenize, [w for w in words if w.isascii() and w.isalpha()]
+            self.ids.update((w, b"".join([t.id.to_bytes(4, "little") for t in tokens_of(w.lower())])) for w in own)
+            words = [w for w in words if not (w.isascii() and w.isalpha())]
         got = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(got.ids, "<u4").tobytes()
         ends = np.cumsum(np.bincount(np.array(got.word_ids, np.int64), minlength=len(words)) * 4).tolist()
         self.ids.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends], ends))
 
+    def recall(self, words: set[str]) -> None:
+        """Have the ids of all these words at hand."""
+        if len(self.ids) > REMEMBERED_WORDS:
+            self.ids, self.earlier = {}, self.ids
+        new = words - self.ids.keys()
+        known = new & self.earlier.keys()
+        self.ids.update((w, self.earlier[w]) for w in known)
+        new -= known
+        # A comma or full stop after letters is a token of its own.
+        cores = {w: w[:-1] for w in new if w[-1:] in (",", ".") and w[:-1].isalpha()} if self.parts_marks else {}
+        if missing := list((new - cores.keys() | set(cores.values()) | {",", "."}) - self.ids.keys()):
+            self.learn(missing)
+        self.ids.update((w, self.ids[core] + self.ids[w[-1]]) for w, core in cores.items())
+
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text and the end id."""
+        end = np.uint32(end_id).tobytes()
+        if not self.by_word:
+            got = self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+            return [np.array(g.ids, "<u4").tobytes() + end for g in got]
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids.clear()
-        if new := list(set().union(*parts) - self.ids.keys()):
-            # A comma or full stop after letters is a token of its own.
-            cores = {w: w[:-1] for w in new if w[-1:] in (",", ".") and w[:-1].isalpha()}
-            self.learn(list((set(new) - cores.keys() | set(cores.values()) | {",", "."}) - self.ids.keys()))
-            self.ids.update((w, self.ids[core] + self.ids[w[-1]]) for w, core in cores.items())
-        end, ids_of = np.uint32(end_id).tobytes(), self.ids.__getitem__
+        self.recall(set().union(*parts))
+        ids_of = self.ids.__getitem__
         return [b"".join(map(ids_of, p)) + end for p in parts]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a tokenizer, kept for the next tasks of the same worker."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text",
                  row_group_bytes: int = 32 << 20, page_bytes: int = 256 << 10) -> None:
     """Write the documents' token ids to a new folder, in ascending order of ``key`` over its files.
@@ -76,7 +106,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, k
     schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(c, t) for c, t in own.items()])
 
     def encode(batches):
-        encoder, before = WordEncoder(tokenizer), 0
+        encoder, before = encoder_for(tokenizer), 0
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 b = whole.slice(at, ROWS_AT_ONCE)
@@ -100,7 +130,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     blocks = rows.groupBy("block").agg(F.sum("n_tokens").alias("n"))  # a row for each file
     before = F.coalesce(F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return rows.join(blocks.select("block", before.alias("_before")), "block").withColumn("start", F.col("_before") + F.col("block_start")).drop("_before")
+    return rows.join(F.broadcast(blocks.select("block", before.alias("_before"))), "block").withColumn("start", F.col("_before") + F.col("block_start")).drop("_before")
 
 
 def checksums(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
