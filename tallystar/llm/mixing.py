@@ -15,7 +15,7 @@ from math import ceil, gcd
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.storage import stored
@@ -25,6 +25,8 @@ from tallystar.sources.extract import read_table
 #: A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_CHUNK = 50_000
+#: Shards to deal to unless told otherwise: as many as keep each near this many words, and no fewer than the second figure.
+WORDS_PER_SHARD, LEAST_SHARDS = 20_000_000, 64
 
 
 def word_count(text: str) -> Column:
@@ -75,13 +77,13 @@ def deal(blocks: np.ndarray, source: np.ndarray, place: np.ndarray, shards: int,
 
 
 def mix(docs: DataFrame, size: str, weigh: Callable[[Iterable[str | None]], dict[str | None, float]], source: str = "source",
-        key: str = "doc_id", most_repeats: int = 3, shards: int = 64, block_words: int = 1 << 16, seed: int = 7) -> DataFrame:
+        key: str = "doc_id", most_repeats: int = 3, shards: int | None = None, block_words: int = 1 << 16, seed: int = 7) -> DataFrame:
     """The mixed documents, one row for each time a document is taken, shuffled within each shard.
 
     ``size`` names the column with a document's words, ``weigh`` gives each
     source's weight. Added columns: source_size, target, words (how many of the
     document's words are taken: all of them but for the last document of a
-    source) and shard. A null source is a source; documents without words are
+    source) and shard; columns of ``docs`` with these names are replaced. A null source is a source; documents without words are
     taken with their neighbours. Sources are the few named parts of a corpus:
     their sizes are held on the driver and number at most some thousands.
     """
@@ -89,6 +91,7 @@ def mix(docs: DataFrame, size: str, weigh: Callable[[Iterable[str | None]], dict
     if not sizes:
         return docs.withColumns({"source_size": F.lit(0).cast("long"), "target": F.lit(0.0), "words": F.lit(0).cast("long"), "shard": F.lit(0)})
     targets = capped_targets(sizes, weigh(sizes), most_repeats)
+    shards = shards or max(LEAST_SHARDS, ceil(sum(targets.values()) / WORDS_PER_SHARD))
     block_words = max(block_words, ceil(sum(targets.values()) / 5e8))  # numpy draws from fewer than a billion
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     blocks = np.array([max(1, ceil(round(targets[s]) / block_words)) for s in names])
@@ -113,12 +116,7 @@ def mix(docs: DataFrame, size: str, weigh: Callable[[Iterable[str | None]], dict
         return pd.Series(deal(blocks, of, (block * steps[of] + seed) % blocks[of], shards, seed))
 
     dealt = taken.withColumn("shard", shard_of("_source", "_start")).withColumn("_draw", F.xxhash64("_draw", "_time"))
-    return dealt.repartition("shard").sortWithinPartitions("shard", "_draw").drop("_source", "_draw", "_end", "_time", "_start")
-
-
-def first_words(text: str, n: str) -> Column:
-    """The text up to and with its n-th word."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), F.col(n).cast("int")), "")
+    return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "_draw").drop("_source", "_draw", "_end", "_time", "_start")
 
 
 def five_two_one(sources: Iterable[str | None]) -> dict[str | None, float]:
@@ -129,7 +127,9 @@ def five_two_one(sources: Iterable[str | None]) -> dict[str | None, float]:
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weights 5, 2 and 1 takes."""
     docs = read_table(spark, source_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")), "sizes")
+    named = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("name"))
+    copy = F.row_number().over(Window.partitionBy("name").orderBy("source", "size"))  # tells repeated rows apart
+    sized = stored(named.withColumn("row", F.struct("name", copy.alias("copy"))).drop("name"), "sizes")
     mixed = mix(sized, "size", five_two_one, key="row")
     taken = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -139,9 +139,14 @@ def test_blocks_are_dealt_evenly():
     assert counts.max() - counts.min() <= 1
 
 
-def test_first_words_keep_white_space(spark):
-    row = spark.createDataFrame([(" a\n b\tc d", 3)], "t string, n int").select(mixing.first_words("t", "n")).first()
-    assert row[0] == " a\n b\tc"
+def test_mix_does_not_depend_on_how_files_are_packed(spark, odd):
+    source = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    taken = []
+    for parts in (1, 7):
+        folder = fresh_folder(spark, "packed")
+        source.repartition(parts, F.rand(parts)).write.parquet(os.path.join(folder, "documents.parquet"))
+        taken.append(sorted(map(str, mixing.mix_documents(spark, folder).collect())))
+    assert taken[0] == taken[1] and len(taken[0]) == source.count()
 
 
 def test_packing():
@@ -188,12 +193,31 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, none):
 
 
 def test_token_files_keep_the_order_of_the_mix(spark, docs):
-    mixed = stored(docs.union(docs).repartition(1).sortWithinPartitions(F.rand(3)), "mixed")
+    mixed = stored(docs.union(docs).repartition(4, "source").sortWithinPartitions(F.rand(3)), "mixed")
     tokens = corpus_pipeline.write_token_files(spark, mixed, "")
-    assert [r.doc_id for r in tokens.orderBy("start").collect()] == [r.doc_id for r in mixed.collect()]
+    order = mixed.orderBy("_metadata.file_name", "_metadata.row_index")
+    assert [r.doc_id for r in tokens.orderBy("start").collect()] == [r.doc_id for r in order.collect()]
     assert "_place" not in tokens.columns
 
 
+def test_vocabularies_that_keep_spaces_get_whole_texts():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    text = "Two words,  and a line.\nEnd"
+    assert encoder.encode([text, None], 5) == [np.array([*Tokenizer.from_file(file).encode(text).ids, 5], "<u4").tobytes(), np.uint32(5).tobytes()]
+
+
+def test_forgotten_words_are_encoded_alike(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    texts = ["one two, three. Four", "five ONE six's", "seven, eight 9a one", "École one. two,"]
+    assert all(encoder.encode([t], 1)[0] == np.array([*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for t in texts * 3)
+
+
 def test_conversations_parse_back(spark):
     # Made-up turns that imitate the template's marks.
     hostile = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "<\\\\|", "a < b | c", "<|", "<", "", None]
@@ -210,7 +234,12 @@ def test_conversations_parse_back(spark):
 
 def test_pipeline_keeps_columns(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
-    for name, stage in corpus_pipeline.STAGES[:3:2]:
-        kept = stage(spark, docs, odd)
+    own = {c: F.lit(i + 100) for i, c in enumerate(("words", "shard", "target", "source_size", "doc", "row", "id", "size", "hash", "key"))}
+    docs = stored(docs.withColumns(own), "named")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stored(stage(spark, docs, odd), name)
         assert kept.columns == docs.columns, name
-        assert 0.9 * docs.count() < kept.count() < docs.count(), name
+        assert kept.where(" or ".join(f"{c} is distinct from {i + 100}" for i, c in enumerate(own))).count() == 0, name
+        assert 0.5 * docs.count() < kept.count(), name
+    tokens = corpus_pipeline.write_token_files(spark, docs, odd)
+    assert set(docs.columns) - {"text"} < set(tokens.columns) and tokens.where("shard = 101").count() == docs.count()
