@@ -38,17 +38,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Whole documents as often as the mix takes them; the last one of a source is left out if that ends nearer its target."""
-    mixed = mixing.mix(docs.withColumn("_size", mixing.word_count("text")), "_size", mixing.five_two_one)
-    return mixed.where(2 * F.col("words") >= F.col("_size")).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("source"), F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("id"), mixing.word_count("text").alias("size"))
+    mixed = mixing.mix(rows, "size", mixing.five_two_one, key="id")
+    return mixed.where(2 * F.col("words") >= F.col("size")).select("row.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The token files' rows: ids and place of every document, with its other columns.
 
-    Files keep the order in which the documents are stored, as the mix has shuffled them.
+    Files keep the order in which the documents are stored, as the mix has
+    shuffled them: by file name, then place in the file.
     """
     path = fresh_folder(spark, "tokens")
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    placed = docs.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
     token_files.write_tokens(placed, path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), END_ID, key="_place")
     return token_files.read_tokens(spark, path).drop("_place")
 
