@@ -396,6 +396,12 @@ def slice_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.slice_measures(read_table(spark, source_dir, "slice_requests"), _star_once(spark, source_dir))
 
 
+def slice_measures_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date, year-over-year and month-over-month measures of every report request, with card labels."""
+
+    return requests.slice_measures_time(read_table(spark, source_dir, "slice_requests"), _star_once(spark, source_dir))
+
+
 # ---- single steps of the cleaning ---------------------------------------------
 
 def parse_sale_date(spark: SparkSession, source_dir: str) -> DataFrame:

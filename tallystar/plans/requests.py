@@ -3,18 +3,18 @@
 A request names measures, group-by attributes (``table.column``), filters
 (attribute in values) and a period grain. All requests are answered by one
 plan: sales are summed up to the attributes and periods that requests name, each
-such row is matched to the requests whose filters it passes by an equi-join on
-(attribute, value), rows are keyed by the request's group-by values and period,
-and one aggregate computes every base measure. Repeated requests are evaluated once.
-Unfiltered requests share one aggregate per distinct (group-by, grain) shape.
+such cell looks up the requests whose filters it passes in an index of values,
+and one aggregate computes every base measure. Requests that ask the same are
+evaluated once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import safe_ratio
+from tallystar.functions.labels import percent_label, points_label
+from tallystar.functions.money import blank_aware_difference, relative_change, safe_ratio
 from tallystar.plans.star import Star
 from tallystar.schema import STAR_SCHEMAS
 
@@ -111,30 +111,61 @@ def wide_star(star: Star) -> DataFrame:
 
 
 SUMS = ["net_revenue", "gross_revenue", "gross_profit", "total_cost", "net_quantity"]
+#: Parts into which cells are dealt to meet the requests that take all of them.
+SLOTS = 64
+FILTERS = "array<struct<attribute:string,values:array<string>>>"
 
 
-def request_cells(wide: DataFrame, valid: DataFrame) -> DataFrame:
-    """The wide star summed up to what the requests can tell apart.
+def answerable(requests_df: DataFrame) -> DataFrame:
+    """(request_id, measures, group_by, filters, period_grain) of requests that name known attributes and grains only."""
+    known_a = _lits(KNOWN_ATTRIBUTES)
+    named = F.concat(F.col("group_by"), F.transform("filters", lambda f: f["attribute"]))
+    valid = requests_df.where(F.forall(named, lambda a: F.array_contains(known_a, a)) & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS)))
+    return valid.select("request_id", F.array_distinct("measures").alias("measures"), "group_by", F.col("filters").cast(FILTERS).alias("filters"), "period_grain").dropDuplicates(["request_id"])
+
+
+def same_question(*parts: str) -> Column:
+    """A name for the content of some columns: requests that ask the same are answered once."""
+    return F.md5(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}))
+
+
+def named_attributes(asks: DataFrame, dated: bool | None = None) -> list[str]:
+    """The attributes by which requests group or filter, at most all known ones; those of dates, or those of all else, on demand."""
+    found = asks.select(F.explode(F.concat("group_by", F.transform("filters", lambda f: f["attribute"])))).distinct().collect()
+    return sorted(r[0] for r in found if dated is None or r[0].startswith(_DATE_PREFIX) == dated)
 
-    One row per combination of the attributes that they name, the customer, and
-    the month (or the day, if any request is by day), with the sales' sums and
-    counts. Requests then work on these rows instead of on sales.
+
+def meet(cells: DataFrame, asks: DataFrame) -> DataFrame:
+    """Every cell, with its attributes in the map ``attrs``, joined to each of the ``asks`` whose ``filters`` it passes.
+
+    Each ask is listed in an index under the values of the one filter that has
+    the fewest. A cell looks its own values up there and then checks the other
+    filters by itself, so conditions are never counted or turned into rows.
+    Asks without filters take every cell and are listed under each of its slots.
     """
-    named = F.explode(F.concat("group_by", F.transform("filters", lambda f: f["attribute"])))
-    used = sorted(r[0] for r in valid.select(named).distinct().collect())  # among KNOWN_ATTRIBUTES
-    daily = valid.where(F.col("period_grain") == "day").limit(1).count() > 0
-    grains = GRAINS if daily else GRAINS[1:]
-    keys = {f"_a{i}": F.col("attrs")[a] for i, a in enumerate(used)} | {f"_p{i}": F.col("periods")[g] for i, g in enumerate(grains)}
-    cells = wide.groupBy("customer_id", "month_unit", (F.col("day_unit") if daily else F.lit(None).cast("int")).alias("day_unit"),
-                         *[v.alias(k) for k, v in keys.items()]).agg(
-        *[F.sum(c).alias(c) for c in SUMS], F.count("sale_id").alias("sales"),
-        F.sum("discount_pct").alias("discount_sum"), F.count("discount_pct").alias("discounts"))
+    fewest = F.array_min(F.transform("filters", lambda f: F.struct(F.size(f["values"]).alias("n"), f["attribute"].alias("attribute"), F.array_distinct(f["values"]).alias("values"))))
+    slots = F.struct(F.lit(0).alias("n"), F.lit("").alias("attribute"), F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: i.cast("string")).alias("values"))
+    listed = asks.withColumn("_by", F.coalesce(fewest, slots)).select("*", F.col("_by.attribute").alias("_attribute"), F.explode("_by.values").alias("_value")).drop("_by")
+    used = [r[0] for r in listed.select("_attribute").distinct().collect()]  # at most all known attributes
+    slot = F.struct(F.lit("").alias("key"), F.pmod(F.xxhash64(*[c for c in cells.columns if c not in ("attrs", "periods")]), F.lit(SLOTS)).cast("string").alias("value"))
+    own = F.filter(F.array_append(F.map_entries("attrs"), slot), lambda e: e["key"].isin(used))
+    found = cells.select("*", F.inline(own).alias("_attribute", "_value")).join(listed, ["_attribute", "_value"])
+    return found.where(F.forall("filters", lambda f: F.array_contains(f["values"], F.col("attrs")[f["attribute"]]))).drop("_attribute", "_value")
 
-    def back(names: list[str], prefix: str) -> Column:
-        pairs = [x for i, n in enumerate(names) for x in (F.lit(n), F.col(f"{prefix}{i}"))]
-        return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
 
-    return cells.withColumns({"row_id": F.monotonically_increasing_id(), "attrs": back(used, "_a"), "periods": back(grains, "_p")}).drop(*keys)
+def as_map(names: list[str], prefix: str) -> Column:
+    """A map from names to the columns numbered in their order."""
+    pairs = [x for i, n in enumerate(names) for x in (F.lit(n), F.col(f"{prefix}{i}"))]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+
+
+def request_cells(wide: DataFrame, valid: DataFrame) -> DataFrame:
+    """The wide star summed up to what the requests can tell apart: named attributes, customer and periods."""
+    used, grains = named_attributes(valid), [r[0] for r in valid.where("period_grain is not null").select("period_grain").distinct().collect()]
+    keys = {f"_a{i}": F.col("attrs")[a] for i, a in enumerate(used)} | {f"_p{i}": F.col("periods")[g] for i, g in enumerate(grains)}
+    cells = wide.groupBy("customer_id", *[v.alias(k) for k, v in keys.items()]).agg(
+        *[F.sum(c).alias(c) for c in SUMS], F.count("sale_id").alias("sales"), F.sum("discount_pct").alias("discount_sum"), F.count("discount_pct").alias("discounts"))
+    return cells.withColumns({"attrs": as_map(used, "_a"), "periods": as_map(grains, "_p")}).drop(*keys)
 
 
 def _measure_aggs() -> list[Column]:
@@ -173,271 +204,123 @@ def _period(grain: Column) -> Column:
     return F.when(grain.isNotNull(), F.col("periods")[grain])
 
 
-def _base_cells(valid: DataFrame, wide: DataFrame) -> DataFrame:
-    """(request_id, group, period, base aggregates) for every valid request."""
-    conds = _conds(valid, "filters")
-    matched = _match(wide.select("row_id", F.explode("attrs").alias("attribute", "value")), conds, "row_id")
-    rows = matched.join(valid.select("request_id", "group_by", "period_grain"), "request_id").join(wide, "row_id")
-    filtered = rows.groupBy("request_id", _group_key(F.col("group_by")).alias("group"),
-                            _period(F.col("period_grain")).alias("period")).agg(*_measure_aggs())
-    plain = valid.where(F.size("filters") == 0).withColumn("_shape", F.to_json(F.struct("group_by", "period_grain")))
-    shapes = plain.select("_shape", "group_by", "period_grain").distinct().collect()
-    if not shapes:
-        return filtered
-    expanded = wide.select("*", F.explode(F.array(*[
-        F.struct(F.lit(sh["_shape"]).alias("_shape"),
-                 _group_key(_lits(list(sh["group_by"]))).alias("group"),
-                 _period(F.lit(sh["period_grain"])).alias("period"))
-        for sh in shapes
-    ])).alias("_s")).select("*", "_s.*").drop("_s")
-    cells = expanded.groupBy("_shape", "group", "period").agg(*_measure_aggs())
-    answered = cells.join(plain.select("_shape", "request_id"), "_shape").drop("_shape")
-    return filtered.unionByName(answered)
-
-
 def slice_measures(requests_df: DataFrame, star: Star) -> DataFrame:
     """Every known measure of every request, per group and period, in long form.
 
     Columns: request_id, group (``attribute=value`` texts in the request's
     group-by order), period (null without a grain), measure, value (double).
     Requests naming unknown attributes or grains are skipped, and unknown
-    measure names are ignored. Filtered requests match fact rows through an
-    equi-join on (attribute, value); the distinct (group-by, grain) shapes of
-    unfiltered requests are few (bounded by the attribute vocabulary) and are
-    read as metadata to expand each fact row once per shape, as grouping sets
-    do. Time measures follow ``time_measures``.
+    measure names are ignored. Time measures are those of ``slice_measures_time``.
     """
-    known_a = _lits(KNOWN_ATTRIBUTES)
-    valid = requests_df.where(
-        F.forall(F.concat(F.col("group_by"), F.transform("filters", lambda f: f["attribute"])),
-                 lambda a: F.array_contains(known_a, a))
-        & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS))
-    )
-    # Requests that ask the same are evaluated once, for the first of them.
-    content = ["measures", "group_by", "filters", "period_grain"]
-    alike = valid.select("request_id", F.to_json(F.struct(*content), {"ignoreNullFields": "false"}).alias("_asks"), *content)
-    firsts = alike.groupBy("_asks").agg(F.min("request_id").alias("_first"))
-    asked_by = alike.join(firsts, "_asks").select("_first", "request_id").distinct()
-    valid = alike.join(firsts, (alike["_asks"] == firsts["_asks"]) & (F.col("request_id") == F.col("_first"))).select("request_id", *content)
-    valid = valid.dropDuplicates(["request_id"]).checkpoint()
-    # The cells of the star are read by four branches (matching and shapes, for
-    # base and time measures); a reliable checkpoint builds them once and fixes
-    # their row ids.
-    wide = request_cells(wide_star(star), valid).checkpoint()
-    # Base cells feed both the base measures and the current side of the time
-    # measures; a reliable checkpoint in the shared folder computes them once.
-    cells = _base_cells(valid.select("request_id", "group_by", "filters", "period_grain"), wide).checkpoint()
-    base = cells.join(valid.select("request_id", F.filter("measures", lambda m: F.array_contains(
-        _lits(BASE_MEASURES), m)).alias("measures")), "request_id")
-    current = cells.select("request_id", "group", "period", F.col("revenue"),
-                           F.col("gross_profit_total").alias("profit"), "transactions")
-    answers = _measure_values(base).unionByName(time_measures(valid, star, current, wide)).withColumnRenamed("request_id", "_first")
-    return answers.join(asked_by, "_first").select("request_id", "group", "period", "measure", "value")
+    valid = answerable(requests_df).withColumn("ask", same_question("filters", "group_by", "period_grain")).checkpoint()
+    based = valid.withColumn("measures", F.array_intersect("measures", _lits(BASE_MEASURES))).where(F.size("measures") > 0)
+    asks = based.select("ask", "filters", "group_by", "period_grain").dropDuplicates(["ask"])
+    cells = request_cells(wide_star(star), asks).checkpoint()
+    rows = meet(cells, asks).withColumns({"group": _group_key(F.col("group_by")), "period": _period(F.col("period_grain"))})
+    totals = rows.groupBy("ask", "group", "period").agg(*_measure_aggs())
+    base = _measure_values(totals.join(based.select("request_id", "ask", "measures"), "ask"))
+    return base.unionByName(slice_measures_time(requests_df, star).drop("label"))
 
 
 # ---- time measures per request ---------------------------------------------------------
 
 _DATE_PREFIX = "dim_date."
-MONTHLY_TIME = {"revenue_ytd"}
-
-
-def _is_date(a: Column) -> Column:
-    return a.startswith(_DATE_PREFIX)
+#: Month spans of a cell: how many months back, by the prefix of the sums over them.
+SHIFTS = {"now": 0, "year": 12, "month": 1}
 
 
-def _calendar(star: Star) -> DataFrame:
-    """Calendar days with their date attributes as text, period keys and units.
-
-    ``unit`` is the month index for month, quarter, year or no grain and the
-    day number for day grain; the shifted units are those a year and a month
-    earlier (a day shifted by months clamps to the month end).
-    """
+def calendar_days(star: Star) -> DataFrame:
+    """The calendar's days with their attributes as text in the map ``attrs``, period keys, month number and the days of that month in the calendar."""
     d = star.dim_date
-    pairs = []
-    for c in d.columns:
-        pairs += [F.lit(f"{_DATE_PREFIX}{c}"), F.col(c).cast("string")]
-    epoch = F.lit("1970-01-01").cast("date")
+    pairs = [x for c in d.columns for x in (F.lit(f"{_DATE_PREFIX}{c}"), F.col(c).cast("string"))]
     month = (F.col("year") * 12 + F.col("month_number") - 1).cast("int")
-    return d.select(
-        "date_id", F.create_map(*pairs).alias("dattrs"),
-        F.create_map(
-            F.lit("day"), F.col("date").cast("string"), F.lit("month"), F.col("year_month"),
-            F.lit("quarter"), F.concat(F.col("year").cast("string"), F.lit("-"), F.col("quarter")),
-            F.lit("year"), F.col("year").cast("string"),
-        ).alias("periods"),
-        month.alias("month_unit"), (month - 12).alias("month_unit_y"), (month - 1).alias("month_unit_m"),
-        F.datediff("date", epoch).alias("day_unit"),
-        F.datediff(F.add_months("date", -12), epoch).alias("day_unit_y"),
-        F.datediff(F.add_months("date", -1), epoch).alias("day_unit_m"),
-        (F.col("year") * 12).cast("int").alias("year_first_month"),
-    )
-
-
-def _match(long: DataFrame, conds: DataFrame, row_key: str) -> DataFrame:
-    """(request_id, row_key) of rows passing every condition of their request."""
-    long = long.join(conds.select("attribute").distinct(), "attribute", "left_semi")
-    return long.join(conds, ["attribute", "value"]).groupBy("request_id", row_key, "n_filters").agg(
-        F.count_distinct("filter_no").alias("_hits")).where(F.col("_hits") == F.col("n_filters")).select("request_id", row_key)
-
-
-def _conds(reqs: DataFrame, filters_col: str) -> DataFrame:
-    return reqs.where(F.size(filters_col) > 0).select(
-        "request_id", F.size(filters_col).alias("n_filters"), F.posexplode(filters_col).alias("filter_no", "f"),
-    ).select("request_id", "n_filters", "filter_no", F.col("f.attribute").alias("attribute"),
-             F.explode(F.array_distinct(F.col("f.values"))).alias("value"))
-
-
-def _unit(suffix: str = "") -> Column:
-    return F.when(F.col("period_grain") == "day", F.col(f"day_unit{suffix}")).otherwise(F.col(f"month_unit{suffix}"))
-
-
-def _shape_rows(df: DataFrame, shapes: list, key_col: str, by_col: str, values_from: str) -> DataFrame:
-    """Each row of ``df`` once per shape: (shape key, grain, values of the shape's attributes)."""
-    return df.select("*", F.explode(F.array(*[
-        F.struct(F.lit(sh[key_col]).alias("_key"), F.lit(sh["period_grain"]).cast("string").alias("period_grain"),
-                 F.transform(_lits(list(sh[by_col])) if sh[by_col] else F.array().cast("array<string>"),
-                             lambda a: F.coalesce(F.col(values_from)[a], F.lit(""))).alias("_vals"))
-        for sh in shapes
-    ])).alias("_s")).select("*", "_s._key", "_s.period_grain", "_s._vals").drop("_s")
+    days = d.select("date", F.create_map(*pairs).alias("attrs"), month.alias("month"), F.create_map(
+        F.lit("day"), F.col("date").cast("string"), F.lit("month"), F.col("year_month"),
+        F.lit("quarter"), F.concat(F.col("year").cast("string"), F.lit("-"), F.col("quarter")), F.lit("year"), F.col("year").cast("string")).alias("periods"))
+    return days.join(days.groupBy("month").agg(F.count(F.lit(1)).alias("month_days"), F.max("date").alias("month_end")), "month")
 
 
-def time_measures(requests_df: DataFrame, star: Star, current: DataFrame, wide: DataFrame) -> DataFrame:
-    """Year-over-year, month-over-month and year-to-date measures per request, group and period.
+def spans(star: Star, dates: DataFrame) -> DataFrame:
+    """(dates, gd, period, span, month, date): the days over which each cell of the calendar is summed, as whole months or single days.
 
-    A cell's current dates are the calendar days in its period that pass the
-    request's date filters and carry its date group-by values. Each such day
-    maps to the whole month a year (or a month) earlier, or at day grain to
-    the same day a year (or a month) earlier; the shifted and year-to-date
-    input passes the request's other filters only, so date filters choose
-    periods without restricting what they compare with. Year-to-date runs
-    from 1 January to the cell's last selected month (or day at day grain).
-    ``current`` holds the cells' current revenue, profit and
-    transactions (request_id, group, period, revenue, profit, transactions);
-    ``wide`` holds the sales summed up by ``request_cells``. Returns long rows (request_id, group, period, measure, value) with
-    non-null values only.
+    ``dates`` has the distinct date questions: filters, group_by and
+    period_grain. A cell is a period with a set of date members. The span "now"
+    is its own days; "year" and "month" are these moved back twelve months and
+    one; "ytd" runs from 1 January to the cell's last day. A month that lies in
+    the cell with all its days moves whole, other days and all at day grain move
+    singly, to the end of shorter months, and count once. ``date`` is null for whole months.
     """
-    known_a = _lits(KNOWN_ATTRIBUTES)
-    reqs = requests_df.where(
-        F.forall(F.concat(F.col("group_by"), F.transform("filters", lambda f: f["attribute"])),
-                 lambda a: F.array_contains(known_a, a))
-        & (F.col("period_grain").isNull() | F.col("period_grain").isin(GRAINS))
-    ).select(
-        "request_id", "group_by", "period_grain",
-        F.filter("measures", lambda m: F.array_contains(_lits(TIME_MEASURES), m)).alias("measures"),
-        F.filter("filters", lambda f: _is_date(f["attribute"])).alias("date_filters"),
-        F.filter("filters", lambda f: ~_is_date(f["attribute"])).alias("other_filters"),
-        F.filter("group_by", lambda a: _is_date(a)).alias("date_by"),
-        F.filter("group_by", lambda a: ~_is_date(a)).alias("other_by"),
-    ).where(F.size("measures") > 0)
-    reqs = reqs.withColumns({
-        "sel_key": F.when(F.size("date_filters") > 0, F.concat(F.lit("r"), F.col("request_id").cast("string")))
-        .otherwise(F.to_json(F.struct("period_grain", "date_by"))),
-        "nb_key": F.when(F.size("other_filters") > 0, F.concat(F.lit("r"), F.col("request_id").cast("string")))
-        .otherwise(F.to_json(F.struct("period_grain", "other_by"))),
-    })
-
-    # Calendar selection: (sel_key, date group values, period, units).
-    cal = _calendar(star)
-    sel_cols = [
-        "sel_key", "gd", F.when(F.col("period_grain").isNotNull(), F.col("periods")[F.col("period_grain")]).alias("period"),
-        _unit().alias("unit"), _unit("_y").alias("unit_y"), _unit("_m").alias("unit_m"),
-        F.col("month_unit"), F.col("period_grain"),
-    ]
-    cal_long = cal.select("date_id", F.explode("dattrs").alias("attribute", "value"))
-    picked = _match(cal_long, _conds(reqs, "date_filters"), "date_id")
-    sel_f = picked.join(reqs.select("request_id", "sel_key", "date_by", "period_grain"), "request_id").join(cal, "date_id")
-    sel_f = sel_f.withColumn("gd", F.transform("date_by", lambda a: F.coalesce(F.col("dattrs")[a], F.lit(""))))
-    parts = [sel_f.select(*sel_cols)]
-    shapes = reqs.where(F.size("date_filters") == 0).select("sel_key", "period_grain", "date_by").distinct().collect()
-    if shapes:
-        sel_u = _shape_rows(cal, shapes, "sel_key", "date_by", "dattrs").withColumnsRenamed({"_key": "sel_key", "_vals": "gd"})
-        parts.append(sel_u.select(*sel_cols))
-    sel = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    sel = sel.distinct()
-
-    # Shifted input: fact rows passing the other filters, per (nb_key, other group values, unit).
-    wide_long = wide.select("row_id", F.explode("attrs").alias("attribute", "value"))
-    rows = _match(wide_long, _conds(reqs, "other_filters"), "row_id").join(
-        reqs.select("request_id", "nb_key", "other_by", "period_grain"), "request_id").join(wide, "row_id")
-    rows = rows.withColumn("go", F.transform("other_by", lambda a: F.coalesce(F.col("attrs")[a], F.lit(""))))
-    nb_cols = ["nb_key", "go", _unit().alias("unit"), "net_revenue", "gross_profit", "sales"]
-    nb_parts = [rows.select(*nb_cols)]
-    shapes2 = reqs.where(F.size("other_filters") == 0).select("nb_key", "period_grain", "other_by").distinct().collect()
-    if shapes2:
-        nb_u = _shape_rows(wide, shapes2, "nb_key", "other_by", "attrs").withColumnsRenamed({"_key": "nb_key", "_vals": "go"})
-        nb_parts.append(nb_u.select(*nb_cols))
-    nb_rows = nb_parts[0] if len(nb_parts) == 1 else nb_parts[0].unionByName(nb_parts[1])
-    nb = nb_rows.groupBy("nb_key", "go", "unit").agg(
-        F.sum("net_revenue").alias("rev"), F.sum("gross_profit").alias("profit"), F.sum("sales").alias("trans"))
-
-    keys = reqs.select("request_id", "sel_key", "nb_key", "group_by", "date_by", "other_by", "measures", "period_grain")
-    cells_sel = keys.drop("period_grain").join(sel, "sel_key")
-    per_req_nb = keys.select("request_id", "nb_key").join(nb, "nb_key").drop("nb_key")
-    cell = ["request_id", "gd", "go", "period"]
-
-    def shifted(unit_col: str, prefix: str) -> DataFrame:
-        s2 = cells_sel.select("request_id", "gd", "period", F.col(unit_col).alias("unit"))
-        return s2.join(per_req_nb, ["request_id", "unit"]).groupBy(*cell).agg(
-            F.sum("rev").alias(f"{prefix}_rev"), F.sum("profit").alias(f"{prefix}_profit"), F.sum("trans").alias(f"{prefix}_trans"))
-
-    py, pm = shifted("unit_y", "y"), shifted("unit_m", "m")
-    # Year to date: the running sum over each (request, group, year) read as of
-    # the cell's last selected unit; query rows are ordered among the sums.
-    day_epoch = F.lit("1970-01-01").cast("date")
-
-    def year_of(unit: Column, grain: Column) -> Column:
-        return F.when(grain == "day", F.year(F.date_add(day_epoch, unit))).otherwise(F.floor(unit / 12)).cast("int")
-
-    last = cells_sel.groupBy("request_id", "gd", "period", "period_grain").agg(F.max("unit").alias("unit"))
-    last = last.withColumn("year", year_of(F.col("unit"), F.col("period_grain")))
-    nb_grain = per_req_nb.join(keys.select("request_id", "period_grain"), "request_id")
-    nb_grain = nb_grain.withColumn("year", year_of(F.col("unit"), F.col("period_grain")))
-    running = Window.partitionBy("request_id", "go", "year").orderBy("unit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = nb_grain.select("request_id", "go", "year", "unit", F.sum("rev").over(running).alias("cum"),
-                           F.lit(None).cast("array<string>").alias("gd"), F.lit(None).cast("string").alias("period"),
-                           F.lit(0).alias("_q"))
-    asks = last.join(nb_grain.select("request_id", "year", "go").distinct(), ["request_id", "year"]).select(
-        "request_id", "go", "year", "unit", F.lit(None).cast(sums.schema["cum"].dataType).alias("cum"),
-        "gd", "period", F.lit(1).alias("_q"))
-    asof = Window.partitionBy("request_id", "go", "year").orderBy("unit", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ytd = sums.unionByName(asks).withColumn("ytd_rev", F.last("cum", ignorenulls=True).over(asof)).where(
-        (F.col("_q") == 1) & F.col("ytd_rev").isNotNull()).select(*cell, "ytd_rev")
-    shifted_cells = py.join(pm, cell, "full").join(ytd, cell, "full")
-
-    def group_key(df: DataFrame) -> DataFrame:
-        full = F.transform("group_by", lambda a: F.concat(a, F.lit("="), F.when(
-            _is_date(a), F.element_at("gd", F.array_position("date_by", a).cast("int"))
-        ).otherwise(F.element_at("go", F.array_position("other_by", a).cast("int")))))
-        return df.join(keys.select("request_id", "group_by", "date_by", "other_by", "measures"), "request_id").withColumn("group", full)
-
-    keyed = group_key(shifted_cells).withColumn("_p", F.coalesce("period", F.lit("")))
-    cur = current.withColumn("_p", F.coalesce("period", F.lit(""))).join(keys.select("request_id", "measures"), "request_id")
-    both = keyed.drop("measures").join(cur.drop("period"), ["request_id", "group", "_p"], "full")
-    both = both.join(keys.select("request_id", F.col("measures").alias("_m")), "request_id").withColumn(
-        "period", F.when(F.col("_p") != "", F.col("_p")))
+    members = F.transform("group_by", lambda a: F.coalesce(F.col("attrs")[a], F.lit("")))
+    found = meet(calendar_days(star), dates).select("dates", members.alias("gd"), _period(F.col("period_grain")).alias("period"), "period_grain", "month", "date", "month_days", "month_end")
+    cell = ["dates", "gd", "period"]
+    months = found.groupBy(*cell, "period_grain", "month", "month_days", "month_end").agg(F.collect_list("date").alias("days"), F.max("date").alias("last"))
+    whole = (F.size("days") == F.col("month_days")) & ~F.col("period_grain").eqNullSafe(F.lit("day"))
+    moved = [F.struct(F.lit(name).alias("span"), (F.col("month") - back).alias("month"), F.when(whole, F.array(F.lit(None).cast("date"))).otherwise(
+        F.transform("days", lambda d: F.add_months(d, F.lit(-back)))).alias("days")) for name, back in SHIFTS.items()]
+    shifted = months.select(*cell, F.inline(F.array(*moved))).select(*cell, "span", "month", F.explode("days").alias("date")).distinct()
+
+    last = months.groupBy(*cell).agg(F.max(F.struct("last", "month", "month_end")).alias("end")).select(*cell, "end.*")
+    before = F.filter(F.sequence(F.col("month") - F.col("month") % 12, F.col("month")), lambda m: (m < F.col("month")) | (F.col("last") == F.col("month_end")))
+    full = last.select(*cell, F.lit("ytd").alias("span"), F.explode(before).alias("month"), F.lit(None).cast("date").alias("date"))
+    part = last.where("last < month_end").select(*cell, F.lit("ytd").alias("span"), "month", F.explode(F.sequence(F.trunc("last", "month"), "last")).alias("date"))
+    return shifted.unionByName(full).unionByName(part)
+
+
+def member_sums(star: Star, others: DataFrame) -> DataFrame:
+    """(others, go, month, date, revenue, profit, transactions) per set of members that are no dates, for each month (date null) and each day.
+
+    ``others`` has the distinct questions about all but dates: filters and group_by. Undated sales are left out.
+    """
+    used = named_attributes(others)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_unit"))
+    cells = wide_star(star).where("day_unit is not null").groupBy(F.col("month_unit").alias("month"), date.alias("date"), *[F.col("attrs")[a].alias(f"_a{i}") for i, a in enumerate(used)]).agg(
+        F.sum("net_revenue").alias("revenue"), F.sum("gross_profit").alias("profit"), F.count("sale_id").alias("transactions"))
+    cells = cells.withColumn("attrs", as_map(used, "_a")).drop(*[f"_a{i}" for i in range(len(used))])
+    rows = meet(cells, others).withColumn("go", F.transform("group_by", lambda a: F.coalesce(F.col("attrs")[a], F.lit(""))))
+    sums = [F.sum(c).alias(c) for c in ("revenue", "profit", "transactions")]
+    daily = rows.groupBy("others", "go", "month", "date").agg(*sums).checkpoint()
+    return daily.unionByName(daily.groupBy("others", "go", "month").agg(*sums).withColumn("date", F.lit(None).cast("date")))
+
+
+def slice_measures_time(requests_df: DataFrame, star: Star) -> DataFrame:
+    """The time measures of every request, with card labels: (request_id, group, period, measure, value, label).
+
+    A cell joins a period and date members, found on calendar days that pass the
+    date filters, with other members, found among sales that pass the other
+    filters. Prior values and the year to date look at other days than the
+    cell's own, so date filters and date members don't hold there; see
+    ``spans``. Only values that are not null have a row; year-over-year changes have a label.
+    """
+    dated = answerable(requests_df).withColumn("measures", F.array_intersect("measures", _lits(TIME_MEASURES))).where(F.size("measures") > 0)
+    is_date = lambda a: a.startswith(_DATE_PREFIX)
+    split = dated.select("request_id", "measures", "group_by", "period_grain",
+                         F.filter("filters", lambda f: is_date(f["attribute"])).alias("date_filters"), F.filter("filters", lambda f: ~is_date(f["attribute"])).alias("other_filters"),
+                         F.filter("group_by", is_date).alias("date_by"), F.filter("group_by", lambda a: ~is_date(a)).alias("other_by"))
+    asked = split.withColumns({"dates": same_question("date_filters", "date_by", "period_grain"), "others": same_question("other_filters", "other_by")}).checkpoint()
+    dates = asked.select("dates", F.col("date_filters").alias("filters"), F.col("date_by").alias("group_by"), "period_grain").dropDuplicates(["dates"])
+    others = asked.select("others", F.col("other_filters").alias("filters"), F.col("other_by").alias("group_by")).dropDuplicates(["others"])
+
+    both = asked.select("dates", "others").distinct().join(spans(star, dates), "dates").withColumn("date", F.coalesce("date", F.lit("0001-01-01").cast("date")))
+    sums = member_sums(star, others).withColumn("date", F.coalesce("date", F.lit("0001-01-01").cast("date")))
+    named = {f"{span}_{c}": F.sum(F.when(F.col("span") == span, F.col(c))) for span in (*SHIFTS, "ytd") for c in ("revenue", "profit", "transactions")}
+    cells = both.join(sums, ["others", "month", "date"]).groupBy("dates", "others", "gd", "go", "period").agg(*[v.alias(k) for k, v in named.items()])
+
     values = {
-        "revenue_ytd": F.col("ytd_rev"),
-        "revenue_prior_year": F.col("y_rev"), "revenue_yoy": _change("revenue", "y_rev"),
-        "revenue_prior_month": F.col("m_rev"), "revenue_mom": _change("revenue", "m_rev"),
-        "profit_prior_year": F.col("y_profit"), "profit_yoy": _change("profit", "y_profit"),
-        "margin_prior_year": safe_ratio("y_profit", "y_rev"),
-        "margin_yoy": _blank_diff(safe_ratio("profit", "revenue"), safe_ratio("y_profit", "y_rev")),
-        "transactions_prior_year": F.col("y_trans"), "transactions_yoy": _change("transactions", "y_trans"),
+        "revenue_ytd": F.col("ytd_revenue"),
+        "revenue_prior_year": F.col("year_revenue"), "revenue_yoy": relative_change("now_revenue", "year_revenue"),
+        "revenue_prior_month": F.col("month_revenue"), "revenue_mom": relative_change("now_revenue", "month_revenue"),
+        "profit_prior_year": F.col("year_profit"), "profit_yoy": relative_change("now_profit", "year_profit"),
+        "margin_prior_year": safe_ratio("year_profit", "year_revenue"),
+        "margin_yoy": blank_aware_difference(safe_ratio("now_profit", "now_revenue"), safe_ratio("year_profit", "year_revenue")),
+        "transactions_prior_year": F.col("year_transactions"), "transactions_yoy": relative_change("now_transactions", "year_transactions"),
     }
-    entries = F.map_from_arrays(_lits(list(values)), F.array(*[v.cast("double") for v in values.values()]))
-    out = both.select("request_id", "group", "period", F.explode("_m").alias("measure"), entries.alias("_v"))
-    out = out.select("request_id", "group", "period", "measure", F.col("_v")[F.col("measure")].alias("value"))
-    return out.where(F.col("value").isNotNull())
-
-
-def _change(current: str, prior: str) -> Column:
-    from tallystar.functions.money import relative_change
-    return relative_change(current, prior)
-
-
-def _blank_diff(a: Column, b: Column) -> Column:
-    from tallystar.functions.money import blank_aware_difference
-    return blank_aware_difference(a, b)
+    told = cells.select("dates", "others", "gd", "go", "period", F.map_from_arrays(_lits(list(values)), F.array(*[v.cast("double") for v in values.values()])).alias("values"))
+    group = F.transform("group_by", lambda a: F.concat(a, F.lit("="), F.when(is_date(a), F.get("gd", F.array_position("date_by", a).cast("int") - 1))
+                                                       .otherwise(F.get("go", F.array_position("other_by", a).cast("int") - 1))))
+    rows = told.join(asked, ["dates", "others"]).select("request_id", group.alias("group"), "period", F.explode("measures").alias("measure"), "values")
+    rows = rows.select("request_id", "group", "period", "measure", F.col("values")[F.col("measure")].alias("value")).where("value is not null")
+    label = F.when(F.col("measure").isin("revenue_yoy", "profit_yoy", "transactions_yoy"), percent_label("value")).when(F.col("measure") == "margin_yoy", points_label("value"))
+    return rows.withColumn("label", label)
 
 
 REQUEST_DDL = ("request_id bigint, requested_at timestamp_ntz, measures array<string>, group_by array<string>, "

@@ -68,67 +68,81 @@ def test_validation_flags_unknown_names_and_repeats(setup):
         assert (b.requested_at, b.request_id) < (a.requested_at, a.request_id)
 
 
-def test_time_measures_match_direct_evaluation(setup):
-    star, reqs = setup
-    got = requests.slice_measures(reqs, star).toPandas()
-    cal = requests._calendar(star).toPandas()
-    wide = requests.wide_star(star).toPandas()
-    cal_attrs = [dict(m) for m in cal["dattrs"]]
-    cal_periods = [dict(m) for m in cal["periods"]]
-    row_attrs = [dict(m) for m in wide["attrs"]]
-    known = set(requests.KNOWN_ATTRIBUTES)
-    checked = 0
+def moved_back(days: set[dt.date], months: int, calendar: set[dt.date], single: bool) -> set[dt.date]:
+    """The days some months earlier: whole months as a whole, other days one by one, clamped to the month's end."""
+    found = set()
+    for d in days:
+        first = (pd.Timestamp(d) - pd.DateOffset(months=months)).date()
+        whole = {c for c in calendar if (c.year, c.month) == (d.year, d.month)} <= days and not single
+        found |= set(pd.date_range(first.replace(day=1), periods=pd.Timestamp(first).days_in_month).date) if whole else {first}
+    return found
+
+
+def change(now: float | None, before: float | None) -> float | None:
+    return ((now or 0) - before) / before if before else None
+
+
+def check_time_measures(star, reqs) -> int:
+    """Compare each request's time measures with sums over explicit sets of days; the number of values compared."""
+    got = {(r.request_id, tuple(r.group), r.period, r.measure): r for r in requests.slice_measures_time(reqs, star).collect()}
+    calendar = {r.date: (r.attrs, r.periods) for r in requests.calendar_days(star).collect()}
+    sales = requests.wide_star(star).where("day_unit is not null").collect()
+    days_of = [dt.date(1970, 1, 1) + dt.timedelta(days=r.day_unit) for r in sales]
+    known, want = set(requests.KNOWN_ATTRIBUTES), {}
     for req in reqs.collect():
-        names = list(req.group_by) + [f.attribute for f in req.filters]
-        if any(n not in known for n in names) or (req.period_grain and req.period_grain not in requests.GRAINS):
+        names = [*req.group_by, *(f.attribute for f in req.filters)]
+        asked = set(req.measures) & set(requests.TIME_MEASURES)
+        if not asked or any(n not in known for n in names) or (req.period_grain and req.period_grain not in requests.GRAINS):
             continue
-        wanted = [m for m in ("revenue_prior_year", "revenue_prior_month", "revenue_ytd") if m in req.measures]
-        if not wanted:
-            continue
-        date_f = [f for f in req.filters if f.attribute.startswith("dim_date.")]
-        other_f = [f for f in req.filters if not f.attribute.startswith("dim_date.")]
-        date_by = [a for a in req.group_by if a.startswith("dim_date.")]
-        other_by = [a for a in req.group_by if not a.startswith("dim_date.")]
-        day = req.period_grain == "day"
-
-        def year_of(u, day=day):
-            return (dt.date(1970, 1, 1) + dt.timedelta(days=int(u))).year if day else int(u) // 12
-
-        cells = {}
-        for i in range(len(cal)):
-            if all(cal_attrs[i].get(f.attribute) in set(f.values) for f in date_f):
-                key = (tuple(cal_attrs[i][a] or "" for a in date_by), cal_periods[i][req.period_grain] if req.period_grain else None)
-                units = cells.setdefault(key, {"y": set(), "m": set(), "u": set()})
-                units["u"].add(cal["day_unit" if day else "month_unit"][i])
-                units["y"].add(cal["day_unit_y" if day else "month_unit_y"][i])
-                units["m"].add(cal["day_unit_m" if day else "month_unit_m"][i])
-        nb = {}
-        for j in range(len(wide)):
-            if all(row_attrs[j].get(f.attribute) in set(f.values) for f in other_f):
-                go = tuple(row_attrs[j].get(a) or "" for a in other_by)
-                u = wide["day_unit" if day else "month_unit"][j]
-                nb[(go, u)] = nb.get((go, u), 0.0) + float(wide["net_revenue"][j])
-        gos = {go for go, _ in nb}
-        mine = got[got["request_id"] == req.request_id]
-        for measure in wanted:
-            have = {(tuple(g), p): v for g, p, m, v in zip(mine["group"], mine["period"], mine["measure"], mine["value"]) if m == measure}
-            want = {}
-            for (gd, period), units in cells.items():
-                for go in gos:
-                    if measure == "revenue_ytd":
-                        last = max(units["u"])
-                        vals = [v for (g, u), v in nb.items() if g == go and year_of(u) == year_of(last) and u <= last]
-                    else:
-                        vals = [nb[(go, u)] for u in units["y" if measure == "revenue_prior_year" else "m"] if (go, u) in nb]
-                    if vals:
-                        parts = iter(gd), iter(go)
-                        key = tuple(f"{a}={next(parts[0]) if a.startswith('dim_date.') else next(parts[1])}" for a in req.group_by)
-                        want[(key, period)] = sum(vals)
-            assert have.keys() == want.keys(), (req.request_id, measure)
-            for k, v in want.items():
-                assert have[k] == pytest.approx(v)
-            checked += 1
-    assert checked > 0
+        date = lambda a: a.startswith("dim_date.")
+        passes = lambda attrs, dated: all(attrs.get(f.attribute) in f.values for f in req.filters if date(f.attribute) == dated)
+        cells, groups = {}, {}
+        for day, (attrs, periods) in calendar.items():
+            if passes(attrs, True):
+                cells.setdefault((tuple(attrs[a] for a in req.group_by if date(a)), periods[req.period_grain] if req.period_grain else None), set()).add(day)
+        for day, r in zip(days_of, sales):
+            if passes(r.attrs, False):
+                by_day = groups.setdefault(tuple(r.attrs[a] or "" for a in req.group_by if not date(a)), {})
+                old = by_day.get(day, (0, 0, 0))
+                by_day[day] = (old[0] + r.net_revenue, old[1] + r.gross_profit, old[2] + 1)
+        for (members, period), days in cells.items():
+            single, last = req.period_grain == "day", max(days)
+            year, month = moved_back(days, 12, set(calendar), single), moved_back(days, 1, set(calendar), single)
+            for others, by_day in groups.items():
+                def total(chosen, part):
+                    found = [by_day[d][part] for d in by_day if chosen(d)]
+                    return float(sum(found)) if found else None
+                now, was, then = ([total(c.__contains__, i) for i in range(3)] for c in (days, year, month))
+                margin, old_margin = (p / r if r and p is not None else None for r, p, _ in (now, was))
+                values = {
+                    "revenue_ytd": total(lambda d: dt.date(last.year, 1, 1) <= d <= last, 0), "revenue_prior_year": was[0], "revenue_yoy": change(now[0], was[0]),
+                    "revenue_prior_month": then[0], "revenue_mom": change(now[0], then[0]), "profit_prior_year": was[1], "profit_yoy": change(now[1], was[1]),
+                    "margin_prior_year": old_margin, "margin_yoy": None if margin is None and old_margin is None else (margin or 0) - (old_margin or 0),
+                    "transactions_prior_year": was[2], "transactions_yoy": change(now[2], was[2]),
+                }
+                parts = iter(members), iter(others)
+                group = tuple(f"{a}={next(parts[not date(a)])}" for a in req.group_by)
+                want |= {(req.request_id, group, period, m): values[m] for m in asked if values[m] is not None}
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key].value == pytest.approx(value, rel=1e-6, abs=1e-9), key
+        assert (got[key].label is None) == (key[3] not in ("revenue_yoy", "profit_yoy", "margin_yoy", "transactions_yoy"))
+    return len(want)
+
+
+def test_time_measures_match_direct_evaluation(setup):
+    star, reqs = setup
+    assert check_time_measures(star, reqs) > 100
+
+
+def test_time_measures_over_parts_of_months(spark, setup):
+    star, _ = setup
+    every = requests.TIME_MEASURES
+    asks = [([], [("dim_date.weekday_number", ["1", "2"])], "month"), (["dim_region.region"], [("dim_date.day", [str(d) for d in range(5, 32)])], "quarter"),
+            (["dim_date.is_weekend", "fact_sales.channel"], [], None), ([], [("dim_date.year_month", ["2024-02", "2024-03"]), ("dim_region.region", ["Sul", "Nordeste"])], "day"),
+            (["dim_date.quarter"], [("dim_date.year", ["2023", "2024"])], "year"), ([], [("dim_region.region", ["no such region"])], "month")]
+    rows = [(i, dt.datetime(2024, 1, 1), every, by, filters, grain) for i, (by, filters, grain) in enumerate(asks)]
+    assert check_time_measures(star, spark.createDataFrame([*rows, (9, *rows[0][1:])], requests.REQUEST_DDL)) > 500
 
 
 def test_slice_star_answers_one_question(setup):
