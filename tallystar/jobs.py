@@ -17,7 +17,7 @@ from tallystar.session import checkpoint_root, fresh_folder
 from tallystar.sources import csv_text
 from tallystar.sources.extract import read_csv_folder, read_extract, read_table
 from tallystar.sources.star_store import StarStore
-from tallystar.streaming.incremental import IncrementalStar
+from tallystar.streaming.incremental import IncrementalStar, store_deliveries
 
 
 def _star(spark: SparkSession, source_dir: str) -> star.Star:
@@ -380,7 +380,7 @@ def incremental_star_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the extract file by file in delivery order; the resulting fact."""
 
     inc = IncrementalStar(spark, fresh_folder(spark, "incremental-star"))
-    inc.refresh_all(read_table(spark, source_dir, "sale_extract"), max_files=32)
+    inc.refresh_all(store_deliveries(read_table(spark, source_dir, "sale_extract"), fresh_folder(spark, "deliveries")), max_files=32)
     return inc.fact()
 
 
