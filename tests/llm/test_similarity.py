@@ -9,7 +9,7 @@ import xxhash
 
 from tallystar.llm import fingerprints, line_dedup, simhash
 
-SCHEMA = "doc_id long, text string, source string, repeats int, _row int"
+SCHEMA = "doc_id long, text string, doc string, repeats int, line_no int"
 
 
 def made_up(rng: random.Random, n: int) -> list[str]:
