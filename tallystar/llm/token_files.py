@@ -9,7 +9,10 @@ documents, or the other columns without the tokens.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +27,28 @@ from tallystar.sources.extract import read_table
 #: Words whose ids a task remembers before it forgets those it has not met since the last time; this bounds its memory.
 REMEMBERED_WORDS = 300_000
 ROWS_AT_ONCE = 1000
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+
+
+class WordIds(dict):
+    """The ids of words as bytes; a word met for the first time is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode, self.earlier = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            # A comma or full stop after letters is a token of its own.
+            ids = self[word[:-1]] + self[word[-1]] if word[-1:] in (",", ".") and word[:-1].isalpha() else self.encode(word)
+        self[word] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Drop the words that were not looked up since the last time."""
+        self.earlier = dict(self)
+        self.clear()
 
 
 class WordEncoder:
@@ -37,48 +62,31 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.ids, self.earlier = Tokenizer.from_str(tokenizer_json), {}, {}
-        self.by_word = self._ids("It's  a\n b, (c)") == self._ids("It's") + self._ids("a") + self._ids("b,") + self._ids("(c)")
-        self.parts_marks = self._ids("Word,") == self._ids("Word") + self._ids(",") and self._ids("Word.") == self._ids("Word") + self._ids(".")
-        self.plain = all([t.id for t in self.tokenizer.model.tokenize(w.lower())] == self._ids(w) for w in ("Word", "tokenizers", "Qzxjkvbw"))
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def learn(self, words: list[str]) -> None:
-        if self.plain:  # plain letters need no normalising or splitting
-            tokens_of, own = self.tokenizer.model.tokenize, [w for w in words if w.isascii() and w.isalpha()]
-            self.ids.update((w, b"".join([t.id.to_bytes(4, "little") for t in tokens_of(w.lower())])) for w in own)
-            words = [w for w in words if not (w.isascii() and w.isalpha())]
-        got = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(got.ids, "<u4").tobytes()
-        ends = np.cumsum(np.bincount(np.array(got.word_ids, np.int64), minlength=len(words)) * 4).tolist()
-        self.ids.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends], ends))
-
-    def recall(self, words: set[str]) -> None:
-        """Have the ids of all these words at hand."""
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids, self.earlier = {}, self.ids
-        new = words - self.ids.keys()
-        known = new & self.earlier.keys()
-        self.ids.update((w, self.earlier[w]) for w in known)
-        new -= known
-        # A comma or full stop after letters is a token of its own.
-        cores = {w: w[:-1] for w in new if w[-1:] in (",", ".") and w[:-1].isalpha()} if self.parts_marks else {}
-        if missing := list((new - cores.keys() | set(cores.values()) | {",", "."}) - self.ids.keys()):
-            self.learn(missing)
-        self.ids.update((w, self.ids[core] + self.ids[w[-1]]) for w, core in cores.items())
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.by_word = all(self._ids(text) == b"".join(map(self._ids, parts)) for text, parts in (
+            ("It's  a\n b (c)", ("It's", "a", "b", "(c)")), ("Word,", ("Word", ",")), ("Word.", ("Word", "."))))
+        before = self.tokenizer.pre_tokenizer
+        self.as_read = {ord(c): before.pre_tokenize_str(c)[0][0] for c in ACCENTED} if before and self.by_word else {}
+        plain = self.by_word and all(self._plain_ids(w) == self._ids(w) for w in ("Word", "tokenizers", "Qzxjkvbw", "ÊTRE", "größe", "Ñandúçyÿ"))
+        self.ids = WordIds((lambda word: self._plain_ids(word) if LATIN_WORD(word) else self._ids(word)) if plain else self._ids)
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _plain_ids(self, word: str) -> bytes:
+        """The ids of a word of Latin letters straight from the model, without normalising and splitting."""
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.as_read))]).tobytes()
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text and the end id."""
         end = np.uint32(end_id).tobytes()
         if not self.by_word:
             got = self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-            return [np.array(g.ids, "<u4").tobytes() + end for g in got]
-        parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.recall(set().union(*parts))
+            return [array("I", g.ids).tobytes() + end for g in got]
+        if len(self.ids) > REMEMBERED_WORDS:
+            self.ids.forget()
         ids_of = self.ids.__getitem__
-        return [b"".join(map(ids_of, p)) + end for p in parts]
+        return [b"".join(map(ids_of, (t or "").replace("\n", " ").split(" "))) + end for t in texts]
 
 
 @lru_cache(maxsize=1)
