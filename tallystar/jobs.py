@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.calendar import date_spine as calendar_days
 from tallystar.plans import (
-    cleaning, extract_audit, history, measures, periods, pipeline, quality, queries, reports, requests, star, steps, views,
+    cleaning, extract_audit, history, measures, periods, pipeline, quality, queries, reports, requests, star, steps, trailing, views,
 )
 from tallystar.session import checkpoint_root, fresh_folder
 from tallystar.sources import csv_text
 from tallystar.sources.extract import read_csv_folder, read_extract, read_table
 from tallystar.sources.star_store import StarStore
+from tallystar.streaming.changes import DimensionFeed
 from tallystar.streaming.incremental import IncrementalStar, store_deliveries
 
 
@@ -694,3 +695,20 @@ def stored_star_report(spark: SparkSession, source_dir: str) -> DataFrame:
     store = StarStore(spark, fresh_folder(spark, "stored-star"))
     pipeline.publish_star_tables(spark, read_extract(spark, source_dir), store)
     return queries.standard_reports(pipeline.stored_star(store))
+
+
+def trailing_year_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures and retained customers of the twelve months ending each day."""
+    return trailing.trailing_year_kpis(_star(spark, source_dir).fact_sales)
+
+
+def revenue_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's sales as reports at later month-ends knew them."""
+    return trailing.revenue_as_known(read_extract(spark, source_dir))
+
+
+def dimension_changes_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dimension rows that each delivered file adds or changes, while the star is kept current."""
+    feed = DimensionFeed(spark, fresh_folder(spark, "dimension-feed"))
+    feed.refresh_all(store_deliveries(read_table(spark, source_dir, "sale_extract"), fresh_folder(spark, "deliveries")), max_files=128)
+    return feed.changes()

@@ -743,3 +743,29 @@ select distinct * from (
                                                       order by requested_at, request_id) as first_id
     from slice_requests) where request_id <> first_id
 )""")
+
+TRAILING_YEAR_KPIS_SQL = _with(""", w as (select date, cast(date - interval 12 month as date) as before from dim_date),
+s as (select d.date as day, f.* from fact_sales f join dim_date d using (date_id)),
+figures as (
+  select w.date, cast(coalesce(sum(net_revenue), 0) as decimal(24,2)) as revenue, cast(coalesce(sum(gross_profit), 0) as decimal(24,2)) as gross_profit,
+    count(*) as transactions
+  from w join s on s.day > w.before and s.day <= w.date group by 1),
+customers as (select distinct w.date, w.before, customer_id from w join s on s.day > w.before and s.day <= w.date where customer_id is not null),
+counts as (
+  select a.date, count(*) as active_customers, count(b.customer_id) as retained_customers
+  from customers a left join customers b on b.date = a.before and b.customer_id = a.customer_id group by 1)
+select date, revenue, gross_profit, case when revenue <> 0 then gross_profit::double / revenue::double end as margin, transactions,
+  coalesce(active_customers, 0) as active_customers, coalesce(retained_customers, 0) as retained_customers
+from figures left join counts using (date)""")
+
+REVENUE_AS_KNOWN_SQL = _with(""", s as (
+  select date_trunc('month', c.sale_date) as m, date_trunc('month', k.ingested_at) as delivered, net_revenue
+  from (select sale_id, sale_date from clean where sale_date is not null) c join fact_sales using (sale_id) join kept k using (sale_id)),
+months as (
+  select m, unnest(generate_series(min(delivered), (select date_trunc('month', max(ingested_at)) from sale_extract), interval 1 month)) as report,
+    coalesce(sum(net_revenue), 0) as total
+  from s group by m)
+select strftime(m, '%Y-%m') as sale_month, strftime(report, '%Y-%m') as report_month, count(*) as known_transactions,
+  cast(coalesce(sum(net_revenue), 0) as decimal(24,2)) as known_revenue,
+  case when total <> 0 then coalesce(sum(net_revenue), 0)::double / total::double end as known_share
+from months join s using (m) where delivered <= report group by m, report, total""")
