@@ -28,6 +28,8 @@ from tallystar.sources.extract import read_table
 REMEMBERED_WORDS = 300_000
 ROWS_AT_ONCE = 1000
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+#: Letters and then punctuation other than an apostrophe, which may begin a token like 's.
+ENDED_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@[-`{-~]+)").fullmatch
 ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
 
 
@@ -40,8 +42,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.earlier.get(word)
         if ids is None:
-            # A comma or full stop after letters is a token of its own.
-            ids = self[word[:-1]] + self[word[-1]] if word[-1:] in (",", ".") and word[:-1].isalpha() else self.encode(word)
+            parts = None if word.isalpha() else ENDED_WORD(word)  # punctuation after letters is tokens of its own
+            ids = self[parts[1]] + self[parts[2]] if parts else self.encode(word)
         self[word] = ids
         return ids
 
@@ -64,18 +66,22 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.by_word = all(self._ids(text) == b"".join(map(self._ids, parts)) for text, parts in (
-            ("It's  a\n b (c)", ("It's", "a", "b", "(c)")), ("Word,", ("Word", ",")), ("Word.", ("Word", "."))))
+            ("It's  a\n b (c)", ("It's", "a", "b", "(c)")), ("Word,", ("Word", ",")), ("Word.", ("Word", ".")), ("Ça#_?!", ("Ça", "#_?!"))))
         before = self.tokenizer.pre_tokenizer
         self.as_read = {ord(c): before.pre_tokenize_str(c)[0][0] for c in ACCENTED} if before and self.by_word else {}
-        plain = self.by_word and all(self._plain_ids(w) == self._ids(w) for w in ("Word", "tokenizers", "Qzxjkvbw", "ÊTRE", "größe", "Ñandúçyÿ"))
-        self.ids = WordIds((lambda word: self._plain_ids(word) if LATIN_WORD(word) else self._ids(word)) if plain else self._ids)
+        self.tokenize = self.tokenizer.model.tokenize  # each look at .model makes a new object
+        plain = self.by_word and all(self._word_ids(w) == self._ids(w) for w in ("Word", "tokenizers", "Qzxjkvbw", "ÊTRE", "größe", "Ñandúçyÿ"))
+        self.ids = WordIds(self._word_ids if plain else self._ids)
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _plain_ids(self, word: str) -> bytes:
-        """The ids of a word of Latin letters straight from the model, without normalising and splitting."""
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.as_read))]).tobytes()
+    def _word_ids(self, word: str) -> bytes:
+        """The ids of a word: if it has Latin letters only, straight from the model, without normalising and splitting."""
+        if not LATIN_WORD(word):
+            return self._ids(word)
+        low = word.lower()
+        return array("I", [t.id for t in self.tokenize(low if low.isascii() else low.translate(self.as_read))]).tobytes()
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text and the end id."""
