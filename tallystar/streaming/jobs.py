@@ -11,35 +11,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import percent
 from tallystar.plans.cleaning import is_cancelled, typed_rows
 from tallystar.plans.star import fact_sales
-from tallystar.schema import REQUIRED_COLUMNS
-from tallystar.streaming.first_seen import flag_first_copies
+from tallystar.schema import FILE_ORDER, REQUIRED_COLUMNS
+from tallystar.streaming.first_seen import new_first_copies, read_if_present
 
 EXTRACT_DDL = ", ".join(f"{c} string" for c in REQUIRED_COLUMNS) + ", extract_file string, line_no bigint, ingested_at timestamp_ntz"
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet folder, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def extract_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """The extract files of ``folder`` as a stream, oldest file first."""
     return (spark.readStream.schema(EXTRACT_DDL).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(folder))
 
 
-def fact_rows(flagged: DataFrame) -> DataFrame:
+def fact_rows(first: DataFrame) -> DataFrame:
     """Fact rows of first copies that are not cancelled and have a status."""
-    first = flagged.where(F.col("is_first")).drop("is_first")
     return fact_sales(typed_rows(first.where(~is_cancelled())))
 
 
@@ -51,18 +41,25 @@ def _run(query) -> None:
 
 
 def stream_extract_to_fact(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int = 1) -> str:
-    """Maintain the sales fact from arriving files; returns the fact folder (Parquet).
+    """Maintain the sales fact from arriving files; returns the path of its Parquet files, a folder for each batch.
 
-    The first-seen state and the sink's commit log live in ``state_dir``;
-    the file sink is exactly-once, so a restart neither loses nor repeats a sale.
+    Seen ids and fact rows are stored under their batch's number below
+    ``state_dir``. A batch that runs again after a stop replaces its own rows,
+    so a restart neither loses nor repeats a sale.
     """
-    out = os.path.join(state_dir, "fact_sales")
-    flagged = flag_first_copies(extract_stream(spark, folder, files_per_batch))
-    query = (fact_rows(flagged).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-             .trigger(availableNow=True).outputMode("append").start())
+    out, seen_dir = os.path.join(state_dir, "fact_sales"), os.path.join(state_dir, "seen_sales")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        first = new_first_copies(batch, batch_id, seen_dir)
+        try:
+            fact_rows(first).write.mode("overwrite").parquet(os.path.join(out, f"batch-{batch_id}"))
+        finally:
+            first.unpersist()
+
+    query = (extract_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
     _run(query)
-    return out
+    return os.path.join(out, "*")
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -73,11 +70,12 @@ def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, fil
     sale is updated without rereading other months.
     """
     deltas_dir = os.path.join(state_dir, "monthly_deltas")
-    pairs_dir = os.path.join(state_dir, "month_customers")
+    pairs_dir, seen_dir = os.path.join(state_dir, "month_customers"), os.path.join(state_dir, "seen_sales")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        first = new_first_copies(batch, batch_id, seen_dir)
         # Rows without a sale date have no calendar month, as in the monthly view.
-        fact = batch.where(F.col("date_id").isNotNull()).withColumn("year_month", F.concat(
+        fact = fact_rows(first).where(F.col("date_id").isNotNull()).withColumn("year_month", F.concat(
             F.substring(F.col("date_id").cast("string"), 1, 4), F.lit("-"), F.substring(F.col("date_id").cast("string"), 5, 2)))
         fact = fact.persist()
         try:
@@ -98,9 +96,9 @@ def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, fil
                 os.path.join(deltas_dir, f"batch={batch_id}"))
         finally:
             fact.unpersist()
+            first.unpersist()
 
-    flagged = flag_first_copies(extract_stream(spark, folder, files_per_batch))
-    query = (fact_rows(flagged).writeStream.foreachBatch(apply)
+    query = (extract_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply)
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
     _run(query)
     return monthly_from_deltas(spark, deltas_dir)
@@ -132,12 +130,15 @@ def stream_file_monitor(spark: SparkSession, folder: str, state_dir: str, files_
     as reloaded however many batches lie between.
     """
     stats_dir, lines_dir = os.path.join(state_dir, "file_stats"), os.path.join(state_dir, "file_lines")
+    seen_dir = os.path.join(state_dir, "seen_sales")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.groupBy("extract_file", "line_no").agg(
-            F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies"),
-            F.max(F.col("sale_id").isNull().cast("int")).alias("null_id"),
-            F.max(F.col("is_first").cast("int")).alias("first"),
+        batch = batch.select("sale_id", *FILE_ORDER)
+        first = new_first_copies(batch, batch_id, seen_dir)
+        marked = batch.withColumns({"copy": F.lit(1), "first": F.lit(0)}).unionByName(first.withColumns({"copy": F.lit(0), "first": F.lit(1)}))
+        lines = marked.groupBy("extract_file", "line_no").agg(
+            F.min("ingested_at").alias("ingested_at"), F.sum("copy").alias("copies"),
+            F.max(F.col("sale_id").isNull().cast("int")).alias("null_id"), F.max("first").alias("first"),
         ).withColumn("new", F.lit(1)).persist()
         try:
             counted = lines
@@ -161,9 +162,9 @@ def stream_file_monitor(spark: SparkSession, folder: str, state_dir: str, files_
             ).write.mode("overwrite").parquet(os.path.join(stats_dir, f"batch={batch_id}"))
         finally:
             lines.unpersist()
+            first.unpersist()
 
-    flagged = flag_first_copies(extract_stream(spark, folder, files_per_batch))
-    query = (flagged.writeStream.foreachBatch(apply)
+    query = (extract_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply)
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
     _run(query)
     stats = spark.read.parquet(stats_dir)
