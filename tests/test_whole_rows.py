@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.dedup import first_per_key, whole_first_per_key
 from tallystar.plans.cleaning import clean_sales
+from tallystar.plans.quality import mark_rows
 
 from conftest import rows_of
 from handmade import extract
@@ -34,3 +35,10 @@ def test_whole_clean_rows_equal_pruned_ones_and_shuffle_fewer_columns(spark):
         whole.explain()
     exchange = next(line for line in plan.getvalue().splitlines() if "Window [" in line)
     assert exchange and "_texts" in plan.getvalue().split(exchange)[1]
+
+
+def test_quarantine_packs_rows_before_they_meet_first_positions(spark):
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        mark_rows(extract(spark)).explain()
+    assert "_texts" in plan.getvalue().split("Join")[1]
