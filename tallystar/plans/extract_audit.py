@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.parse import parse_date
 from tallystar.functions.text import blank_to_null, nfc, normalize_status, strip_unicode
 from tallystar.operators.dedup import first_position_per_key
+from tallystar.operators.packing import packed
 from tallystar.operators.vote import vote_counts
 from tallystar.plans.cleaning import is_cancelled, kept_rows
 from tallystar.schema import CANCELLED_STATUS, FILE_ORDER, REQUIRED_COLUMNS, RETURNED_STATUS
@@ -46,14 +47,14 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 
     One aggregate per sale_id with a map-side partial step: the first and last
     rows are the min and max of a struct led by the file-order columns, and
-    versions count distinct 22-column structs (two nulls compare equal).
+    versions count distinct rows as packed text (two nulls compare equal).
     """
     order = [F.col(c) for c in FILE_ORDER]
     status_key = normalize_status("order_status")
     df = raw.where(F.col("sale_id").isNotNull())
     agg = df.groupBy("sale_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*REQUIRED_COLUMNS)).alias("versions"),
+        F.count_distinct(packed([c for c in REQUIRED_COLUMNS if c != "sale_id"])).alias("versions"),
         F.min(F.struct(*order, F.col("order_status"))).alias("_first"),
         F.max(F.struct(*order, F.col("order_status"))).alias("_last"),
         F.bool_or(status_key != CANCELLED_STATUS).alias("_some_not_cancelled"),
