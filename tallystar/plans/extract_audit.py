@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.parse import parse_date
@@ -82,23 +82,27 @@ def late_arrivals_report(raw: DataFrame, threshold_days: int = 7) -> DataFrame:
 def extract_profile(raw: DataFrame) -> DataFrame:
     """Per extract column: nulls, blanks, padded values, distinct raw and cleaned values, longest value.
 
-    All 22 columns are unpivoted into (column, value) rows and profiled by one
-    grouped aggregate, so the work is one shuffle of at most 22 rows per input row.
+    All 22 columns are unpivoted into (column, value) rows and counted, so that
+    each distinct value is trimmed and normalised once, however often it occurs.
     """
     stacked = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in REQUIRED_COLUMNS
     ])).alias("_p")).select("_p.column_name", "_p.value")
+    values = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     trimmed = strip_unicode("value")
     clean = nfc(F.lower(blank_to_null(trimmed)))
-    prof = stacked.groupBy("column_name").agg(
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.count_if(trimmed == "").alias("blank_count"),
-        F.count_if((trimmed != "") & (trimmed != F.col("value"))).alias("padded_count"),
-        F.count_distinct("value").alias("distinct_raw"),
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    return values.groupBy("column_name").agg(
+        rows_where(F.col("value").isNull()).alias("null_count"),
+        rows_where(trimmed == "").alias("blank_count"),
+        rows_where((trimmed != "") & (trimmed != F.col("value"))).alias("padded_count"),
+        F.count("value").alias("distinct_raw"),
         F.count_distinct(clean).alias("distinct_clean"),
         F.max(F.char_length("value")).cast("int").alias("max_length"),
     )
-    return prof
 
 
 def cancellation_rate_by_channel(raw: DataFrame) -> DataFrame:
