@@ -9,6 +9,7 @@ run again after a failure replaces only its own earlier output.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from tallystar.streaming.first_seen import new_first_copies, read_if_present
 EXTRACT_DDL = ", ".join(f"{c} string" for c in REQUIRED_COLUMNS) + ", extract_file string, line_no bigint, ingested_at timestamp_ntz"
 
 
-def extract_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The extract files of ``folder`` as a stream, oldest file first."""
-    return (spark.readStream.schema(EXTRACT_DDL).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(folder))
+def extract_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The extract files of ``folder`` as a stream, oldest file first; without ``files_per_batch``, all that have arrived are one batch."""
+    stream = spark.readStream.schema(EXTRACT_DDL).option("latestFirst", "false")
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
 def fact_rows(first: DataFrame) -> DataFrame:
@@ -33,14 +34,16 @@ def fact_rows(first: DataFrame) -> DataFrame:
     return fact_sales(typed_rows(first.where(~is_cancelled())))
 
 
-def _run(query) -> None:
+def _run(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int | None, apply: Callable[[DataFrame, int], None]) -> None:
+    query = (extract_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
     try:
         query.processAllAvailable()
     finally:
         query.stop()
 
 
-def stream_extract_to_fact(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int = 1) -> str:
+def stream_extract_to_fact(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int | None = 1) -> str:
     """Maintain the sales fact from arriving files; returns the path of its Parquet files, a folder for each batch.
 
     Seen ids and fact rows are stored under their batch's number below
@@ -56,13 +59,11 @@ def stream_extract_to_fact(spark: SparkSession, folder: str, state_dir: str, fil
         finally:
             first.unpersist()
 
-    query = (extract_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
-    _run(query)
+    _run(spark, folder, state_dir, files_per_batch, apply)
     return os.path.join(out, "*")
 
 
-def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Keep monthly totals current from arriving files, late sales included; returns the totals.
 
     Each batch appends per-month deltas of the additive totals, and the
@@ -98,9 +99,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, fil
             fact.unpersist()
             first.unpersist()
 
-    query = (extract_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
-    _run(query)
+    _run(spark, folder, state_dir, files_per_batch, apply)
     return monthly_from_deltas(spark, deltas_dir)
 
 
@@ -123,7 +122,7 @@ def monthly_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
     )
 
 
-def stream_file_monitor(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_file_monitor(spark: SparkSession, folder: str, state_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Per arriving file: rows, reloaded rows, new sales, repeats of earlier sales and null ids.
 
     The lines of each file are remembered, so a file that is loaded again counts
@@ -164,9 +163,7 @@ def stream_file_monitor(spark: SparkSession, folder: str, state_dir: str, files_
             lines.unpersist()
             first.unpersist()
 
-    query = (extract_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).trigger(availableNow=True).start())
-    _run(query)
+    _run(spark, folder, state_dir, files_per_batch, apply)
     stats = spark.read.parquet(stats_dir)
     return stats.groupBy("extract_file").agg(
         F.min("ingested_at").alias("ingested_at"),
