@@ -20,6 +20,8 @@ from tallystar.plans.star import fact_sales
 from tallystar.schema import FILE_ORDER, REQUIRED_COLUMNS
 from tallystar.streaming.first_seen import new_first_copies, read_if_present
 
+#: Texts of a sale that monthly totals are made of.
+MONTHLY_TEXTS = ["sale_date", "customer_id", "order_status", "unit_price", "quantity", "discount_pct", "unit_cost"]
 EXTRACT_DDL = ", ".join(f"{c} string" for c in REQUIRED_COLUMNS) + ", extract_file string, line_no bigint, ingested_at timestamp_ntz"
 
 
@@ -74,11 +76,12 @@ def stream_monthly_revenue(spark: SparkSession, folder: str, state_dir: str, fil
     pairs_dir, seen_dir = os.path.join(state_dir, "month_customers"), os.path.join(state_dir, "seen_sales")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first = new_first_copies(batch, batch_id, seen_dir)
+        first = new_first_copies(batch.select("sale_id", *FILE_ORDER, *MONTHLY_TEXTS), batch_id, seen_dir)
+        unused = {c: F.lit(None).cast("string") for c in REQUIRED_COLUMNS if c not in first.columns}
         # Rows without a sale date have no calendar month, as in the monthly view.
-        fact = fact_rows(first).where(F.col("date_id").isNotNull()).withColumn("year_month", F.concat(
+        fact = fact_rows(first.withColumns(unused)).where(F.col("date_id").isNotNull()).withColumn("year_month", F.concat(
             F.substring(F.col("date_id").cast("string"), 1, 4), F.lit("-"), F.substring(F.col("date_id").cast("string"), 5, 2)))
-        fact = fact.persist()
+        fact = fact.select("year_month", "sale_id", "customer_id", "net_revenue", "gross_profit", "net_quantity").persist()
         try:
             months = [r.year_month for r in fact.select("year_month").distinct().collect()]
             pairs = fact.select("year_month", "customer_id").where(F.col("customer_id").isNotNull()).distinct()
