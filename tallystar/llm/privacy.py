@@ -30,8 +30,6 @@ PATTERNS = {
 TERM = "term"
 #: Characters on both sides of an entity whose words may reveal it.
 NEAR_CHARS = 80
-#: Revealing words are looked for by the hashed places in which they fall.
-PLACES = 1 << 20
 SPAN = "struct<start: int, rank: int, end: int, kind: string, action: string>"
 
 
@@ -88,18 +86,6 @@ def words(text: str | Column) -> Column:
     return F.split(F.lower(text), r"\P{L}+")
 
 
-def place(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(F.lit(PLACES - 1)).cast("int")
-
-
-def falls_in(terms: DataFrame):
-    """A test whether a word falls into the hashed place of any term; true for all terms and few others."""
-    marks = bytearray(PLACES)
-    for row in terms.select(place(F.col("term")).alias("place")).distinct().collect():  # PLACES rows at most
-        marks[row.place] = 1
-    return lambda word: F.substring(F.lit(marks), place(word) + 1, F.lit(1)) == F.lit(b"\1")
-
-
 def independent(entities: DataFrame) -> DataFrame:
     """(kind, value, id, source) for each entity's documents: copies of one text, near copies included, share a source.
 
@@ -124,7 +110,7 @@ def revealing_terms(entities: DataFrame, texts: DataFrame, generalise_above: flo
     met = stored(counted.groupBy(*one, "term").agg(F.sum("n").alias("near"), F.count(F.lit(1)).alias("sources")).where(F.col("sources") >= least_sources), "near-terms")
     if met.isEmpty():
         return met.select("term", F.lit("").alias("action"))
-    found = texts.select(F.explode(F.filter(words("text"), falls_in(met))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    found = texts.select(F.explode(words("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     mentions = entities.groupBy(*one).agg(F.count_distinct("id").alias("documents"))
     known = -F.log(F.col("documents") / F.lit(texts.count()))
     disclosed = F.when(known > 0, (F.log(F.least(F.col("near") / F.col("n"), F.lit(1.0))) + known) / known).otherwise(0.0)
@@ -135,7 +121,7 @@ def revealing_terms(entities: DataFrame, texts: DataFrame, generalise_above: flo
 def term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """(id, start, end, kind, action) for every revealing word in the texts."""
     terms = stored(terms, "revealing-terms")
-    likely = texts.select("id", F.explode(F.array_distinct(F.filter(words("text"), falls_in(terms)))).alias("term")) if not terms.isEmpty() else texts.select("id", F.lit("").alias("term")).where(F.lit(False))
+    likely = texts.select("id", F.explode(F.array_distinct(words("text"))).alias("term")) if not terms.isEmpty() else texts.select("id", F.lit("").alias("term")).where(F.lit(False))
     own = likely.join(terms, "term").groupBy("id").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
     pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), "terms", F.lit(r")(?!\p{L})"))
     found = located(texts.join(own, "id").select("id", matches("text", pattern, TERM).alias("parts")))

@@ -60,6 +60,14 @@ def test_names_that_reveal_a_number_are_taken_out(spark):
     assert "Zuleika" not in texts[62 + 300]
 
 
+def test_search_for_revealing_words_keeps_plans_small(spark):
+    rows = [(i, f"Text {i} of Zuleika, a.b@example.org, number {i}") for i in range(5)]  # made-up address
+    texts = spark.createDataFrame(rows, "id long, text string")
+    terms = privacy.revealing_terms(privacy.entities_in(texts), texts, 0.0, 0.95, 3)
+    assert {r.term for r in terms.collect()} >= {"zuleika"}
+    assert len(terms._jdf.queryExecution().optimizedPlan().toString()) < 100_000
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert privacy.find_personal_data(none).count() == privacy.sanitise(none).count() == 0
