@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from tallystar.operators.dedup import first_per_key, whole_first_per_key
+from tallystar.operators.dedup import first_per_key, frequent_values, whole_first_per_key
 from tallystar.plans.cleaning import clean_sales
 from tallystar.plans.quality import mark_rows
 
@@ -37,6 +37,25 @@ def test_whole_clean_rows_equal_pruned_ones_and_shuffle_fewer_columns(spark):
     assert exchange and "_texts" in plan.getvalue().split(exchange)[1]
 
 
+def test_whole_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        whole_first_per_key(extract(spark), "sale_id", ["line_no"]).explain()
+    dealt, read = plan.getvalue().split("Exchange")
+    assert "Sort" in dealt and "Sort" not in read and "WindowGroupLimit" not in read
+
+
+def test_a_key_with_many_copies_is_cut_down_before_it_is_dealt(spark):
+    key = F.when(F.col("id") % 4 == 0, "often").when(F.col("id") % 7 != 0, F.concat(F.lit("k"), F.floor(F.col("id") / 2)))
+    df = spark.range(60000).select(key.alias("key"), (-F.col("id")).alias("place"), F.col("id").cast("string").alias("a"), F.lit("b").alias("b"))
+    assert frequent_values(df, "key") == ["often"] and frequent_values(df.where("key != 'often'"), "key") == [] == frequent_values(df.limit(0), "key")
+    plan, first = io.StringIO(), whole_first_per_key(df, "key", ["place"])
+    with redirect_stdout(plan):
+        first.explain()
+    assert any("WindowGroupLimit" in part.split("Range")[0] for part in plan.getvalue().split("Exchange")[1:])
+    assert rows_of(first) == rows_of(first_per_key(df, "key", ["place"]))
+
+
 def test_quarantine_packs_rows_before_they_meet_first_positions(spark):
     plan = io.StringIO()
     with redirect_stdout(plan):
