@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 LONGEST, BITS = 3, 12
 #: How much a bit's loss grows as its vote turns from right to wrong.
 STEEPNESS = 4.0
+#: Texts whose profiles are held at once; each takes 16 KiB.
+AT_ONCE = 500
 #: Share of half-and-half texts that should count as unclear, and the most of other texts that may.
 MIXED_FOUND, OTHERS_LOST = 0.95, 0.01
 
@@ -141,8 +143,7 @@ def language_of(model: LanguageModel, text: str | Column = "text", unclear_below
     """
     least = model.unclear_below if unclear_below is None else unclear_below
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def named(texts: pd.Series) -> pd.DataFrame:
         found = np.stack([np.zeros(1 << BITS, np.float32) if t is None or (c := letters(t)).max() == SPACE else profile(c, LONGEST, BITS) for t in texts])
         scores = model.scores(found)
         none = ~found.any(1)
@@ -152,6 +153,10 @@ def language_of(model: LanguageModel, text: str | Column = "text", unclear_below
             "ambiguous": none | (lead(scores) <= least),
         })
 
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([named(texts.iloc[i:i + AT_ONCE]) for i in range(0, max(1, len(texts)), AT_ONCE)], ignore_index=True)
+
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
     return predict(F.col(text) if isinstance(text, str) else text)

@@ -47,6 +47,18 @@ def test_languages(docs, none):
     assert {r[0] for r in docs.select(language_id.language_of(language_id.train(none))["lang_pred"]).collect()} == {"und"}
 
 
+def test_languages_of_many_texts_are_found_in_parts(spark, docs):
+    class Watched(language_id.LanguageModel):
+        def scores(self, profiles):
+            assert len(profiles) <= 1000
+            return language_id.LanguageModel.scores(self, profiles)
+
+    model = Watched(**vars(language_id.train(docs)))
+    texts = spark.range(2600, numPartitions=1).select("id", F.when(F.col("id") % 2 == 0, "abc abd").otherwise("vwx yz").alias("text"))
+    got = texts.select((F.col("id") % 2).alias("odd"), language_id.language_of(model)["lang_pred"].alias("lang")).groupBy("odd", "lang").count().collect()
+    assert {tuple(r) for r in got} == {(0, "aa", 1300), (1, "zz", 1300)}
+
+
 def test_texts_in_two_languages_are_unclear(spark, docs):
     model = language_id.train(docs.where(language_id.fold() != 1))
     clean = [r.text for r in docs.where(language_id.fold() == 1).where("length(text) > 100").orderBy("lang", "doc_id").collect()]
