@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.session import fresh_folder
+from tallystar.session import arrow_rows, fresh_folder
 from tallystar.sources.extract import read_table
 
 #: Words whose ids a task remembers before it forgets those it has not met since the last time; this bounds its memory.
 REMEMBERED_WORDS = 300_000
+#: Documents that a task encodes at once.
 ROWS_AT_ONCE = 1000
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 #: Letters and then punctuation other than an apostrophe, which may begin a token like 's.
@@ -121,9 +122,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, k
 
     def encode(batches):
         encoder, before = encoder_for(tokenizer), 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                b = whole.slice(at, ROWS_AT_ONCE)
+        for b in batches:
+            if b.num_rows:
                 ids = encoder.encode(b.column(text).to_pylist(), end_id)
                 n = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(n)
@@ -136,7 +136,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, k
         "compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": row_group_bytes, "parquet.page.size": page_bytes,
         "parquet.enable.dictionary": "true", **{f"parquet.enable.dictionary#{c}": "false" for c in (key, "n_tokens", "block_start")},
     }
-    ordered.mapInArrow(encode, schema).write.options(**options).parquet(path)
+    with arrow_rows(docs.sparkSession, ROWS_AT_ONCE):
+        ordered.mapInArrow(encode, schema).write.options(**options).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -6,13 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallystar.llm import chat, decontamination, language_id, mixing, quality, sharding, token_files
 from tallystar.llm.storage import stored
-from tallystar.session import fresh_folder
+from tallystar.session import arrow_rows, fresh_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -204,6 +205,22 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, none):
     assert token_files.checksums(token_files.read_tokens(spark, path)).count() == len(rows)
 
 
+def test_texts_are_encoded_in_small_batches(spark, docs, monkeypatch):
+    setting, mapped, used = "spark.sql.execution.arrow.maxRecordsPerBatch", type(docs).mapInArrow, []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, *given: used.append(int(spark.conf.get(setting))) or mapped(df, *given))
+    token_files.write_tokens(docs, fresh_folder(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    assert 0 < used[0] <= token_files.ROWS_AT_ONCE
+    assert spark.conf.get(setting) == before
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": [b.num_rows]})
+
+    with arrow_rows(spark, 100):
+        assert {r.n for r in spark.range(0, 250, 1, 1).mapInArrow(sizes, "n long").collect()} == {100, 50}
+
+
 def test_token_files_keep_the_order_of_the_mix(spark, docs):
     mixed = stored(docs.union(docs).repartition(4, "source").sortWithinPartitions(F.rand(3)), "mixed")
     tokens = corpus_pipeline.write_token_files(spark, mixed, "")
