@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from tallystar import jobs
 from tallystar.operators.dedup import first_per_key, frequent_values, whole_first_per_key
 from tallystar.plans.cleaning import clean_sales
 from tallystar.plans.quality import mark_rows
@@ -61,3 +62,13 @@ def test_quarantine_packs_rows_before_they_meet_first_positions(spark):
     with redirect_stdout(plan):
         mark_rows(extract(spark)).explain()
     assert "_texts" in plan.getvalue().split("Join")[1]
+
+
+def test_returns_are_matched_over_stored_sales_without_names(spark, sf001, monkeypatch):
+    given, match = [], jobs.reports.match_returns_to_sales
+    monkeypatch.setattr(jobs.reports, "match_returns_to_sales", lambda fact: given.append(fact) or match(fact))
+    found, pruned = jobs.match_returns_to_sales(spark, sf001), jobs.fact_sales(spark, sf001)
+    assert rows_of(given[0].select(pruned.columns)) == rows_of(pruned)
+    assert rows_of(found) == rows_of(match(pruned))
+    stored = spark.read.parquet(*given[0].inputFiles()).columns
+    assert "channel" in stored and not {"customer_name", "product_name", "seller_name", "city"} & set(stored)
